@@ -1,0 +1,52 @@
+"""Keyed result tables maintained by Structured Streaming.
+
+A streaming aggregation in ``update`` mode emits, for each micro-batch, the
+keys whose aggregate changed together with their new value; Spark keeps the
+per-key state in its checkpointed state store, spread over partitions by key.
+``foreachBatch`` writes those changed rows to ``<root>/updates/batch_id=<n>``,
+overwriting that one folder, so a micro-batch replayed after a failure replaces
+its own output instead of adding to it. The current table is the newest row of
+each key across the update folders (merge on read), an aggregate that is
+combined map-side before its shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+
+def update_writer(root: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch's changed keys."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{root}/updates/batch_id={batch_id}"
+        )
+
+    return write
+
+
+def start_upserts(
+    aggregated: DataFrame, root: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+        update_writer(root)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def current_rows(spark: SparkSession, root: str, keys: Sequence[str], value_cols: Sequence[str], schema: str) -> DataFrame:
+    """The newest row of each key among the update folders."""
+    try:
+        rows = spark.read.parquet(f"{root}/updates").select(*keys, *value_cols, "batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in value_cols])
