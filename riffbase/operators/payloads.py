@@ -165,3 +165,41 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
         F.count_distinct("request_key").alias("n_requests"),
         F.count_if(F.col("body").isNull()).alias("n_null_body"),
     )
+
+
+# Reference SQL (DuckDB) stating what the answer queries return, over a view
+# named api_responses; tests compare the jobs with these.
+
+ACCEPTED_RESPONSES_SQL = """
+select endpoint, request_key, s.attempt, s.received_at, s.body
+from (select endpoint, request_key, min(struct_pack(attempt := attempt, received_at := received_at, body := body)) as s
+      from api_responses where status between 200 and 299 group by endpoint, request_key)
+"""
+
+RESPONSE_STATUS_SUMMARY_SQL = """
+select endpoint, status, attempt, count(*) as n_rows, count(distinct request_key) as n_requests,
+       count(*) filter (where body is null) as n_null_body
+from api_responses group by endpoint, status, attempt
+"""
+
+SEARCH_HITS_SQL = f"""
+with a as ({ACCEPTED_RESPONSES_SQL}),
+s as (select request_key,
+             from_json(json_extract(body, '$.artists.items'), '[{{"id": "VARCHAR", "name": "VARCHAR"}}]') as items
+      from a where endpoint = 'search'),
+e as (select request_key, items, unnest(generate_series(1, len(items))) as rank from s where items is not null)
+select request_key, cast(rank as int) as rank, items[rank].id as artist_id, items[rank].name as name from e
+"""
+
+TIMBRE_MATRIX_SQL = f"""
+with a as ({ACCEPTED_RESPONSES_SQL}),
+s as (select request_key, from_json(json_extract(body, '$.segments'), '[{{"timbre": "DOUBLE[]"}}]') as segs
+      from a where endpoint = 'analysis'),
+e as (select request_key, segs, unnest(generate_series(1, len(segs))) as seg from s where segs is not null)
+select request_key as track_id, cast(seg as int) as segment,
+       segs[seg].timbre[1] as v1, segs[seg].timbre[2] as v2, segs[seg].timbre[3] as v3,
+       segs[seg].timbre[4] as v4, segs[seg].timbre[5] as v5, segs[seg].timbre[6] as v6,
+       segs[seg].timbre[7] as v7, segs[seg].timbre[8] as v8, segs[seg].timbre[9] as v9,
+       segs[seg].timbre[10] as v10, segs[seg].timbre[11] as v11, segs[seg].timbre[12] as v12
+from e
+"""

@@ -216,3 +216,141 @@ def artist_namesakes(cat: Catalog) -> DataFrame:
         F.sum(F.coalesce("a", F.lit(0))).cast("long").alias("albums"),
     )
     return per_name.where(F.col("n_ids") >= 2)
+
+
+# Reference SQL (DuckDB) stating what each query returns, over views named
+# like the stored tables; tests compare the jobs with these.
+
+DATED_TRACKS_SQL = """
+select t.track_id, t.track_name, t.track_number, t.explicit, t.album_id, a.release_date
+from track_catalog t join album_catalog a on t.album_id = a.album_id
+"""
+
+UNIQUE_SONG_FEATURES_SQL = """
+with rows as (
+  select ar.artist_name, al.album_name, t.track_name, t.track_number, t.explicit, t.track_id,
+         al.release_date,
+         row_number() over (partition by ar.artist_name, t.track_name
+                            order by ar.ord, al.ord, t.ord) as rn
+  from artist_catalog ar
+  join album_catalog al on al.artist_id = ar.artist_id
+  join track_catalog t on t.album_id = al.album_id
+)
+select r.artist_name, r.album_name, r.track_name, r.track_number, r.explicit,
+       cast(year(r.release_date) as int) as year,
+       f.energy, f.key, f.mode, f.valence, f.tempo, f.danceability, f.loudness, f.speechiness,
+       f.acousticness, f.instrumentalness, f.liveness, f.duration_ms, f.time_signature
+from rows r join track_features f on f.track_id = r.track_id
+where r.rn = 1
+"""
+
+ORIGINAL_RELEASES_SQL = """
+with rows as (
+  select ar.artist_name, t.track_name, t.track_id, al.release_date,
+         min(al.release_date) over (partition by ar.artist_name, t.track_name) as first_date
+  from artist_catalog ar
+  join album_catalog al on al.artist_id = ar.artist_id
+  join track_catalog t on t.album_id = al.album_id
+)
+select artist_name, track_name, track_id, release_date from rows where release_date = first_date
+"""
+
+CATALOG_SUMMARY_SQL = """
+select
+  (select count(distinct artist_name) + max(case when artist_name is null then 1 else 0 end)
+   from band_listings) as bands,
+  (select count(distinct genre) + max(case when genre is null then 1 else 0 end)
+   from band_listings) as genres,
+  (select count(*) from (select distinct album_id, album_name, release_date, artist_id
+                         from album_catalog)) as albums,
+  (select count(*) from (select distinct track_id, track_name, track_number, explicit, album_id
+                         from track_catalog)) as tracks,
+  (select round_even(sum(duration_ms) / 1000 / 60 / 60 / 24 / 365, 1) from track_features) as years
+"""
+
+TABLE_COUNTS_SQL = """
+select (select count(*) from artist_catalog) as artists,
+       (select count(*) from album_catalog) as albums,
+       (select count(*) from track_catalog) as tracks
+"""
+
+MEAN_LOUDNESS_SQL = "select round_even(avg(loudness), 0) as loudness from track_features"
+
+SONGS_PER_YEAR_SQL = """
+with d as (
+  select cast(year(a.release_date) as int) as year
+  from track_catalog t join album_catalog a on t.album_id = a.album_id
+)
+select year, count(*) as n, count(*) / sum(count(*)) over () as prop from d group by year
+"""
+
+EXPLICIT_PER_YEAR_SQL = """
+with d as (
+  select cast(year(a.release_date) as int) as year, t.explicit
+  from track_catalog t join album_catalog a on t.album_id = a.album_id
+)
+select year, explicit, count(*) as n, count(*) / sum(count(*)) over (partition by year) as prop
+from d group by year, explicit
+"""
+
+KEYS_PER_YEAR_SQL = """
+select cast(year(a.release_date) as int) as year, f.key, f.mode,
+       case when f.mode = 0 then -count(*) else count(*) end as n
+from track_catalog t
+join album_catalog a on t.album_id = a.album_id
+join track_features f on f.track_id = t.track_id
+group by 1, 2, 3
+"""
+
+TRACK_POSITION_PROFILE_SQL = """
+select t.track_number, avg(f.danceability) as danceability, avg(f.loudness) as loudness,
+       avg(f.speechiness) as speechiness, avg(f.acousticness) as acousticness,
+       avg(f.instrumentalness) as instrumentalness, avg(f.duration_ms) as duration_ms,
+       avg(f.time_signature) as time_signature, avg(f.valence) as valence, avg(f.tempo) as tempo,
+       avg(f.energy) as energy, cast(null as double) as key, avg(f.mode) as mode
+from track_catalog t
+join track_features f on f.track_id = t.track_id
+join album_catalog a on a.album_id = t.album_id
+group by t.track_number
+"""
+
+FEATURE_MEANS_PER_YEAR_SQL = """
+select cast(year(a.release_date) as int) as year, count(*) as n, avg(f.energy) as energy,
+       avg(f.danceability) as danceability, avg(f.valence) as valence, avg(f.tempo) as tempo,
+       avg(f.loudness) as loudness, avg(f.acousticness) as acousticness,
+       avg(case when f.mode = 0 then 1.0 else 0.0 end) as minor_share
+from track_catalog t
+join album_catalog a on t.album_id = a.album_id
+join track_features f on f.track_id = t.track_id
+group by 1
+"""
+
+KEY_MODE_COUNTS_SQL = """
+select key, mode, count(*) as n,
+       cast(coalesce(list_position(['C', 'G', 'D', 'A', 'E', 'B', 'F#', 'Db', 'Ab', 'Eb', 'Bb', 'F'], key), 13)
+            as int) as key_rank
+from track_features group by key, mode
+"""
+
+ARTIST_CATALOG_DEPTH_SQL = """
+select ar.artist_id, ar.artist_name,
+       count(distinct al.album_id) as albums,
+       count(t.track_id) as tracks,
+       cast(min(year(al.release_date)) as int) as first_year,
+       cast(max(year(al.release_date)) as int) as last_year
+from artist_catalog ar
+left join album_catalog al on al.artist_id = ar.artist_id
+left join track_catalog t on t.album_id = al.album_id
+group by ar.artist_id, ar.artist_name
+"""
+
+ARTIST_NAMESAKES_SQL = """
+with named as (
+  select artist_name, count(*) as n_ids, arg_min(artist_id, ord) as first_artist_id
+  from artist_catalog group by artist_name having count(*) >= 2
+)
+select n.artist_name, n.n_ids, n.first_artist_id,
+       (select count(*) from album_catalog al join artist_catalog ar on al.artist_id = ar.artist_id
+        where ar.artist_name = n.artist_name) as albums
+from named n
+"""

@@ -72,3 +72,59 @@ def suspect_listing_names(listings: DataFrame) -> DataFrame:
         .when(trimmed != name, F.lit("untrimmed"))
     )
     return listings.select("ord", "genre", "artist_name", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) stating what each query returns, over views named
+# like the stored tables; tests compare the jobs with these.
+
+LISTINGS_PER_GENRE_SQL = """
+select genre, count(*) as n, count(distinct artist_name) as names,
+       count(*) / sum(count(*)) over () as prop
+from band_listings group by genre
+"""
+
+DISTINCT_LISTINGS_SQL = """
+select genre, artist_name, count(*) as copies from band_listings group by genre, artist_name
+"""
+
+FIRST_LISTING_PER_NAME_SQL = """
+select artist_name, arg_min(genre, ord) as genre, min(ord) as ord
+from band_listings group by artist_name
+"""
+
+MULTI_LISTED_ARTISTS_SQL = """
+with per as (select artist_name, count(*) as c from band_listings group by artist_name)
+select count(*) filter (where c >= 2) as n,
+       round_even(100.0 * count(*) filter (where c >= 2) / count(*), 0) as pct
+from per
+"""
+
+ARTIST_LISTING_COUNT_SQL = "select count(*) as n from band_listings where artist_name = 'vardøger'"
+
+LISTING_MATCH_RATE_SQL = """
+with names as (
+  select distinct genre, artist_name from band_listings where artist_name is not null
+), known as (select distinct artist_name from artist_catalog)
+select n.genre, count(*) as names, count(k.artist_name) as matched,
+       count(k.artist_name) / count(*) as share
+from names n left join known k on k.artist_name = n.artist_name
+group by n.genre
+"""
+
+SUSPECT_LISTING_NAMES_SQL = r"""
+select ord, genre, artist_name,
+       case when artist_name is null then 'null'
+            when artist_name = '' then 'empty'
+            else 'untrimmed' end as reason
+from band_listings
+where artist_name is null or artist_name = ''
+   or regexp_matches(artist_name, '^[\s\p{Z}\x{85}]|[\s\p{Z}\x{85}]$')
+"""
+
+GENRE_DISPLAY_NAMES_SQL = """
+select genre,
+       array_to_string(list_transform(string_split(replace(genre, '_', ' '), ' '),
+         lambda w: array_to_string(list_transform(string_split(w, '-'), lambda p: upper(p[1]) || lower(p[2:])), '-')), ' ')
+       as label
+from (select distinct genre from band_listings)
+"""

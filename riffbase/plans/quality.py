@@ -64,3 +64,29 @@ def catalog_integrity_check(cat: Catalog) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("table_name", "check", F.col("n").cast("long"))
+
+
+# Reference SQL (DuckDB) stating what the check returns, over views named like
+# the stored tables; tests compare the job with it.
+CATALOG_INTEGRITY_CHECK_SQL = """
+select 'band_listings' as table_name, 'rows' as "check", count(*) as n from band_listings
+union all select 'band_listings', 'null_name', count(*) filter (where artist_name is null) from band_listings
+union all select 'artist_catalog', 'rows', count(*) from artist_catalog
+union all select 'artist_catalog', 'null_key', count(*) filter (where artist_id is null) from artist_catalog
+union all select 'artist_catalog', 'repeated_key', count(*) - count(distinct artist_id) from artist_catalog
+union all select 'album_catalog', 'rows', count(*) from album_catalog
+union all select 'album_catalog', 'null_key', count(*) filter (where album_id is null) from album_catalog
+union all select 'album_catalog', 'repeated_key', count(*) - count(distinct album_id) from album_catalog
+union all select 'album_catalog', 'orphan', count(*) from album_catalog
+  where artist_id is null or artist_id not in (select artist_id from artist_catalog where artist_id is not null)
+union all select 'track_catalog', 'rows', count(*) from track_catalog
+union all select 'track_catalog', 'null_key', count(*) filter (where track_id is null) from track_catalog
+union all select 'track_catalog', 'repeated_key', count(*) - count(distinct track_id) from track_catalog
+union all select 'track_catalog', 'orphan', count(*) from track_catalog
+  where album_id is null or album_id not in (select album_id from album_catalog where album_id is not null)
+union all select 'track_features', 'rows', count(*) from track_features
+union all select 'track_features', 'null_key', count(*) filter (where track_id is null) from track_features
+union all select 'track_features', 'repeated_key', count(*) - count(distinct track_id) from track_features
+union all select 'track_features', 'orphan', count(*) from track_features
+  where track_id is null or track_id not in (select track_id from track_catalog where track_id is not null)
+"""

@@ -178,3 +178,120 @@ def most_listed_artist(cat: Catalog) -> str | None:
     known = names.join(cat.artists.select("artist_name").distinct(), "artist_name", "left_semi")
     top = known.orderBy(F.col("count").desc(), F.col("artist_name")).limit(1).collect()
     return top[0]["artist_name"] if top else None
+
+
+# Reference SQL (DuckDB) stating what each report query returns, over views
+# named like the stored tables; tests compare the jobs with these. DuckDB has
+# no initcap, so the display label title-cases the parts between spaces and
+# hyphens (the only word breaks genre labels contain).
+
+DISPLAY_GENRE_SQL = (
+    "array_to_string(list_transform(string_split(replace(genre, '_', ' '), ' '), "
+    "lambda w: array_to_string(list_transform(string_split(w, '-'), "
+    "lambda p: upper(p[1]) || lower(p[2:])), '-')), ' ')"
+)
+
+GENRE_FEATURES_SQL = f"""
+select {DISPLAY_GENRE_SQL} as genre, ar.artist_name, ar.artist_id, al.album_id, al.album_name,
+       al.release_date, t.track_id, t.track_name, t.track_number, t.explicit,
+       f.energy, f.key, f.mode, f.valence, f.tempo, f.danceability, f.loudness, f.speechiness,
+       f.acousticness, f.instrumentalness, f.liveness, f.duration_ms, f.time_signature
+from band_listings l
+join artist_catalog ar on ar.artist_name = l.artist_name
+join album_catalog al on al.artist_id = ar.artist_id
+join track_catalog t on t.album_id = al.album_id
+join track_features f on f.track_id = t.track_id
+where l.genre is not null and ar.artist_id is not null and al.album_name is not null
+  and al.release_date is not null and t.track_name is not null and t.track_number is not null
+  and t.explicit is not null and f.energy is not null and f.key is not null and f.mode is not null
+  and f.valence is not null and f.tempo is not null and f.danceability is not null
+  and f.loudness is not null and f.speechiness is not null and f.acousticness is not null
+  and f.instrumentalness is not null and f.liveness is not null and f.duration_ms is not null
+  and f.time_signature is not null
+"""
+
+EXPLICIT_SHARE_BY_GENRE_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL})
+select genre, round_even(100.0 * count(*) filter (where explicit) / count(*), 1) as prop
+from gf where genre in ('Deathcore', 'Black Metal', 'Christian Metal')
+group by genre having count(*) filter (where explicit) > 0
+"""
+
+ENERGY_EXTREMES_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL}), m as (select genre, avg(energy) as m from gf group by genre)
+select 'least' as side, genre, round_even(m, 2) as en from m where m = (select min(m) from m)
+union all
+select 'most', genre, round_even(m, 2) from m where m = (select max(m) from m)
+"""
+
+DANCEABILITY_EXTREMES_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL}), m as (select genre, avg(danceability) as m from gf group by genre),
+r as (select genre, m, row_number() over (order by m asc, genre asc) as lo,
+             row_number() over (order by m desc, genre asc) as hi from m)
+select 'least' as side, cast(lo as int) as rank, genre, m as dance from r where lo <= 3
+union all
+select 'most', cast(hi as int), genre, m from r where hi <= 3
+"""
+
+GENRE_KEY_SHARES_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL}),
+c as (select genre, key, mode, count(*) as num_keys from gf group by genre, key, mode)
+select genre, key, case when mode = 0 then 'minor' else 'major' end as mode, num_keys,
+       sum(num_keys) over (partition by genre) as num_genre,
+       (case when mode = 0 then -1 else 1 end) * num_keys / sum(num_keys) over (partition by genre) as prop
+from c
+"""
+
+GENRE_KEY_PROFILE_SQL = f"""
+with s as ({GENRE_KEY_SHARES_SQL})
+select *, cast(coalesce(list_position(['C', 'G', 'D', 'A', 'E', 'B', 'F#', 'Db', 'Ab', 'Eb', 'Bb', 'F'], key), 13)
+               as int) as key_rank,
+       case when prop between -0.15 and 0.15 then prop end as shown_prop
+from s where genre = 'Grindcore'
+"""
+
+GENRE_FEATURE_MEANS_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL})
+select genre, count(*) as n, avg(energy) as energy, avg(valence) as valence, avg(tempo) as tempo,
+       avg(danceability) as danceability, avg(loudness) as loudness, avg(speechiness) as speechiness,
+       avg(acousticness) as acousticness, avg(instrumentalness) as instrumentalness,
+       avg(liveness) as liveness, avg(duration_ms) as duration_ms, avg(time_signature) as time_signature,
+       avg(case when mode <> 0 then 1.0 else 0.0 end) as major_share
+from gf group by genre
+"""
+
+GENRE_YEAR_MEANS_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL})
+select genre, cast(year(release_date) as int) as year, count(*) as n, avg(energy) as energy,
+       avg(danceability) as danceability
+from gf group by 1, 2
+"""
+
+FEATURE_DENSITY_BY_GENRE_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL}),
+v as (select genre as g, tempo as x from gf where tempo is not null),
+st as (select g, count(*) as n, stddev_samp(x) as sd, quantile_cont(x, 0.25) as q1,
+              quantile_cont(x, 0.75) as q3, min(x) as lo, max(x) as hi, any_value(x) as a
+       from v group by g),
+bw as (select g, n, lo, hi,
+              case when n >= 2 then 0.9 * (case when least(sd, (q3 - q1) / 1.34) > 0 then least(sd, (q3 - q1) / 1.34)
+                                                when sd > 0 then sd when abs(a) > 0 then abs(a) else 1 end)
+                                   * pow(n, -0.2) end as bw
+       from st),
+h as (select avg(bw) as h, min(lo) as glo, max(hi) as ghi from bw),
+grid as (select range as i, glo - 3 * h + (range - 1) * (ghi - glo + 6 * h) / 511 as x, h
+         from h, range(1, 513)),
+dens as (select b.g, grid.i, grid.x,
+                sum(exp(-0.5 * pow((grid.x - v.x) / grid.h, 2))) / (b.n * grid.h * sqrt(2 * pi())) as density
+         from bw b join v on v.g = b.g, grid where b.n >= 3
+         group by b.g, grid.i, grid.x, b.n, grid.h),
+peak as (select max(density) as p from dens)
+select g as genre, cast(i as int) as i, x, density from dens, peak where density >= 0.05 * p
+"""
+
+APPROX_GENRE_QUARTILES_EXACT_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL})
+select genre, count(*) as n, quantile_disc(tempo, 0.25) as q1, quantile_disc(tempo, 0.5) as q2,
+       quantile_disc(tempo, 0.75) as q3
+from gf group by genre
+"""
