@@ -128,3 +128,7 @@ select genre,
        as label
 from (select distinct genre from band_listings)
 """
+
+STREAM_GENRE_LISTING_COUNTS_SQL = """
+select genre, count(*) as n, count(distinct artist_name) as names from band_listings group by genre
+"""
