@@ -15,22 +15,65 @@ Definition, per group of rows (``value`` column, repeats kept):
 The plan first collapses rows to ``(group, value, weight)`` with a partial
 aggregate, so repeated values cost one kernel each and a hot group is combined
 map-side. Quartiles come from Spark's exact ``percentile`` with that weight as
-frequency. Each collapsed value is then expanded over the 512 grid points with
-``sequence`` and summed per ``(group, i)``: work grows with distinct values
-times 512, never with raw rows times 512. The per-group statistics table has one
-row per group.
+frequency. The kernel sums over the 512 grid points are computed per partition
+with numpy (``kernel_sums``) and added up with a ``groupBy``: work grows with
+distinct values times 512, never with raw rows times 512, and no group is ever
+gathered into one task. The per-group statistics table has one row per group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GRID_POINTS = 512
 
 
+KERNEL_SCHEMA = "g string, i int, x double, s double"
+
+
+def kernel_sums(rows: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
+    """Partial kernel sums ``sum_v w * exp(-z^2 / 2)`` per group and grid point.
+
+    ``rows`` carries ``g, v, w, h, x0, dx``. Each Arrow batch of a partition is
+    reduced with vectorised numpy (no per-group Python loop) to
+    ``grid_points`` sums per group it contains, so the
+    output has at most batches x groups x grid points rows however large a
+    group is; a ``groupBy(g, i)`` then adds the partial sums up.
+    """
+
+    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        steps = np.arange(grid_points, dtype=np.float64)
+        for pdf in it:
+            if pdf.empty:
+                continue
+            codes, groups = pd.factorize(pdf["g"])
+            v, w = pdf["v"].to_numpy(np.float64), pdf["w"].to_numpy(np.float64)
+            h, x0, dx = (pdf[c].to_numpy(np.float64) for c in ("h", "x0", "dx"))
+            sums = np.zeros((len(groups), grid_points))
+            # Blocks of rows bound the temporary rows x grid matrix.
+            for lo in range(0, len(v), 1024):
+                sl = slice(lo, lo + 1024)
+                z = (x0[sl, None] + steps[None, :] * dx[sl, None] - v[sl, None]) / h[sl, None]
+                np.add.at(sums, codes[sl], np.exp(-0.5 * z * z) * w[sl, None])
+            first = np.unique(codes, return_index=True)[1]
+            yield pd.DataFrame(
+                {
+                    "g": np.repeat(np.asarray(groups, dtype=object), grid_points),
+                    "i": np.tile(np.arange(1, grid_points + 1, dtype=np.int32), len(groups)),
+                    "x": (x0[first, None] + steps[None, :] * dx[first, None]).ravel(),
+                    "s": sums.ravel(),
+                }
+            )
+
+    return rows.select(F.col("g").cast("string").alias("g"), "v", "w", "h", "x0", "dx").mapInPandas(batches, KERNEL_SCHEMA)
+
+
 def group_density(
     df: DataFrame,
     group: str,
@@ -40,8 +83,8 @@ def group_density(
 ) -> DataFrame:
     """Density curves of ``value`` per ``group``: ``group, i, x, density``."""
     collapsed = (
-        df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-        .where(F.col("v").isNotNull())
+        df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"))
+        .where(F.col("g").isNotNull() & F.col("v").isNotNull())
         .groupBy("g", "v")
         .agg(F.count(F.lit(1)).alias("w"))
     )
@@ -85,16 +128,12 @@ def group_density(
         step.alias("dx"),
     )
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
+    partial = kernel_sums(collapsed.join(params, "g"), grid_points)
     points = (
-        collapsed.join(params, "g")
-        .select("g", "v", "w", "h", "x0", "dx", "n", F.explode(F.sequence(F.lit(1), F.lit(grid_points))).alias("i"))
-        .withColumn("x", F.col("x0") + (F.col("i") - 1) * F.col("dx"))
-        .withColumn("z", (F.col("x") - F.col("v")) / F.col("h"))
-        .groupBy("g", "i")
-        .agg(
-            F.first("x").alias("x"),
-            (F.sum(F.col("w") * F.exp(-0.5 * F.col("z") * F.col("z"))) / F.first(norm)).alias("density"),
-        )
+        partial.groupBy("g", "i")
+        .agg(F.first("x").alias("x"), F.sum("s").alias("s"))
+        .join(params.select("g", norm.alias("norm")), "g")
+        .select("g", "i", "x", (F.col("s") / F.col("norm")).alias("density"))
     )
     if rel_min is not None:
         peak = points.agg(F.max("density").alias("_peak")).withColumn("_one", F.lit(1))

@@ -96,9 +96,10 @@ def catalog_summary(cat: Catalog) -> DataFrame:
     )
 
 
-def approx_catalog_summary(cat: Catalog, rsd: float = 0.005) -> DataFrame:
+def approx_catalog_summary(cat: Catalog, rsd: float = 0.007) -> DataFrame:
     """``catalog_summary`` with HyperLogLog++ distinct counts (relative
-    standard deviation ``rsd``); years stays exact. Each count is a fixed-size
+    standard deviation ``rsd``; 0.007 gives 2^15 registers, so a 2% error is
+    about 3.5 standard deviations); years stays exact. Each count is a fixed-size
     sketch merged map-side, so no distinct values are shuffled."""
 
     def approx(*cols: str) -> F.Column:
