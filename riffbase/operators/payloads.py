@@ -54,7 +54,8 @@ def accepted_of(accepted: DataFrame, endpoint: str) -> DataFrame:
 
 def response_bodies(accepted: DataFrame) -> DataFrame:
     """Length of each accepted answer's main array; the job fails, naming the
-    endpoint and request key, on a body that is not valid JSON."""
+    endpoint and request key, on a body that is not valid JSON. A missing
+    (null) body has no document to parse and gives a null length."""
     parsed = F.try_parse_json("body")
     broken = F.raise_error(
         F.concat(
@@ -68,7 +69,7 @@ def response_bodies(accepted: DataFrame) -> DataFrame:
         "endpoint",
         "request_key",
         "body",
-        F.when(parsed.isNull(), broken).otherwise(parsed).alias("v"),
+        F.when(parsed.isNull() & F.col("body").isNotNull(), broken).otherwise(parsed).alias("v"),
     )
     length = None
     for endpoint, path in MAIN_ARRAY.items():

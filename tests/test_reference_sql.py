@@ -1,5 +1,7 @@
 """Each query against the DuckDB SQL that states its result, on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from riffbase import jobs
@@ -55,6 +57,19 @@ def test_matches_reference_sql(spark, sf001, name):
     assert problem is None, f"{name}: {problem}"
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    """The same on the small copy with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    job, sql = CASES[name]
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    want = duckdb_rows(folder, sql)
+    problem = same_rows(got, want)
+    assert problem is None, f"{name}: {problem}"
+
+
 def test_density_matches_reference_sql(spark, sf001):
     got = [tuple(r) for r in jobs.feature_density_by_genre(spark, sf001).collect()]
     want = duckdb_rows(sf001, report.FEATURE_DENSITY_BY_GENRE_SQL)
