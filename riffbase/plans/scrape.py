@@ -133,27 +133,43 @@ def band_name_scrape(
     Each page uses only its first present layout (div_col, wikitable,
     multicol). Link titles lose their qualifier, wikitable cells their
     footnote; junk names are dropped before lower-casing. Repeats are kept.
-    ``ord`` orders the rows by list path, fetch, then position on the page.
+    ``ord`` numbers the rows by list path, fetch time, page, then position on
+    the page.
+
+    The page pass runs once. Layout choice, the name column of each table and
+    the position within a page are windows over one page's elements (bounded
+    by the page's size) after a single shuffle on ``page_id``; the offsets of
+    each page come from a table with one row per page.
     """
     targets = urls.select(F.concat(F.lit(host), F.col("path")).alias("url"), "genre", F.col("ord").alias("path_ord"))
     listed = pages.join(targets, "url").select("page_id", "fetched_at", "genre", "path_ord", "html")
     elements = page_elements(listed.select("page_id", "html"), ["div_col_link", "multicol_link", "layout", "cell"])
-    choice = _layout_choice(elements)
-    div_col = _link_titles(elements, "div_col_link").select(
-        "page_id", F.lit("div_col").alias("layout"), F.lit(0).alias("table_no"), "pos", "name"
+    kind = F.col("kind")
+    priority = F.array(*[F.lit(x) for x in LAYOUT_PRIORITY])
+    layout_rank = F.when(kind == "layout", F.array_position(priority, F.col("layout")))
+    name_header = F.when((kind == "cell") & F.col("header").rlike(NAME_HEADER), F.col("col_no"))
+    marked = (
+        elements.repartition("page_id")
+        .withColumn("chosen", F.min(layout_rank).over(Window.partitionBy("page_id")))
+        .withColumn("name_col", F.min(name_header).over(Window.partitionBy("page_id", "table_no")))
     )
-    multicol = _link_titles(elements, "multicol_link").select(
-        "page_id", F.lit("multicol").alias("layout"), F.lit(0).alias("table_no"), "pos", "name"
+    picked = marked.where(
+        ((kind == "div_col_link") & (F.col("chosen") == 1) & F.col("title").isNotNull())
+        | ((kind == "cell") & (F.col("chosen") == 2) & (F.col("col_no") == F.col("name_col")))
+        | ((kind == "multicol_link") & (F.col("chosen") == 3) & F.col("title").isNotNull())
     )
-    table = _wikitable_names(elements).select(
-        "page_id", F.lit("wikitable").alias("layout"), "table_no", F.col("row_no").alias("pos"), "name"
+    named = picked.select(
+        "page_id",
+        F.coalesce(F.col("table_no"), F.lit(0)).alias("table_no"),
+        F.coalesce(F.col("row_no"), F.col("pos")).alias("pos"),
+        F.when(kind == "cell", strip_footnote("text")).otherwise(strip_qualifier("title")).alias("name"),
+    ).where(not_junk("name", junk))
+    in_page = named.withColumn(
+        "n_in_page", F.row_number().over(Window.partitionBy("page_id").orderBy("table_no", "pos"))
     )
-    names = div_col.unionByName(multicol).unionByName(table).join(choice, ["page_id", "layout"])
-    kept = names.where(not_junk("name", junk))
     meta = listed.select("page_id", "fetched_at", "genre", "path_ord")
-    rows = kept.join(meta, "page_id").select(
-        "genre", F.lower("name").alias("artist_name"), "path_ord", "fetched_at", "page_id", "table_no", "pos"
-    )
-    return number_rows(rows, ["path_ord", "fetched_at", "page_id", "table_no", "pos"], "ord").select(
-        "genre", "artist_name", (F.col("ord") - 1).alias("ord")
-    )
+    per_page = in_page.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).join(meta, "page_id")
+    before = Window.orderBy("path_ord", "fetched_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_page.select("page_id", "genre", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    rows = in_page.join(offsets, "page_id")
+    return rows.select("genre", F.lower("name").alias("artist_name"), (F.col("offset") + F.col("n_in_page") - 1).alias("ord"))
