@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riffbase.operators import payloads
 from riffbase.plans import catalog, ingest, listings, quality, refresh, report, scrape
-from riffbase.session import run_folder
+from riffbase.session import checkpoint_root, run_folder
 from riffbase.sources.tables import load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
 
@@ -23,6 +23,13 @@ def _saved(spark: SparkSession, job: str, df: DataFrame, name: str) -> DataFrame
     return read_saved(spark, out, name)
 
 
+def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise an ingest stage in the checkpoint folder, so later stages
+    (and the sampling pass of their global numbering) do not recompute it."""
+    checkpoint_root(spark)
+    return df.checkpoint()
+
+
 def _listings(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "band_listings")
 
@@ -187,6 +194,10 @@ def artist_listing_count(spark: SparkSession, folder: str) -> DataFrame:
     return listings.artist_listing_count(_listings(spark, folder))
 
 
+def listing_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.listing_name_variants(_listings(spark, folder))
+
+
 def genre_display_names(spark: SparkSession, folder: str) -> DataFrame:
     return listings.genre_display_names(_listings(spark, folder))
 
@@ -252,7 +263,7 @@ def search_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _artists(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.artist_resolution(_listings(spark, folder), _accepted(spark, folder))
+    return _cut(spark, ingest.artist_resolution(_listings(spark, folder), _accepted(spark, folder)))
 
 
 def artist_resolution(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +275,7 @@ def album_request_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _albums(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.album_ingest(_artists(spark, folder), _accepted(spark, folder))
+    return _cut(spark, ingest.album_ingest(_artists(spark, folder), _accepted(spark, folder)))
 
 
 def album_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,14 +309,24 @@ def analysis_request_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.analysis_request_worklist(ingest.track_ingest(_albums(spark, folder), _accepted(spark, folder)))
 
 
-def resume_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def _crawl_stages(spark: SparkSession, folder: str):
     lst = _listings(spark, folder)
     responses = load_table(spark, folder, "api_responses")
     accepted = payloads.accepted_responses(responses)
-    artists = ingest.artist_resolution(lst, accepted)
-    albums = ingest.album_ingest(artists, accepted)
-    tracks = ingest.track_ingest(albums, accepted)
-    return ingest.resume_worklist(responses, accepted, ingest.search_worklist(lst), artists, albums, tracks)
+    artists = _cut(spark, ingest.artist_resolution(lst, accepted))
+    albums = _cut(spark, ingest.album_ingest(artists, accepted))
+    tracks = _cut(spark, ingest.track_ingest(albums, accepted))
+    return responses, accepted, ingest.search_worklist(lst), artists, albums, tracks
+
+
+def resume_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.resume_worklist(*_crawl_stages(spark, folder))
+
+
+def crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
+    responses, accepted, names, artists, albums, tracks = _crawl_stages(spark, folder)
+    open_units = ingest.resume_worklist(responses, accepted, names, artists, albums, tracks)
+    return ingest.crawl_progress(open_units, names, artists, albums, tracks)
 
 
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:

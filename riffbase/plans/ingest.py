@@ -211,3 +211,28 @@ def resume_worklist(
         attempts.alias("attempts"),
         F.when(attempts >= max_attempts, F.lit("exhausted")).otherwise(F.lit("retry")).alias("state"),
     )
+
+
+def crawl_progress(open_units: DataFrame, names: DataFrame, artists: DataFrame, albums: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per endpoint: units to ask, units answered, and open units by state.
+
+    ``open_units`` is the output of :func:`resume_worklist` for the same
+    stages; ``done_share`` is answered units over all units.
+    """
+    totals = (
+        names.select(F.lit("search").alias("endpoint"))
+        .unionByName(artists.select(F.lit("artist_albums").alias("endpoint")))
+        .unionByName(albums.select(F.lit("album_tracks").alias("endpoint")))
+        .unionByName(tracks.select(F.lit("features").alias("endpoint")))
+        .groupBy("endpoint")
+        .agg(F.count(F.lit(1)).alias("units"))
+    )
+    states = open_units.groupBy("endpoint").agg(
+        F.count_if(F.col("state") == "retry").alias("retry"),
+        F.count_if(F.col("state") == "exhausted").alias("exhausted"),
+    )
+    out = totals.join(states, "endpoint", "left").fillna(0, subset=["retry", "exhausted"])
+    done = F.col("units") - F.col("retry") - F.col("exhausted")
+    return out.select(
+        "endpoint", "units", done.alias("done"), "retry", "exhausted", (done / F.col("units")).alias("done_share")
+    )

@@ -132,3 +132,22 @@ from (select distinct genre from band_listings)
 STREAM_GENRE_LISTING_COUNTS_SQL = """
 select genre, count(*) as n, count(distinct artist_name) as names from band_listings group by genre
 """
+
+
+def listing_name_variants(listings: DataFrame) -> DataFrame:
+    """Listed names that differ only by case or surrounding Unicode whitespace.
+
+    Such variants are distinct search keys and match different catalogue
+    names, so they split one band's listings. One row per normalised name with
+    two or more variants: ``name_key`` (trimmed, lower-cased), ``variants``,
+    ``listings`` (rows over all variants) and ``first_name`` (the variant with
+    the smallest ord).
+    """
+    key = F.lower(F.regexp_replace("artist_name", r"(?U)^\s+|\s+$", ""))
+    rows = listings.where(F.col("artist_name").isNotNull()).select(key.alias("name_key"), "artist_name", "ord")
+    per = rows.groupBy("name_key").agg(
+        F.count_distinct("artist_name").alias("variants"),
+        F.count(F.lit(1)).alias("listings"),
+        F.min(F.struct("ord", "artist_name"))["artist_name"].alias("first_name"),
+    )
+    return per.where(F.col("variants") >= 2)

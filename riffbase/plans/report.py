@@ -41,18 +41,21 @@ DEFAULT_EXPLICIT_GENRES = ["Deathcore", "Black Metal", "Christian Metal"]
 def genre_features(cat: Catalog) -> DataFrame:
     """The wide fact table (see module docstring).
 
-    The catalogue chain (features, tracks, albums, artists) is joined first and
-    the listings last, so the listing fan-out multiplies only the final join.
-    Adaptive execution picks broadcast or sort-merge per join from run-time
-    sizes and splits skewed partitions (a name listed very often).
+    Albums are joined to their artists first (the smaller tables), tracks to
+    their features, then tracks to album owners, and the listings last, so the
+    large side is shuffled three times (track, album, name) and the listing
+    fan-out multiplies only the final join. Adaptive execution picks broadcast
+    or sort-merge per join from run-time sizes and splits skewed partitions (a
+    name listed very often).
     """
     features = cat.features.select("track_id", *FEATURE_COLUMNS)
     tracks = cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id")
     albums = cat.albums.select("album_id", "album_name", "release_date", "artist_id")
     artists = cat.artists.select("artist_id", "artist_name")
     listings = cat.listings.select("genre", "artist_name")
-    chain = tracks.join(features, "track_id").join(albums, "album_id").join(artists, "artist_id")
-    wide = listings.join(chain, "artist_name")
+    owners = albums.join(artists, "artist_id")
+    chain = tracks.join(features, "track_id").join(owners, "album_id")
+    wide = chain.join(listings, "artist_name")
     out = wide.select(display_genre("genre").alias("genre"), *GENRE_FEATURE_COLUMNS[1:])
     return out.na.drop("any")
 
