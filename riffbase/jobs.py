@@ -50,7 +50,8 @@ def genre_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gf(spark: SparkSession, folder: str) -> DataFrame:
-    return report.genre_features(load_catalog(spark, folder))
+    """The fact table in its weighted form, for the report statistics."""
+    return report.genre_feature_weights(load_catalog(spark, folder))
 
 
 def explicit_share_by_genre(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,7 @@ def tempo_density_by_album(spark: SparkSession, folder: str) -> DataFrame:
     """Album tempo curves for the most listed catalogued artist name."""
     cat = load_catalog(spark, folder)
     artist = report.most_listed_artist(cat)
-    return report.tempo_density_by_album(report.genre_features(cat), artist or "")
+    return report.tempo_density_by_album(report.genre_feature_weights(cat), artist or "")
 
 
 def danceability_density(spark: SparkSession, folder: str) -> DataFrame:

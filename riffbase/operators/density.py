@@ -80,13 +80,19 @@ def group_density(
     value: str,
     grid_points: int = GRID_POINTS,
     rel_min: float | None = 0.05,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Density curves of ``value`` per ``group``: ``group, i, x, density``."""
+    """Density curves of ``value`` per ``group``: ``group, i, x, density``.
+
+    ``weight`` names an optional integer column: a row with weight ``k`` counts
+    as ``k`` repeated rows.
+    """
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     collapsed = (
-        df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"))
+        df.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"), w.alias("_w"))
         .where(F.col("g").isNotNull() & F.col("v").isNotNull())
         .groupBy("g", "v")
-        .agg(F.count(F.lit(1)).alias("w"))
+        .agg(F.sum("_w").alias("w"))
     )
     wv = F.col("w") * F.col("v")
     stats = collapsed.groupBy("g").agg(

@@ -60,6 +60,42 @@ def genre_features(cat: Catalog) -> DataFrame:
     return out.na.drop("any")
 
 
+def genre_feature_weights(cat: Catalog) -> DataFrame:
+    """``genre_features`` with repeated listings folded into a weight.
+
+    Listings are first counted per (genre, name), a partial aggregate, so a
+    name listed many times under one genre joins the catalogue once with
+    ``w`` = its number of listings instead of once per listing. Every report
+    statistic below accepts this form (a missing ``w`` means 1) and gives the
+    same result as over the expanded table.
+    """
+    features = cat.features.select("track_id", *FEATURE_COLUMNS)
+    tracks = cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id")
+    albums = cat.albums.select("album_id", "album_name", "release_date", "artist_id")
+    artists = cat.artists.select("artist_id", "artist_name")
+    listed = cat.listings.groupBy("genre", "artist_name").agg(F.count(F.lit(1)).alias("w"))
+    owners = albums.join(artists, "artist_id")
+    chain = tracks.join(features, "track_id").join(owners, "album_id")
+    wide = chain.join(listed, "artist_name")
+    out = wide.select(display_genre("genre").alias("genre"), *GENRE_FEATURE_COLUMNS[1:], "w")
+    return out.na.drop("any")
+
+
+def _w(gf: DataFrame):
+    return F.col("w") if "w" in gf.columns else F.lit(1)
+
+
+def _wsum(gf: DataFrame, cond=None):
+    w = _w(gf)
+    return F.sum(w if cond is None else F.when(cond, w).otherwise(0)).cast("long")
+
+
+def _wavg(gf: DataFrame, x):
+    w = _w(gf)
+    x = F.col(x) if isinstance(x, str) else x
+    return F.sum(w * x) / F.sum(w)
+
+
 def explicit_share_by_genre(gf: DataFrame, genres: Sequence[str] = DEFAULT_EXPLICIT_GENRES) -> DataFrame:
     """Percent explicit per chosen genre, one decimal (half-even).
 
@@ -67,7 +103,7 @@ def explicit_share_by_genre(gf: DataFrame, genres: Sequence[str] = DEFAULT_EXPLI
     or absent, give no row.
     """
     per = gf.where(F.col("genre").isin(*genres)).groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("explicit")).alias("n_explicit")
+        _wsum(gf).alias("n"), _wsum(gf, F.col("explicit")).alias("n_explicit")
     )
     return per.where(F.col("n_explicit") > 0).select(
         "genre", F.bround(100 * F.col("n_explicit") / F.col("n"), 1).alias("prop")
@@ -75,7 +111,7 @@ def explicit_share_by_genre(gf: DataFrame, genres: Sequence[str] = DEFAULT_EXPLI
 
 
 def _genre_means(gf: DataFrame, measure: str) -> DataFrame:
-    return gf.groupBy("genre").agg(F.avg(measure).alias("m"))
+    return gf.groupBy("genre").agg(_wavg(gf, measure).alias("m"))
 
 
 def energy_extremes(gf: DataFrame) -> DataFrame:
@@ -105,7 +141,7 @@ def danceability_extremes(gf: DataFrame, k: int = 3) -> DataFrame:
 
 def genre_key_shares(gf: DataFrame) -> DataFrame:
     """Share of each (key, mode) within its genre, negative for minor."""
-    counts = gf.groupBy("genre", "key", "mode").agg(F.count(F.lit(1)).alias("num_keys"))
+    counts = gf.groupBy("genre", "key", "mode").agg(_wsum(gf).alias("num_keys"))
     with_total = counts.withColumn("num_genre", F.sum("num_keys").over(Window.partitionBy("genre")))
     return with_total.select(
         "genre",
@@ -128,15 +164,15 @@ def genre_feature_means(gf: DataFrame) -> DataFrame:
     """Row-weighted means of every numeric feature per genre."""
     cols = [*FEATURE_MEASURES, "duration_ms", "time_signature"]
     return gf.groupBy("genre").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(c).alias(c) for c in cols],
-        F.avg(F.when(F.col("mode") != 0, 1.0).otherwise(0.0)).alias("major_share"),
+        _wsum(gf).alias("n"),
+        *[_wavg(gf, c).alias(c) for c in cols],
+        _wavg(gf, F.when(F.col("mode") != 0, 1.0).otherwise(0.0)).alias("major_share"),
     )
 
 
 def genre_year_means(gf: DataFrame) -> DataFrame:
     return gf.groupBy("genre", F.year("release_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("energy").alias("energy"), F.avg("danceability").alias("danceability")
+        _wsum(gf).alias("n"), _wavg(gf, "energy").alias("energy"), _wavg(gf, "danceability").alias("danceability")
     )
 
 
@@ -146,7 +182,7 @@ def tempo_density_by_album(gf: DataFrame, artist: str, skip_album: str | None =
     rows = gf.where(F.col("artist_name") == artist)
     if skip_album is not None:
         rows = rows.where(F.col("album_name") != skip_album)
-    songs = rows.drop("genre").distinct()
+    songs = rows.drop("genre", "w").distinct()
     return group_density(songs, "album_name", "tempo")
 
 
@@ -154,13 +190,13 @@ def danceability_density(gf: DataFrame, k: int = 3) -> DataFrame:
     """Danceability curves for the genres chosen by ``danceability_extremes``."""
     chosen = danceability_extremes(gf, k).select("genre").distinct()
     rows = gf.join(F.broadcast(chosen), "genre", "left_semi")
-    return group_density(rows, "genre", "danceability")
+    return group_density(rows, "genre", "danceability", weight="w" if "w" in gf.columns else None)
 
 
 def feature_density_by_genre(gf: DataFrame, measure: str = "tempo") -> DataFrame:
     if measure not in FEATURE_MEASURES:
         raise ValueError(f"unknown measure {measure!r}; expected one of {FEATURE_MEASURES}")
-    return group_density(gf, "genre", measure)
+    return group_density(gf, "genre", measure, weight="w" if "w" in gf.columns else None)
 
 
 def approx_genre_quartiles(gf: DataFrame, measure: str = "tempo", accuracy: int = 10000) -> DataFrame:
@@ -168,6 +204,9 @@ def approx_genre_quartiles(gf: DataFrame, measure: str = "tempo", accuracy: int
     ``n / accuracy``. A bounded sketch per group, merged map-side."""
     if measure not in FEATURE_MEASURES:
         raise ValueError(f"unknown measure {measure!r}; expected one of {FEATURE_MEASURES}")
+    if "w" in gf.columns:
+        # The sketch takes no weights, so repeated listings are expanded here.
+        gf = gf.select("genre", measure, F.explode(F.sequence(F.lit(1), F.col("w").cast("int"))).alias("_copy"))
     q = F.percentile_approx(measure, [0.25, 0.5, 0.75], accuracy)
     per = gf.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return per.select("genre", "n", *[F.col("q")[i].alias(f"q{i + 1}") for i in range(3)])
