@@ -99,12 +99,17 @@ def at_group_extreme(
 
 
 def share_within(df: DataFrame, count_col: str, partition: Sequence[str], name: str = "prop") -> DataFrame:
-    """``count / sum(count)`` within ``partition`` (the whole table if empty).
+    """``count / sum(count)`` within ``partition``, or over the whole table
+    when ``partition`` is empty.
 
-    Meant for aggregated tables, where each partition is small.
+    Meant for aggregated tables. The grand total is a one-row aggregate joined
+    back by broadcast, so no window pulls the table into one partition.
     """
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return df.withColumn(name, F.col(count_col) / F.sum(count_col).over(w))
+    if partition:
+        return df.withColumn(name, F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*partition)))
+    total = df.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
+    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return joined.withColumn(name, F.col(count_col) / F.col("_total")).drop("_one", "_total")
 
 
 def one_row_join(frames: Sequence[DataFrame]) -> DataFrame:

@@ -128,15 +128,16 @@ def energy_extremes(gf: DataFrame) -> DataFrame:
 
 def danceability_extremes(gf: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` least and ``k`` most danceable genres; ties go to the genre
-    that sorts first. Windows run over one row per genre."""
+    that sorts first. Each side is a distributed top-k (sort and limit), and
+    ranks are numbered over those ``k`` rows only."""
     means = _genre_means(gf, "danceability")
-    low = Window.orderBy(F.col("m").asc(), F.col("genre").asc())
-    high = Window.orderBy(F.col("m").desc(), F.col("genre").asc())
-    least = means.withColumn("rank", F.row_number().over(low)).where(F.col("rank") <= k)
-    most = means.withColumn("rank", F.row_number().over(high)).where(F.col("rank") <= k)
-    return least.select(F.lit("least").alias("side"), F.col("rank").cast("int"), "genre", F.col("m").alias("dance")).unionByName(
-        most.select(F.lit("most").alias("side"), F.col("rank").cast("int"), "genre", F.col("m").alias("dance"))
-    )
+
+    def side(label: str, order) -> DataFrame:
+        top = means.orderBy(order, F.col("genre").asc()).limit(k)
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(order, F.col("genre").asc())).cast("int"))
+        return ranked.select(F.lit(label).alias("side"), "rank", "genre", F.col("m").alias("dance"))
+
+    return side("least", F.col("m").asc()).unionByName(side("most", F.col("m").desc()))
 
 
 def genre_key_shares(gf: DataFrame) -> DataFrame:
