@@ -4,8 +4,8 @@
   (``min`` over a struct) so it is combined map-side and a hot key never
   gathers its rows in one task, unlike a window.
 * ``number_rows``: 1-based positions in a global order without funnelling
-  every row through one partition (range partitioning plus per-partition
-  offsets from a table with one row per partition).
+  every row through one partition (buckets from sampled split points plus
+  per-bucket offsets from a table with one row per bucket).
 * ``id_batches``: consecutive ids cut into fixed-size request batches.
 * ``at_group_extreme``: all rows tied at their group's minimum or maximum.
 """
@@ -38,31 +38,57 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "pos", partitio
     """Add ``name``: the 1-based position of each row in the global ``order``.
 
     A plain ``row_number().over(Window.orderBy(...))`` moves every row into a
-    single task. Here rows are range-partitioned on ``order`` and sorted inside
-    each partition; a row's position is its place in its partition plus the
-    number of rows in all earlier partitions. The per-partition counts form a
-    table with one row per partition, so the offsets are cheap to compute and
-    to broadcast. ``order`` should be unique for a deterministic result.
+    single task. Here each row gets a bucket from split points of the sort key
+    (taken from a bounded random sample, so the buckets are balanced); a row's
+    position is its ``row_number`` within its bucket plus the rows of all
+    earlier buckets, from a table with one row per bucket.
+
+    The bucket is a pure function of the row, so the counting pass and the
+    numbering pass agree even when a lost task or a shuffle upstream replays
+    rows in another order. ``order`` must be unique for a deterministic result.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33))
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    n = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+    key = F.struct(*[F.col(c) for c in order])
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    sample = df.select(key.alias("k")).orderBy(F.rand(17)).limit(n * 64).collect()
+    points = sorted({tuple(r["k"]) for r in sample}, key=_sort_key)
+    bounds = [points[(i * len(points)) // n] for i in range(1, n)] if len(points) >= n else points[1:]
+    literals = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+        for b in dict.fromkeys(bounds)
+    ]
+    keyed = df.withColumn("_bucket", _bucket_of(key, literals, 0, len(literals)))
+    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.col("_off") + F.col("_local") + F.lit(1))
-        .drop("_part", "_local", "_off")
+        keyed.withColumn("_local", local)
+        .join(F.broadcast(offsets), "_bucket")
+        .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+        .drop("_bucket", "_local", "_off")
     )
 
 
+MAX_BUCKETS = 512
+
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of ``bounds[lo:hi]`` at or below ``key``, plus ``lo``, as a
+    balanced tree of comparisons: each row evaluates about log2(len) of them."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
+
+
+def _sort_key(values: tuple) -> tuple:
+    # Ascending with nulls first, the order Spark uses for struct keys.
+    return tuple((v is not None, v) if v is not None else (False, 0) for v in values)
+
+
 def id_batches(df: DataFrame, id_col: str, pos_col: str, size: int) -> DataFrame:
     """Cut ids numbered 1.. by ``pos_col`` into consecutive batches of ``size``.
 

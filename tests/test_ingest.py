@@ -209,3 +209,12 @@ def test_timbre_matrix_pads_short_vectors(spark):
     rows = sorted(payloads.timbre_matrix(payloads.accepted_responses(responses(spark, [("analysis", "t1", 1, 200, body, 0)]))).collect(), key=lambda r: r["segment"])
     assert [r["v12"] for r in rows] == [11.0, None, None]
     assert rows[1]["v2"] == 2.0 and rows[2]["v1"] is None
+
+
+def test_number_rows_many_buckets_and_shuffled_input(spark):
+    data = [(f"k{i % 97:03d}", i) for i in range(3000)]
+    df = spark.createDataFrame(data, "a string, b int").repartition(7, "b")
+    numbered = number_rows(df, ["a", "b"], "pos", partitions=300)
+    got = {(r["a"], r["b"]): r["pos"] for r in numbered.collect()}
+    want = {k: i + 1 for i, k in enumerate(sorted(data))}
+    assert got == want
