@@ -168,6 +168,14 @@ def artist_namesakes(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.artist_namesakes(load_catalog(spark, folder))
 
 
+def album_track_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.album_track_coverage(load_catalog(spark, folder))
+
+
+def feature_repeat_report(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.feature_repeat_report(load_catalog(spark, folder))
+
+
 def catalog_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.catalog_integrity_check(load_catalog(spark, folder, strict=True))
 

@@ -219,6 +219,58 @@ def artist_namesakes(cat: Catalog) -> DataFrame:
     return per_name.where(F.col("n_ids") >= 2)
 
 
+
+def album_track_coverage(cat: Catalog) -> DataFrame:
+    """Per catalogued artist: album rows, how many of them have at least one
+    stored track and how many have none, the stored tracks, and the share of
+    albums covered (null without albums).
+
+    An album without tracks is one whose track request never landed or came
+    back empty, so this sizes what a stopped crawl still has to fetch. Tracks
+    are counted per album first (partial aggregate), then albums per artist, so
+    an artist owning a third of all albums is still combined map-side.
+    """
+    per_album = cat.tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("t"))
+    albums = cat.albums.select("album_id", "artist_id").join(per_album, "album_id", "left")
+    per_artist = albums.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("albums"),
+        F.count("t").alias("with_tracks"),
+        F.sum(F.coalesce("t", F.lit(0))).alias("tracks"),
+    )
+    out = cat.artists.select("artist_id", "artist_name").join(per_artist, "artist_id", "left")
+    n = F.coalesce("albums", F.lit(0)).cast("long")
+    covered = F.coalesce("with_tracks", F.lit(0)).cast("long")
+    return out.select(
+        "artist_id",
+        "artist_name",
+        n.alias("albums"),
+        covered.alias("with_tracks"),
+        (n - covered).alias("without_tracks"),
+        F.coalesce("tracks", F.lit(0)).cast("long").alias("tracks"),
+        F.when(n > 0, covered / n).alias("coverage"),
+    )
+
+
+def feature_repeat_report(cat: Catalog) -> DataFrame:
+    """Track ids with more than one stored feature row: how many copies, how
+    many distinct feature rows among them, and whether all copies agree.
+
+    Every statistic that joins features counts a track once per copy, so
+    repeats weight report means. Copies are first counted per (track, whole
+    feature row), then per track; both are partial aggregates, so a track
+    repeated very often is combined before any shuffle. Nulls compare equal
+    here, as in a ``group by``.
+    """
+    feats = cat.features.where(F.col("track_id").isNotNull())
+    per_row = feats.groupBy("track_id", *FEATURE_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
+    per_track = per_row.groupBy("track_id").agg(
+        F.sum("c").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("variants")
+    )
+    return per_track.where(F.col("copies") > 1).select(
+        "track_id", "copies", "variants", (F.col("variants") == 1).alias("agree")
+    )
+
+
 # Reference SQL (DuckDB) stating what each query returns, over views named
 # like the stored tables; tests compare the jobs with these.
 
@@ -355,3 +407,31 @@ select n.artist_name, n.n_ids, n.first_artist_id,
         where ar.artist_name = n.artist_name) as albums
 from named n
 """
+
+ALBUM_TRACK_COVERAGE_SQL = """
+with per_album as (select album_id, count(*) as t from track_catalog group by album_id),
+per_artist as (
+  select al.artist_id, count(*) as albums, count(pa.t) as with_tracks, sum(coalesce(pa.t, 0)) as tracks
+  from album_catalog al left join per_album pa on pa.album_id = al.album_id
+  group by al.artist_id
+)
+select ar.artist_id, ar.artist_name,
+       coalesce(p.albums, 0) as albums,
+       coalesce(p.with_tracks, 0) as with_tracks,
+       coalesce(p.albums, 0) - coalesce(p.with_tracks, 0) as without_tracks,
+       cast(coalesce(p.tracks, 0) as bigint) as tracks,
+       case when coalesce(p.albums, 0) > 0 then p.with_tracks / p.albums end as coverage
+from artist_catalog ar left join per_artist p on p.artist_id = ar.artist_id
+"""
+
+FEATURE_REPEAT_REPORT_SQL = """
+select track_id, count(*) as copies,
+       count(distinct (energy, "key", "mode", valence, tempo, danceability, loudness, speechiness,
+                       acousticness, instrumentalness, liveness, duration_ms, time_signature)) as variants,
+       count(distinct (energy, "key", "mode", valence, tempo, danceability, loudness, speechiness,
+                       acousticness, instrumentalness, liveness, duration_ms, time_signature)) = 1 as agree
+from track_features
+where track_id is not null
+group by track_id
+having count(*) > 1
+"""

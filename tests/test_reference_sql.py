@@ -24,6 +24,8 @@ CASES = {
     "key_mode_counts": (jobs.key_mode_counts, catalog.KEY_MODE_COUNTS_SQL),
     "artist_catalog_depth": (jobs.artist_catalog_depth, catalog.ARTIST_CATALOG_DEPTH_SQL),
     "artist_namesakes": (jobs.artist_namesakes, catalog.ARTIST_NAMESAKES_SQL),
+    "album_track_coverage": (jobs.album_track_coverage, catalog.ALBUM_TRACK_COVERAGE_SQL),
+    "feature_repeat_report": (jobs.feature_repeat_report, catalog.FEATURE_REPEAT_REPORT_SQL),
     "catalog_integrity_check": (jobs.catalog_integrity_check, quality.CATALOG_INTEGRITY_CHECK_SQL),
     "listings_per_genre": (jobs.listings_per_genre, listings.LISTINGS_PER_GENRE_SQL),
     "distinct_listings": (jobs.distinct_listings, listings.DISTINCT_LISTINGS_SQL),
