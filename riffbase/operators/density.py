@@ -19,6 +19,11 @@ frequency. The kernel sums over the 512 grid points are computed per partition
 with numpy (``kernel_sums``) and added up with a ``groupBy``: work grows with
 distinct values times 512, never with raw rows times 512, and no group is ever
 gathered into one task. The per-group statistics table has one row per group.
+
+The collapsed rows feed two passes (the statistics that fix the shared
+bandwidth, then the kernel sums), and the summed points feed two more (the
+global peak, then the trim), so both are written once to the checkpoint folder
+instead of recomputing the input plan, often a wide join, for every pass.
 """
 
 from __future__ import annotations
@@ -31,8 +36,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riffbase.session import checkpoint_root
+
 GRID_POINTS = 512
 
+# Most per-group parameter rows (about 40 bytes each) that are broadcast to the
+# kernel pass; beyond this the parameters are joined by a shuffle.
+BROADCAST_GROUPS = 1_000_000
+
 
 KERNEL_SCHEMA = "g string, i int, x double, s double"
 
@@ -53,14 +64,20 @@ def kernel_sums(rows: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
             if pdf.empty:
                 continue
             codes, groups = pd.factorize(pdf["g"])
-            v, w = pdf["v"].to_numpy(np.float64), pdf["w"].to_numpy(np.float64)
-            h, x0, dx = (pdf[c].to_numpy(np.float64) for c in ("h", "x0", "dx"))
+            # Rows sorted by group, so each block reduces with one reduceat.
+            order = np.argsort(codes, kind="stable")
+            codes = codes[order]
+            v, w = (pdf[c].to_numpy(np.float64)[order] for c in ("v", "w"))
+            h, x0, dx = (pdf[c].to_numpy(np.float64)[order] for c in ("h", "x0", "dx"))
             sums = np.zeros((len(groups), grid_points))
             # Blocks of rows bound the temporary rows x grid matrix.
-            for lo in range(0, len(v), 1024):
-                sl = slice(lo, lo + 1024)
+            for lo in range(0, len(v), 2048):
+                sl = slice(lo, lo + 2048)
+                c = codes[sl]
                 z = (x0[sl, None] + steps[None, :] * dx[sl, None] - v[sl, None]) / h[sl, None]
-                np.add.at(sums, codes[sl], np.exp(-0.5 * z * z) * w[sl, None])
+                k = np.exp(-0.5 * z * z) * w[sl, None]
+                starts = np.flatnonzero(np.r_[True, c[1:] != c[:-1]])
+                sums[c[starts]] += np.add.reduceat(k, starts, axis=0)
             first = np.unique(codes, return_index=True)[1]
             yield pd.DataFrame(
                 {
@@ -74,6 +91,11 @@ def kernel_sums(rows: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
     return rows.select(F.col("g").cast("string").alias("g"), "v", "w", "h", "x0", "dx").mapInPandas(batches, KERNEL_SCHEMA)
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def group_density(
     df: DataFrame,
     group: str,
@@ -94,6 +116,11 @@ def group_density(
         .groupBy("g", "v")
         .agg(F.sum("_w").alias("w"))
     )
+    # The kernel pass costs grid_points exponentials per collapsed row, so it is
+    # spread over every core by (group, value), which is unique after the
+    # collapse, rather than left to byte-sized partitions.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    collapsed = _materialise(collapsed.repartition(cores, "g", "v"))
     wv = F.col("w") * F.col("v")
     stats = collapsed.groupBy("g").agg(
         F.sum("w").alias("n"),
@@ -126,13 +153,16 @@ def group_density(
     start = F.col("glo") - 3 * F.col("h")
     step = (F.col("ghi") - F.col("glo") + 6 * F.col("h")) / F.lit(grid_points - 1)
     curved = per_group.where(F.col("n") >= 3).select("g", "n")
-    params = curved.withColumn("_one", F.lit(1)).join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one").select(
-        "g",
-        "n",
-        "h",
-        start.alias("x0"),
-        step.alias("dx"),
+    params = _materialise(
+        curved.withColumn("_one", F.lit(1))
+        .join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one")
+        .select("g", "n", "h", start.alias("x0"), step.alias("dx"))
     )
+    # One row per curved group. Broadcast only when the counted table is under
+    # the bound; otherwise a shuffle join, where adaptive execution splits the
+    # partitions of hot groups.
+    if params.count() <= BROADCAST_GROUPS:
+        params = F.broadcast(params)
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     partial = kernel_sums(collapsed.join(params, "g"), grid_points)
     points = (
@@ -142,6 +172,7 @@ def group_density(
         .select("g", "i", "x", (F.col("s") / F.col("norm")).alias("density"))
     )
     if rel_min is not None:
+        points = _materialise(points)
         peak = points.agg(F.max("density").alias("_peak")).withColumn("_one", F.lit(1))
         points = (
             points.withColumn("_one", F.lit(1))
