@@ -96,24 +96,35 @@ def catalog_summary(cat: Catalog) -> DataFrame:
     )
 
 
-def approx_catalog_summary(cat: Catalog, rsd: float = 0.007) -> DataFrame:
-    """``catalog_summary`` with HyperLogLog++ distinct counts (relative
-    standard deviation ``rsd``; 0.007 gives 2^15 registers, so a 2% error is
-    about 3.5 standard deviations); years stays exact. Each count is a fixed-size
-    sketch merged map-side, so no distinct values are shuffled."""
+def approx_catalog_summary(cat: Catalog, lg_k: int = 15) -> DataFrame:
+    """``catalog_summary`` with HyperLogLog distinct counts; years stays exact.
+
+    Each count is a DataSketches HLL sketch with ``2^lg_k`` buckets (relative
+    standard error about ``1.04 / sqrt(2^lg_k)``; 15 gives 0.6%, so a 2% error
+    is about 3.5 standard errors), built per partition and merged, so no
+    distinct values are shuffled and the cost per sketch is one binary buffer.
+    A whole row is counted through a 64-bit hash of its columns with a null
+    flag before each, so rows differing only in where a null sits stay apart.
+    """
+
+    def sketch(target: F.Column) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(target, lg_k))
 
-    def approx(*cols: str) -> F.Column:
-        target = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
-        return F.approx_count_distinct(target, rsd)
+    def row_hash(cols: list[str]) -> F.Column:
+        return F.xxhash64(*[part for c in cols for part in (F.col(c).isNull(), F.col(c))])
 
     def with_null(col: str) -> F.Column:
-        return approx(col) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))
+        return sketch(F.col(col)) + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))
 
     listings = cat.listings.agg(with_null("artist_name").alias("bands"), with_null("genre").alias("genres"))
-    albums = cat.albums.agg(approx(*[c for c in cat.albums.columns if c != "ord"]).alias("albums"))
-    tracks = cat.tracks.agg(approx(*[c for c in cat.tracks.columns if c != "ord"]).alias("tracks"))
+    albums = cat.albums.agg(sketch(row_hash([c for c in cat.albums.columns if c != "ord"])).alias("albums"))
+    tracks = cat.tracks.agg(sketch(row_hash([c for c in cat.tracks.columns if c != "ord"])).alias("tracks"))
     return one_row_join([listings, albums, tracks, _years_of_audio(cat.features)]).select(
-        F.col("bands").cast("long"), F.col("genres").cast("long"), "albums", "tracks", "years"
+        F.col("bands").cast("long"),
+        F.col("genres").cast("long"),
+        F.col("albums").cast("long"),
+        F.col("tracks").cast("long"),
+        "years",
     )
 
 

@@ -97,3 +97,18 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
             ranks = [k + 1 for k, v in enumerate(sorted_values) if v == row[q]]
             assert ranks, f"{genre} {q} is not one of its values"
             assert min(abs(r - p * n) for r in ranks) <= max(0.01 * n, 1)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
+def test_approx_summary_within_two_percent(spark, data_root, scale):
+    """The sketched counts stay within 2% of the exact distinct counts; years is exact."""
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = jobs.approx_catalog_summary(spark, folder).collect()
+    (want,) = duckdb_rows(folder, catalog.CATALOG_SUMMARY_SQL)
+    assert len(got) == 1
+    row = tuple(got[0])
+    for name, g, w in zip(["bands", "genres", "albums", "tracks"], row[:4], want[:4]):
+        assert abs(g - w) <= 0.02 * w, f"{name}: {g} vs exact {w}"
+    assert same_rows([row[4:]], [want[4:]]) is None
