@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riffbase.operators import payloads
 from riffbase.plans import catalog, ingest, listings, quality, refresh, report, scrape
-from riffbase.session import checkpoint_root, run_folder
+from riffbase.session import materialise, run_folder
 from riffbase.sources.tables import load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
 
@@ -25,9 +25,8 @@ def _saved(spark: SparkSession, job: str, df: DataFrame, name: str) -> DataFrame
 
 def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialise an ingest stage in the checkpoint folder, so later stages
-    (and the sampling pass of their global numbering) do not recompute it."""
-    checkpoint_root(spark)
-    return df.checkpoint()
+    do not recompute it."""
+    return materialise(df)
 
 
 def _listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riffbase.session import checkpoint_root
+from riffbase.session import materialise
 
 GRID_POINTS = 512
 
@@ -91,11 +91,6 @@ def kernel_sums(rows: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
     return rows.select(F.col("g").cast("string").alias("g"), "v", "w", "h", "x0", "dx").mapInPandas(batches, KERNEL_SCHEMA)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def group_density(
     df: DataFrame,
     group: str,
@@ -120,7 +115,7 @@ def group_density(
     # spread over every core by (group, value), which is unique after the
     # collapse, rather than left to byte-sized partitions.
     cores = df.sparkSession.sparkContext.defaultParallelism
-    collapsed = _materialise(collapsed.repartition(cores, "g", "v"))
+    collapsed = materialise(collapsed.repartition(cores, "g", "v"))
     wv = F.col("w") * F.col("v")
     stats = collapsed.groupBy("g").agg(
         F.sum("w").alias("n"),
@@ -153,7 +148,7 @@ def group_density(
     start = F.col("glo") - 3 * F.col("h")
     step = (F.col("ghi") - F.col("glo") + 6 * F.col("h")) / F.lit(grid_points - 1)
     curved = per_group.where(F.col("n") >= 3).select("g", "n")
-    params = _materialise(
+    params = materialise(
         curved.withColumn("_one", F.lit(1))
         .join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one")
         .select("g", "n", "h", start.alias("x0"), step.alias("dx"))
@@ -172,7 +167,7 @@ def group_density(
         .select("g", "i", "x", (F.col("s") / F.col("norm")).alias("density"))
     )
     if rel_min is not None:
-        points = _materialise(points)
+        points = materialise(points)
         peak = points.agg(F.max("density").alias("_peak")).withColumn("_one", F.lit(1))
         points = (
             points.withColumn("_one", F.lit(1))

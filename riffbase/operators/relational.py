@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riffbase.session import materialise
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per ``keys``: the row that sorts first on ``order`` (ascending).
@@ -46,7 +48,11 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "pos", partitio
     The bucket is a pure function of the row, so the counting pass and the
     numbering pass agree even when a lost task or a shuffle upstream replays
     rows in another order. ``order`` must be unique for a deterministic result.
+
+    The input is written once to the checkpoint folder first, since the
+    sample, the bucket counts and the numbering each read it.
     """
+    df = materialise(df)
     n = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     key = F.struct(*[F.col(c) for c in order])
     key_type = df.select(key.alias("k")).schema["k"].dataType
