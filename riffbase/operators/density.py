@@ -14,8 +14,11 @@ Definition, per group of rows (``value`` column, repeats kept):
 
 The plan first collapses rows to ``(group, value, weight)`` with a partial
 aggregate, so repeated values cost one kernel each and a hot group is combined
-map-side. Quartiles come from Spark's exact ``percentile`` with that weight as
-frequency. The kernel sums over the 512 grid points are computed per partition
+map-side. Quartiles are exact, with the weight as frequency: Spark's
+``percentile`` while every group has at most ``PERCENTILE_BUFFER_VALUES``
+distinct values, otherwise running weight totals in (group, value) order
+(``weighted_percentiles``), which never gather a group's values in one task.
+The kernel sums over the 512 grid points are computed per partition
 with numpy (``kernel_sums``) and added up with a ``groupBy``: work grows with
 distinct values times 512, never with raw rows times 512, and no group is ever
 gathered into one task. The per-group statistics table has one row per group.
@@ -36,6 +39,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riffbase.operators.relational import weighted_percentiles
 from riffbase.session import materialise
 
 GRID_POINTS = 512
@@ -44,6 +48,10 @@ GRID_POINTS = 512
 # kernel pass; beyond this the parameters are joined by a shuffle.
 BROADCAST_GROUPS = 1_000_000
 
+# Most distinct values of one group held in a single percentile buffer (about
+# 16 bytes each); wider groups take the distributed percentiles.
+PERCENTILE_BUFFER_VALUES = 1_000_000
+
 
 KERNEL_SCHEMA = "g string, i int, x double, s double"
 
@@ -117,17 +125,31 @@ def group_density(
     cores = df.sparkSession.sparkContext.defaultParallelism
     collapsed = materialise(collapsed.repartition(cores, "g", "v"))
     wv = F.col("w") * F.col("v")
-    stats = collapsed.groupBy("g").agg(
-        F.sum("w").alias("n"),
-        F.sum(wv).alias("s1"),
-        F.sum(wv * F.col("v")).alias("s2"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.percentile("v", F.lit(0.25), F.col("w")).alias("q1"),
-        F.percentile("v", F.lit(0.75), F.col("w")).alias("q3"),
-        F.max(F.abs("v")).alias("absmax"),
-        F.first("v").alias("any_v"),
+    stats = materialise(
+        collapsed.groupBy("g").agg(
+            F.sum("w").alias("n"),
+            F.sum(wv).alias("s1"),
+            F.sum(wv * F.col("v")).alias("s2"),
+            F.min("v").alias("lo"),
+            F.max("v").alias("hi"),
+            F.max(F.abs("v")).alias("absmax"),
+            F.first("v").alias("any_v"),
+            F.count(F.lit(1)).alias("distinct_values"),
+        )
     )
+    # Spark's percentile keeps a buffer of every distinct value of a group in
+    # one task; it is used only while the largest group's count of distinct
+    # values is under the bound, and the running-total percentiles otherwise.
+    widest = stats.agg(F.max("distinct_values")).first()[0] or 0
+    if widest <= PERCENTILE_BUFFER_VALUES:
+        quartiles = collapsed.groupBy("g").agg(
+            F.percentile("v", F.lit(0.25), F.col("w")).alias("q1"),
+            F.percentile("v", F.lit(0.75), F.col("w")).alias("q3"),
+        )
+    else:
+        exact = weighted_percentiles(collapsed, "g", "v", "w", [0.25, 0.75], write_input=False)
+        quartiles = exact.select("g", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    stats = stats.join(quartiles, "g")
     mean = F.col("s1") / F.col("n")
     var = (F.col("s2") - F.col("n") * mean * mean) / (F.col("n") - 1)
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))

@@ -3,9 +3,12 @@
 * ``keep_first``: the first row per key in a given order, as an aggregate
   (``min`` over a struct) so it is combined map-side and a hot key never
   gathers its rows in one task, unlike a window.
-* ``number_rows``: 1-based positions in a global order without funnelling
-  every row through one partition (buckets from sampled split points plus
-  per-bucket offsets from a table with one row per bucket).
+* ``running_total`` and ``number_rows``: running sums and 1-based positions
+  in a global order without funnelling every row through one partition
+  (buckets from sampled split points plus per-bucket offsets from a table
+  with one row per bucket).
+* ``weighted_percentiles``: exact per-group percentiles from those running
+  sums, with no group's values gathered in one task.
 * ``id_batches``: consecutive ids cut into fixed-size request batches.
 * ``at_group_extreme``: all rows tied at their group's minimum or maximum.
 """
@@ -36,48 +39,106 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in payload])
 
 
-def number_rows(df: DataFrame, order: Sequence[str], name: str = "pos", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the global ``order``.
+def running_total(
+    df: DataFrame,
+    order: Sequence[str],
+    weight: Column,
+    name: str,
+    partitions: int | None = None,
+    write_input: bool = True,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows before this one in the
+    global ``order`` (0 for the first row).
 
-    A plain ``row_number().over(Window.orderBy(...))`` moves every row into a
-    single task. Here each row gets a bucket from split points of the sort key
-    (taken from a bounded random sample, so the buckets are balanced); a row's
-    position is its ``row_number`` within its bucket plus the rows of all
-    earlier buckets, from a table with one row per bucket.
+    A window over the whole table moves every row into a single task. Here
+    each row gets a bucket from split points of the sort key (taken from a
+    bounded random sample, so the buckets are balanced); a row's total is its
+    running sum within its bucket plus the sums of all earlier buckets, from a
+    table with one row per bucket.
 
     The bucket is a pure function of the row, so the counting pass and the
-    numbering pass agree even when a lost task or a shuffle upstream replays
+    summing pass agree even when a lost task or a shuffle upstream replays
     rows in another order. ``order`` must be unique for a deterministic result.
-
     The input is written once to the checkpoint folder first, since the
-    sample, the bucket counts and the numbering each read it.
+    sample, the bucket sums and the running sums each read it; pass
+    ``write_input=False`` when it already is a written table.
     """
-    df = materialise(df)
+    if write_input:
+        df = materialise(df)
     n = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     key = F.struct(*[F.col(c) for c in order])
     key_type = df.select(key.alias("k")).schema["k"].dataType
-    sample = df.select(key.alias("k")).orderBy(F.rand(17)).limit(n * 64).collect()
-    points = sorted({tuple(r["k"]) for r in sample}, key=_sort_key)
+    # Sorted by Spark, so split points follow the order the comparisons use
+    # (nulls first, NaN above every number).
+    sample = df.select(key.alias("k")).orderBy(F.rand(17)).limit(n * 64).orderBy("k").collect()
+    points = list(dict.fromkeys(tuple(r["k"]) for r in sample))
     bounds = [points[(i * len(points)) // n] for i in range(1, n)] if len(points) >= n else points[1:]
     literals = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
         for b in dict.fromkeys(bounds)
     ]
-    keyed = df.withColumn("_bucket", _bucket_of(key, literals, 0, len(literals)))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    keyed = df.withColumn("_bucket", _bucket_of(key, literals, 0, len(literals))).withColumn("_w", weight)
+    sums = keyed.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.withColumn("_local", local)
+        keyed.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
         .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_off")
+        .withColumn(name, F.col("_off") + F.col("_local"))
+        .drop("_bucket", "_w", "_local", "_off")
     )
 
 
+def number_rows(df: DataFrame, order: Sequence[str], name: str = "pos", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the global ``order``,
+    as the count of earlier rows plus one (see :func:`running_total`)."""
+    counted = running_total(df, order, F.lit(1).cast("long"), "_before", partitions)
+    return counted.withColumn(name, (F.col("_before") + 1).cast("long")).drop("_before")
+
+
+def weighted_percentiles(
+    df: DataFrame,
+    group: str,
+    value: str,
+    weight: str,
+    probs: Sequence[float],
+    partitions: int | None = None,
+    write_input: bool = True,
+) -> DataFrame:
+    """Exact percentiles of ``value`` per ``group``, each row counted
+    ``weight`` times, with the interpolation of Spark's ``percentile``: at
+    position ``p * (n - 1)`` between the values ranked at its floor and ceiling.
+
+    Values must be non-null and unique within a group (a collapsed table).
+    Instead of one buffer of all of a group's values in one task, every row
+    learns the range of 0-based ranks it covers from a running total in
+    (group, value) order; a ``groupBy`` then picks the rows covering the wanted
+    ranks. Returns ``group`` and ``q0, q1, ...`` in the order of ``probs``.
+    """
+    ranked = running_total(
+        df.select(group, value, weight), [group, value], F.col(weight).cast("long"), "_before", partitions, write_input
+    )
+    starts = ranked.groupBy(group).agg(F.min("_before").alias("_start"), F.sum(weight).cast("long").alias("_n"))
+    rows = ranked.join(starts, group).select(
+        group, value, "_n", (F.col("_before") - F.col("_start")).alias("_lo"), (F.col("_before") - F.col("_start") + F.col(weight)).alias("_hi")
+    )
+    picks = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        for side, rank in (("l", F.floor(pos)), ("h", F.ceil(pos))):
+            covers = (F.col("_lo") <= rank) & (rank < F.col("_hi"))
+            picks.append(F.max(F.when(covers, F.col(value))).alias(f"_{side}{i}"))
+    chosen = rows.groupBy(group).agg(F.first("_n").alias("_n"), *picks)
+    out = []
+    for i, p in enumerate(probs):
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        lo, hi = F.col(f"_l{i}").cast("double"), F.col(f"_h{i}").cast("double")
+        between = (F.ceil(pos) - pos) * lo + (pos - F.floor(pos)) * hi
+        out.append(F.when((F.floor(pos) == F.ceil(pos)) | (lo == hi), lo).otherwise(between).alias(f"q{i}"))
+    return chosen.select(group, *out)
+
+
 MAX_BUCKETS = 512
 
 
@@ -90,11 +151,6 @@ def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
     return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
 
 
-def _sort_key(values: tuple) -> tuple:
-    # Ascending with nulls first, the order Spark uses for struct keys.
-    return tuple((v is not None, v) if v is not None else (False, 0) for v in values)
-
-
 def id_batches(df: DataFrame, id_col: str, pos_col: str, size: int) -> DataFrame:
     """Cut ids numbered 1.. by ``pos_col`` into consecutive batches of ``size``.
 
