@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riffbase.functions.expressions import display_genre, key_rank, mode_label, shown_within, signed_for_minor
 from riffbase.operators.density import group_density
 from riffbase.schemas import FEATURE_COLUMNS, FEATURE_MEASURES
+from riffbase.session import materialise
 from riffbase.sources.tables import Catalog
 
 GENRE_FEATURE_COLUMNS = [
@@ -111,7 +112,9 @@ def explicit_share_by_genre(gf: DataFrame, genres: Sequence[str] = DEFAULT_EXPLI
 
 
 def _genre_means(gf: DataFrame, measure: str) -> DataFrame:
-    return gf.groupBy("genre").agg(_wavg(gf, measure).alias("m"))
+    """Mean of ``measure`` per genre, written once: the extremes read it several
+    times, and each read would otherwise rebuild the fact-table joins."""
+    return materialise(gf.groupBy("genre").agg(_wavg(gf, measure).alias("m")))
 
 
 def energy_extremes(gf: DataFrame) -> DataFrame:
