@@ -324,7 +324,7 @@ def _crawl_stages(spark: SparkSession, folder: str):
     artists = _cut(spark, ingest.artist_resolution(lst, accepted))
     albums = _cut(spark, ingest.album_ingest(artists, accepted))
     tracks = _cut(spark, ingest.track_ingest(albums, accepted))
-    return responses, accepted, ingest.search_worklist(lst), artists, albums, tracks
+    return responses, ingest.search_worklist(lst), artists, albums, tracks
 
 
 def resume_worklist(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,8 +332,8 @@ def resume_worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
-    responses, accepted, names, artists, albums, tracks = _crawl_stages(spark, folder)
-    open_units = ingest.resume_worklist(responses, accepted, names, artists, albums, tracks)
+    responses, names, artists, albums, tracks = _crawl_stages(spark, folder)
+    open_units = ingest.resume_worklist(responses, names, artists, albums, tracks)
     return ingest.crawl_progress(open_units, names, artists, albums, tracks)
 
 

@@ -173,7 +173,6 @@ def analysis_request_worklist(tracks: DataFrame) -> DataFrame:
 
 def resume_worklist(
     responses: DataFrame,
-    accepted: DataFrame,
     names: DataFrame,
     artists: DataFrame,
     albums: DataFrame,
@@ -185,7 +184,10 @@ def resume_worklist(
 
     A unit is a name, an artist id, an album id or a track id. Batched answers
     are split into their ids (at most 100 per key), so a unit is done when any
-    accepted batch contains it.
+    accepted batch contains it. A key has an accepted answer exactly when one
+    of its rows has a 2xx status, so done and tried units come from one
+    aggregate over the landed rows that reads neither bodies nor the choice of
+    the accepted copy.
     """
     units = (
         names.select(F.lit("search").alias("endpoint"), F.col("request_key").alias("unit"))
@@ -194,16 +196,14 @@ def resume_worklist(
         .unionByName(tracks.select(F.lit("features").alias("endpoint"), F.col("track_id").alias("unit")))
     )
     batched = F.col("endpoint").isin("album_tracks", "features")
-
-    def per_unit(df: DataFrame) -> DataFrame:
-        keys = F.when(batched, F.split("request_key", ",")).otherwise(F.array("request_key"))
-        return df.where(F.col("endpoint").isin("search", "artist_albums", "album_tracks", "features")).select(
-            "endpoint", F.explode(keys).alias("unit"), "attempt"
-        )
-
-    done = per_unit(accepted).select("endpoint", "unit").distinct()
-    tried = per_unit(responses).groupBy("endpoint", "unit").agg(F.max("attempt").alias("attempts"))
-    open_units = units.join(done, ["endpoint", "unit"], "left_anti").join(tried, ["endpoint", "unit"], "left")
+    keys = F.when(batched, F.split("request_key", ",")).otherwise(F.array("request_key"))
+    landed = responses.where(F.col("endpoint").isin("search", "artist_albums", "album_tracks", "features")).select(
+        "endpoint", F.explode(keys).alias("unit"), "attempt", F.col("status").between(200, 299).alias("ok")
+    )
+    per_unit = landed.groupBy("endpoint", "unit").agg(
+        F.max("attempt").alias("attempts"), F.max(F.coalesce("ok", F.lit(False))).alias("done")
+    )
+    open_units = units.join(per_unit, ["endpoint", "unit"], "left").where(~F.coalesce("done", F.lit(False)))
     attempts = F.coalesce(F.col("attempts"), F.lit(0)).cast("int")
     return open_units.select(
         "endpoint",

@@ -38,7 +38,7 @@ def catalog_refresh(listings: DataFrame, responses: DataFrame, out: str) -> Data
     tracks = read_saved(spark, out, "tracks")
     save_table(ingest.audio_feature_ingest(tracks, accepted), out, "audio_features")
     names = ingest.search_worklist(listings)
-    save_table(ingest.resume_worklist(responses, accepted, names, artists, albums, tracks), out, "resume_worklist")
+    save_table(ingest.resume_worklist(responses, names, artists, albums, tracks), out, "resume_worklist")
     return _summary(spark, out, ["artists", "albums", "tracks", "audio_features"])
 
 

@@ -174,8 +174,7 @@ def test_resume_worklist_states(spark):
             ("album_tracks", "b2,b3", 1, 200, {"albums": []}, 0),
         ],
     )
-    acc = payloads.accepted_responses(rs)
-    got = {(r["endpoint"], r["unit"]): (r["attempts"], r["state"]) for r in ingest.resume_worklist(rs, acc, names, empty_ids, albums, tracks).collect()}
+    got = {(r["endpoint"], r["unit"]): (r["attempts"], r["state"]) for r in ingest.resume_worklist(rs, names, empty_ids, albums, tracks).collect()}
     assert got == {
         ("search", "n2"): (1, "retry"),
         ("search", "n3"): (3, "exhausted"),
