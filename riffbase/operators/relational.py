@@ -195,6 +195,9 @@ def share_within(df: DataFrame, count_col: str, partition: Sequence[str], name:
     """
     if partition:
         return df.withColumn(name, F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*partition)))
+    # The total and the rows both read the aggregated table; it is written
+    # once so its upstream plan is not computed twice.
+    df = materialise(df)
     total = df.agg(F.sum(count_col).alias("_total")).withColumn("_one", F.lit(1))
     joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
     return joined.withColumn(name, F.col(count_col) / F.col("_total")).drop("_one", "_total")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riffbase.functions.expressions import key_rank, signed_for_minor
 from riffbase.operators.relational import at_group_extreme, keep_first, one_row_join, share_within
 from riffbase.schemas import FEATURE_COLUMNS
+from riffbase.session import materialise
 from riffbase.sources.tables import Catalog
 
 # Audio measures profiled by track position; liveness is left out and key is
@@ -72,7 +73,9 @@ def original_releases(cat: Catalog) -> DataFrame:
     """Every copy of a song (artist name, title) released on the song's
     earliest date; ties all kept, null titles form one group."""
     rows = _artist_tracks(cat).select("artist_name", "track_name", "track_id", "release_date")
-    return at_group_extreme(rows, ["artist_name", "track_name"], "release_date", "min")
+    # Written once: the group minimum and the rows it is joined back to both
+    # read the three-table join.
+    return at_group_extreme(materialise(rows), ["artist_name", "track_name"], "release_date", "min")
 
 
 def _years_of_audio(features: DataFrame) -> DataFrame:

@@ -55,13 +55,14 @@ def wikitable_cells(pages: DataFrame) -> DataFrame:
 
 
 def _wikitable_names(elements: DataFrame) -> DataFrame:
+    """The name column of a table is its leftmost column with a band/name
+    header: a window over one table's cells (bounded by a page's size), so
+    the page pass feeding ``elements`` runs once instead of once more for a
+    join back."""
     cells = _cells(elements)
-    name_col = (
-        cells.where(F.col("header").rlike(NAME_HEADER))
-        .groupBy("page_id", "table_no")
-        .agg(F.min("col_no").alias("name_col"))
-    )
-    picked = cells.join(name_col, ["page_id", "table_no"]).where(F.col("col_no") == F.col("name_col"))
+    name_header = F.when(F.col("header").rlike(NAME_HEADER), F.col("col_no"))
+    marked = cells.withColumn("name_col", F.min(name_header).over(Window.partitionBy("page_id", "table_no")))
+    picked = marked.where(F.col("col_no") == F.col("name_col"))
     return picked.select("page_id", "table_no", "row_no", strip_footnote("text").alias("name"))
 
 
