@@ -124,32 +124,33 @@ def group_density(
     # collapse, rather than left to byte-sized partitions.
     cores = df.sparkSession.sparkContext.defaultParallelism
     collapsed = materialise(collapsed.repartition(cores, "g", "v"))
+    # One small job over the written values sizes both choices below: the
+    # widest group's count of distinct values and the number of groups.
+    shape = collapsed.groupBy("g").agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d"), F.count(F.lit(1))).first()
+    widest, groups = (shape[0] or 0), shape[1]
     wv = F.col("w") * F.col("v")
-    stats = materialise(
-        collapsed.groupBy("g").agg(
-            F.sum("w").alias("n"),
-            F.sum(wv).alias("s1"),
-            F.sum(wv * F.col("v")).alias("s2"),
-            F.min("v").alias("lo"),
-            F.max("v").alias("hi"),
-            F.max(F.abs("v")).alias("absmax"),
-            F.first("v").alias("any_v"),
-            F.count(F.lit(1)).alias("distinct_values"),
-        )
-    )
+    moments = [
+        F.sum("w").alias("n"),
+        F.sum(wv).alias("s1"),
+        F.sum(wv * F.col("v")).alias("s2"),
+        F.min("v").alias("lo"),
+        F.max("v").alias("hi"),
+        F.max(F.abs("v")).alias("absmax"),
+        F.first("v").alias("any_v"),
+    ]
     # Spark's percentile keeps a buffer of every distinct value of a group in
-    # one task; it is used only while the largest group's count of distinct
-    # values is under the bound, and the running-total percentiles otherwise.
-    widest = stats.agg(F.max("distinct_values")).first()[0] or 0
+    # one task; it is used only while the widest group is under the bound, and
+    # the running-total percentiles otherwise.
     if widest <= PERCENTILE_BUFFER_VALUES:
-        quartiles = collapsed.groupBy("g").agg(
+        stats = collapsed.groupBy("g").agg(
+            *moments,
             F.percentile("v", F.lit(0.25), F.col("w")).alias("q1"),
             F.percentile("v", F.lit(0.75), F.col("w")).alias("q3"),
         )
     else:
         exact = weighted_percentiles(collapsed, "g", "v", "w", [0.25, 0.75], write_input=False)
         quartiles = exact.select("g", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
-    stats = stats.join(quartiles, "g")
+        stats = collapsed.groupBy("g").agg(*moments).join(quartiles, "g")
     mean = F.col("s1") / F.col("n")
     var = (F.col("s2") - F.col("n") * mean * mean) / (F.col("n") - 1)
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
@@ -175,10 +176,10 @@ def group_density(
         .join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one")
         .select("g", "n", "h", start.alias("x0"), step.alias("dx"))
     )
-    # One row per curved group. Broadcast only when the counted table is under
-    # the bound; otherwise a shuffle join, where adaptive execution splits the
-    # partitions of hot groups.
-    if params.count() <= BROADCAST_GROUPS:
+    # One row per curved group, at most one per group counted above. Broadcast
+    # only under the bound; otherwise a shuffle join, where adaptive execution
+    # splits the partitions of hot groups.
+    if groups <= BROADCAST_GROUPS:
         params = F.broadcast(params)
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     partial = kernel_sums(collapsed.join(params, "g"), grid_points)

@@ -191,9 +191,14 @@ def tempo_density_by_album(gf: DataFrame, artist: str, skip_album: str | None =
 
 
 def danceability_density(gf: DataFrame, k: int = 3) -> DataFrame:
-    """Danceability curves for the genres chosen by ``danceability_extremes``."""
-    chosen = danceability_extremes(gf, k).select("genre").distinct()
-    rows = gf.join(F.broadcast(chosen), "genre", "left_semi")
+    """Danceability curves for the genres chosen by ``danceability_extremes``.
+
+    Choosing the genres and drawing their curves both read the fact table, so
+    only the three columns they need are written once and both read that.
+    """
+    narrow = materialise(gf.select("genre", "danceability", *(["w"] if "w" in gf.columns else [])))
+    chosen = danceability_extremes(narrow, k).select("genre").distinct()
+    rows = narrow.join(F.broadcast(chosen), "genre", "left_semi")
     return group_density(rows, "genre", "danceability", weight="w" if "w" in gf.columns else None)
 
 
