@@ -3,7 +3,8 @@
 ``catalog_integrity_check`` reports one count per (table, check), every check
 present even when it finds nothing, so a dashboard or an alert can compare runs.
 All counts of one table come from a single aggregate over it; the orphan
-checks are left-anti joins against the parent's key column.
+checks are left-anti joins of per-key child counts against the parent's key
+column.
 """
 
 from __future__ import annotations
@@ -56,10 +57,12 @@ def catalog_integrity_check(cat: Catalog) -> DataFrame:
             )
         )
     for child, attr, fk, parent_attr, pk in REFERENCES:
-        kids = getattr(cat, attr).select(F.col(fk).alias("_fk"))
+        # Child rows are counted per foreign key before the anti-join, so a
+        # parent with a third of all children is one row in the join.
+        kids = getattr(cat, attr).groupBy(F.col(fk).alias("_fk")).agg(F.count(F.lit(1)).alias("_c"))
         parents = getattr(cat, parent_attr).select(F.col(pk).alias("_pk")).distinct()
         orphans = kids.join(parents, kids["_fk"] == parents["_pk"], "left_anti")
-        parts.append(_rows(child, {"orphan": F.count(F.lit(1))}, orphans))
+        parts.append(_rows(child, {"orphan": F.coalesce(F.sum("_c"), F.lit(0))}, orphans))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
