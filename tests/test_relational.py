@@ -66,3 +66,12 @@ def test_density_same_with_distributed_quartiles(spark, monkeypatch):
     for k, (x, d) in want.items():
         assert math.isclose(got[k][0], x, rel_tol=1e-12, abs_tol=1e-12)
         assert math.isclose(got[k][1], d, rel_tol=1e-12, abs_tol=1e-15)
+
+
+def test_empty_and_single_row_inputs(spark):
+    empty = spark.createDataFrame([], "g string, v double, w long")
+    one = spark.createDataFrame([("a", 1.5, 3)], "g string, v double, w long")
+    assert running_total(empty, ["g", "v"], F.col("w"), "before").collect() == []
+    assert weighted_percentiles(empty, "g", "v", "w", [0.25]).collect() == []
+    assert [tuple(r) for r in running_total(one, ["g", "v"], F.col("w"), "before").collect()] == [("a", 1.5, 3, 0)]
+    assert [tuple(r) for r in weighted_percentiles(one, "g", "v", "w", [0.25, 0.5]).collect()] == [("a", 1.5, 1.5)]
