@@ -25,16 +25,16 @@ repeated documents are handled like any others. An empty benchmark finds nothing
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffbase.llm.text import find_words, mix, pieces
+from riffbase.llm.text import find_words, mix, pieces, span_hashes, text_column
 
 WINDOW_SCHEMA = "item_id string, words array<long>"
 HIT_SCHEMA = "doc_id long, text_key long, n_words int, spans array<struct<first:int,last:int>>, items array<string>"
@@ -146,9 +146,9 @@ def search(words: np.ndarray, offsets: np.ndarray, p: Patterns) -> tuple[np.ndar
     return np.concatenate(found_at), np.concatenate(found)
 
 
-def search_documents(docs: DataFrame, patterns: list[Patterns]) -> DataFrame:
-    """Hits of one block of windows per row of ``docs`` (``doc_id``, ``text``, ``text_key``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+def _searcher(spark: SparkSession, patterns: list[Patterns]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds one block of windows in batches of ``doc_id`` and ``text``."""
+    shared = spark.sparkContext.broadcast(patterns)
     span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +177,7 @@ def search_documents(docs: DataFrame, patterns: list[Patterns]) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
-                    rows.column(2),
+                    pa.array(span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)),
                     pa.array(words.counts.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(per_doc), spans),
                     pa.array([sorted(items.get(d, ())) for d in range(rows.num_rows)], pa.list_(pa.string())),
@@ -185,22 +185,13 @@ def search_documents(docs: DataFrame, patterns: list[Patterns]) -> DataFrame:
                 names=["doc_id", "text_key", "n_words", "spans", "items"],
             )
 
-    return docs.select("doc_id", "text", "text_key").mapInArrow(run, HIT_SCHEMA)
+    return run
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = MAX_WINDOWS) -> DataFrame:
-    """Benchmark passages in each document.
-
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
-    Returns per document ``doc_id``, ``n_words``, ``spans`` (word ranges covered by
-    windows, ``last`` exclusive) and ``items`` (ids of the items found, sorted as strings).
-    """
+def load_patterns(benchmark: DataFrame, window: int, max_windows: int) -> Iterator[list[Patterns]]:
+    """The search tables of one block of windows after the other."""
     windows = item_windows(benchmark, window)
     blocks = max(1, -(-windows.count() // max_windows))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Only several blocks need to find their way back to one row per document.
-    texts = texts.withColumn("text_key", F.xxhash64("text") if blocks > 1 else F.lit(0).cast("long"))
-    found = []
     for b in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == b).toArrow()
         lengths = np.asarray(rows["words"].combine_chunks().value_lengths()) if rows.num_rows else np.zeros(0)
@@ -209,8 +200,26 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
             some = rows.take(pa.array(np.flatnonzero(lengths == length)))
             words = some["words"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, int(length))
             patterns.append(build_patterns(words, some["item_id"].to_pylist()))
-        found.append(search_documents(texts, patterns))
-    if blocks == 1:
+        yield patterns
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` holds no window of the benchmark, unchanged."""
+    for patterns in load_patterns(benchmark, window, max_windows):
+        docs = docs.where(F.size(text_column(_searcher(docs.sparkSession, patterns), HIT_SCHEMA)["spans"]) == 0)
+    return docs
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """Benchmark passages in each document.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``.
+    Returns per document ``doc_id``, ``n_words``, ``spans`` (word ranges covered by
+    windows, ``last`` exclusive) and ``items`` (ids of the items found, sorted as strings).
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    found = [texts.mapInArrow(_searcher(docs.sparkSession, p), HIT_SCHEMA) for p in load_patterns(benchmark, window, max_windows)]
+    if len(found) == 1:
         return found[0].drop("text_key")
     merged = (
         reduce(DataFrame.unionAll, found)
@@ -218,7 +227,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         .agg(
             F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-            (F.count(F.lit(1)) / blocks).cast("int").alias("copies"),
+            (F.count(F.lit(1)) / len(found)).cast("int").alias("copies"),
         )
     )
     merged = merged.withColumn("spans", F.expr(_MERGE_SPANS))

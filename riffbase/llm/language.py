@@ -16,16 +16,16 @@ documents without a text or language teach nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffbase.llm.text import pieces
+from riffbase.llm.text import pieces, text_column
 
 UNDETERMINED = "und"
 GRAM_BUCKETS = 1 << 16
@@ -151,11 +151,11 @@ def has_letter(texts: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
 
 
-def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs`` (``doc_id``, ``text``) with ``lang_pred``, ``score`` and ``shares``, the
-    share of each language of the chosen set."""
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    schema = "doc_id long, lang_pred string, score double, shares map<string,double>"
+LANGUAGE_SCHEMA = "doc_id long, lang_pred string, score double, shares map<string,double>"
+
+
+def _predictor(spark: SparkSession, profiles: Profiles) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    shared = spark.sparkContext.broadcast(profiles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -178,5 +178,16 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
             )
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(names, pa.string()), pa.array(np.minimum(score, 1.0), pa.float64()), maps], names=["doc_id", "lang_pred", "score", "shares"])
 
+    return run
+
+
+def language_column(spark: SparkSession, profiles: Profiles, text: str = "text") -> Column:
+    """The prediction for a text column: a struct of ``lang_pred``, ``score`` and ``shares``."""
+    return text_column(_predictor(spark, profiles), LANGUAGE_SCHEMA, text)
+
+
+def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
+    """``lang_pred``, ``score`` and ``shares``, the share of each language of the chosen
+    set, for each row of ``docs`` (``doc_id``, ``text``)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(run, schema)
+    return texts.mapInArrow(_predictor(docs.sparkSession, profiles), LANGUAGE_SCHEMA)

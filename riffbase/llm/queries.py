@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffbase.llm import decontaminate, language, licenses, tokens
+from riffbase.llm import decontaminate, jaccard, language, licenses, mixture, neighbours, passages, perplexity, repeats, tokens
 from riffbase.session import run_folder
 from riffbase.sources.tables import table_path
 
@@ -73,3 +73,52 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
         "notices",
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document; a tenth of the documents is held out of training."""
+    docs = _table(spark, folder, "documents")
+    scored = perplexity.score_documents(docs, docs.where(fold_of("doc_id", 10) != 0))
+    return scored.withColumn("held_out", fold_of("doc_id", 10) == 0)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, searched among all."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.search_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def source_levels() -> list[Column]:
+    """Domain, language and source of a document. The tables name no domain; it is the
+    source's name without its number."""
+    return [F.regexp_replace("source", r"\d+$", ""), F.col("lang"), F.col("source")]
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents chosen so that languages, and sources within a language, weigh alike."""
+    mixed = mixture.mix_sources(_table(spark, folder, "documents"), source_levels())
+    domain, lang, source = (F.col("path")[i] for i in range(3))
+    return mixed.select("row.doc_id", "epoch", "n_tokens", domain.alias("domain"), lang.alias("lang"), source.alias("source"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents linked by a Jaccard similarity of 0.85 over 4-word shingles."""
+    return jaccard.link_documents(_table(spark, folder, "documents"), k=4, percent=85)
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with passages of 50 or more words that stand in other documents too."""
+    ranges = repeats.repeated_passages(_table(spark, folder, "documents"), min_words=50)
+    span = F.struct("first", "last")
+    found = ranges.groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.when(~F.col("later"), span))).alias("kept_spans"),
+        F.array_sort(F.collect_list(F.when(F.col("later"), span))).alias("removable_spans"),
+        F.sum(F.when(F.col("later"), F.col("last") - F.col("first")).otherwise(0)).cast("long").alias("n_removable"),
+    )
+    return found
+
+
+def similar_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of documents with passages of 50 or more words that are at least 80 % alike."""
+    found = passages.fuzzy_passages(_table(spark, folder, "documents"), min_words=50, similarity=0.8)
+    return found.withColumnsRenamed({"a": "doc_id", "b": "other_doc_id", "first_a": "first", "last_a": "last", "first_b": "other_first", "last_b": "other_last"})

@@ -16,12 +16,14 @@ chance of about 5e-20, which the operators neglect.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 PIECE_BYTES = 2_000_000
 
@@ -170,3 +172,17 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, k: int, short: bool =
             keep[at] = True
         many[few] = 1
     return out[keep], np.concatenate([[0], np.cumsum(many)]).astype(np.int64)
+
+
+def text_column(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str, text: str = "text") -> Column:
+    """Use a function over batches of ``doc_id`` (null here) and ``text`` as a column, so
+    that all other columns of a row stay where they are. The result is a struct."""
+
+    @F.arrow_udf(schema)
+    def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            batch = pa.RecordBatch.from_arrays([pa.nulls(len(column), pa.int64()), column], names=["doc_id", "text"])
+            found = pa.Table.from_batches(run(iter([batch]))).combine_chunks() if len(column) else None
+            yield pa.concat_arrays([b.to_struct_array() for b in found.to_batches()]) if found else pa.array([], pa.struct([]))
+
+    return apply(F.col(text).cast("string"))
