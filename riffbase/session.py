@@ -60,11 +60,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it from there.
+    """Write ``df`` once to the shared work folder as Parquet and read it from there.
 
-    For inputs that several passes read: each pass scans the written copy
-    instead of recomputing the plan, and lineage is cut, so a lost executor
-    costs a re-read rather than a recomputation from the sources.
+    For inputs that several passes read: each pass scans the columns it needs of
+    the written copy instead of recomputing the plan, and lineage is cut, so a
+    lost executor costs a re-read rather than a recomputation from the sources.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "work")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
