@@ -14,10 +14,9 @@ Definition, per group of rows (``value`` column, repeats kept):
 
 The plan first collapses rows to ``(group, value, weight)`` with a partial
 aggregate, so repeated values cost one kernel each and a hot group is combined
-map-side. Quartiles are exact, with the weight as frequency: Spark's
-``percentile`` while every group has at most ``PERCENTILE_BUFFER_VALUES``
-distinct values, otherwise running weight totals in (group, value) order
-(``weighted_percentiles``), which never gather a group's values in one task.
+map-side. Quartiles are exact, with the weight as frequency, from running weight
+totals in (group, value) order (``weighted_percentiles``), which never gather a
+group's values in one task.
 The kernel sums over the 512 grid points are computed per partition
 with numpy (``kernel_sums``) and added up with a ``groupBy``: work grows with
 distinct values times 512, never with raw rows times 512, and no group is ever
@@ -44,15 +43,6 @@ from riffbase.session import materialise
 
 GRID_POINTS = 512
 
-# Most per-group parameter rows (about 40 bytes each) that are broadcast to the
-# kernel pass; beyond this the parameters are joined by a shuffle.
-BROADCAST_GROUPS = 1_000_000
-
-# Most distinct values of one group held in a single percentile buffer (about
-# 16 bytes each); wider groups take the distributed percentiles.
-PERCENTILE_BUFFER_VALUES = 1_000_000
-
-
 KERNEL_SCHEMA = "g string, i int, x double, s double"
 
 
@@ -120,40 +110,23 @@ def group_density(
         .agg(F.sum("_w").alias("w"))
     )
     # The kernel pass costs grid_points exponentials per collapsed row, so it is
-    # spread over every core by (group, value), which is unique after the
-    # collapse, rather than left to byte-sized partitions.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    collapsed = materialise(collapsed.repartition(cores, "g", "v"))
-    # One small job over the written values sizes both choices below: the
-    # widest group's count of distinct values and the number of groups.
-    shape = collapsed.groupBy("g").agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d"), F.count(F.lit(1))).first()
-    widest, groups = (shape[0] or 0), shape[1]
-    wv = F.col("w") * F.col("v")
-    moments = [
+    # dealt out by (group, value), which is unique after the collapse.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    collapsed = materialise(collapsed.repartition(parts, "g", "v"))
+    moments = collapsed.groupBy("g").agg(
         F.sum("w").alias("n"),
-        F.sum(wv).alias("s1"),
-        F.sum(wv * F.col("v")).alias("s2"),
+        (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("mean"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
-        F.max(F.abs("v")).alias("absmax"),
-        F.first("v").alias("any_v"),
-    ]
-    # Spark's percentile keeps a buffer of every distinct value of a group in
-    # one task; it is used only while the widest group is under the bound, and
-    # the running-total percentiles otherwise.
-    if widest <= PERCENTILE_BUFFER_VALUES:
-        stats = collapsed.groupBy("g").agg(
-            *moments,
-            F.percentile("v", F.lit(0.25), F.col("w")).alias("q1"),
-            F.percentile("v", F.lit(0.75), F.col("w")).alias("q3"),
-        )
-    else:
-        exact = weighted_percentiles(collapsed, "g", "v", "w", [0.25, 0.75], write_input=False)
-        quartiles = exact.select("g", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
-        stats = collapsed.groupBy("g").agg(*moments).join(quartiles, "g")
-    mean = F.col("s1") / F.col("n")
-    var = (F.col("s2") - F.col("n") * mean * mean) / (F.col("n") - 1)
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    )
+    # Squares are summed around the mean: a difference of large sums would leave
+    # equal values with a small spread of their own.
+    apart = F.sum(F.col("w") * F.pow(F.col("v") - F.col("mean"), F.lit(2.0))).alias("squares")
+    squares = collapsed.join(moments.select("g", "mean"), "g").groupBy("g").agg(apart)
+    exact = weighted_percentiles(collapsed, "g", "v", "w", [0.25, 0.75])
+    quartiles = exact.select("g", F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+    stats = moments.join(squares, "g").join(quartiles, "g").withColumn("any_v", F.col("lo"))
+    sd = F.when(F.col("lo") == F.col("hi"), 0.0).otherwise(F.sqrt(F.try_divide("squares", F.col("n") - 1)))
     iqr_sd = (F.col("q3") - F.col("q1")) / F.lit(1.34)
     lo_spread = F.least(sd, iqr_sd)
     # Fallbacks when the spread is 0: sd, then the magnitude of the value, then 1.
@@ -176,11 +149,6 @@ def group_density(
         .join(F.broadcast(overall.withColumn("_one", F.lit(1))), "_one")
         .select("g", "n", "h", start.alias("x0"), step.alias("dx"))
     )
-    # One row per curved group, at most one per group counted above. Broadcast
-    # only under the bound; otherwise a shuffle join, where adaptive execution
-    # splits the partitions of hot groups.
-    if groups <= BROADCAST_GROUPS:
-        params = F.broadcast(params)
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
     partial = kernel_sums(collapsed.join(params, "g"), grid_points)
     points = (

@@ -63,6 +63,9 @@ class _Element:
         self.row = None
 
 
+TABLE_TAGS = frozenset(["table", "caption", "thead", "tbody", "tfoot", "tr", "td", "th"])
+
+
 class _Table:
     __slots__ = ("wikitable", "rows", "number")
 
@@ -191,9 +194,13 @@ class PageParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i].tag == tag:
+            open_tag = self.stack[i].tag
+            if open_tag == tag:
                 self._pop_through(i)
                 return
+            # A stray end tag closes nothing outside its cell, nor outside its table.
+            if (open_tag in ("td", "th") and tag not in TABLE_TAGS) or (open_tag == "table" and tag in TABLE_TAGS):
+                return
 
     def handle_data(self, data: str) -> None:
         if self.open_cells:

@@ -46,9 +46,20 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     return best.select("endpoint", "request_key", "_b.attempt", "_b.received_at", "_b.body")
 
 
+def valid_bodies(accepted: DataFrame) -> DataFrame:
+    """``accepted`` as it is; the job fails, naming the endpoint and request key,
+    on a body that is not valid JSON. The check is a filter, so that no query can
+    leave it out with an unused column. A null body has no document to check."""
+    message = F.concat(
+        F.lit("accepted answer is not valid JSON: endpoint="), F.col("endpoint"), F.lit(" request_key="), F.col("request_key")
+    )
+    broken = F.col("body").isNotNull() & F.try_parse_json("body").isNull()
+    return accepted.where(F.when(broken, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+
+
 def accepted_of(accepted: DataFrame, endpoint: str) -> DataFrame:
     """Accepted answers of one endpoint, decoded with that endpoint's schema."""
-    rows = accepted.where(F.col("endpoint") == endpoint)
+    rows = valid_bodies(accepted.where(F.col("endpoint") == endpoint))
     return rows.select("request_key", F.from_json("body", BODY_SCHEMAS[endpoint]).alias("j"))
 
 
@@ -56,21 +67,7 @@ def response_bodies(accepted: DataFrame) -> DataFrame:
     """Length of each accepted answer's main array; the job fails, naming the
     endpoint and request key, on a body that is not valid JSON. A missing
     (null) body has no document to parse and gives a null length."""
-    parsed = F.try_parse_json("body")
-    broken = F.raise_error(
-        F.concat(
-            F.lit("accepted answer is not valid JSON: endpoint="),
-            F.col("endpoint"),
-            F.lit(" request_key="),
-            F.col("request_key"),
-        )
-    )
-    checked = accepted.select(
-        "endpoint",
-        "request_key",
-        "body",
-        F.when(parsed.isNull() & F.col("body").isNotNull(), broken).otherwise(parsed).alias("v"),
-    )
+    checked = valid_bodies(accepted).select("endpoint", "request_key", F.try_parse_json("body").alias("v"))
     length = None
     for endpoint, path in MAIN_ARRAY.items():
         arr = F.try_variant_get("v", path, "array<variant>")

@@ -5,8 +5,8 @@
   gathers its rows in one task, unlike a window.
 * ``running_total`` and ``number_rows``: running sums and 1-based positions
   in a global order without funnelling every row through one partition
-  (buckets from sampled split points plus per-bucket offsets from a table
-  with one row per bucket).
+  (range partitions plus the offset of each from a table with one row per
+  partition).
 * ``weighted_percentiles``: exact per-group percentiles from those running
   sums, with no group's values gathered in one task.
 * ``id_batches``: consecutive ids cut into fixed-size request batches.
@@ -45,48 +45,28 @@ def running_total(
     weight: Column,
     name: str,
     partitions: int | None = None,
-    write_input: bool = True,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows before this one in the
     global ``order`` (0 for the first row).
 
-    A window over the whole table moves every row into a single task. Here
-    each row gets a bucket from split points of the sort key (taken from a
-    bounded random sample, so the buckets are balanced); a row's total is its
-    running sum within its bucket plus the sums of all earlier buckets, from a
-    table with one row per bucket.
-
-    The bucket is a pure function of the row, so the counting pass and the
-    summing pass agree even when a lost task or a shuffle upstream replays
-    rows in another order. ``order`` must be unique for a deterministic result.
-    The input is written once to the checkpoint folder first, since the
-    sample, the bucket sums and the running sums each read it; pass
-    ``write_input=False`` when it already is a written table.
+    A window over the whole table moves every row into a single task. Here the
+    rows are range-partitioned by ``order`` and written once with the number of
+    their partition; a row's total is its running sum within its partition plus
+    the sums of all earlier partitions, from a table with one row for each.
+    ``order`` must be unique for a deterministic result.
     """
-    if write_input:
-        df = materialise(df)
-    n = min(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-    key = F.struct(*[F.col(c) for c in order])
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-    # Sorted by Spark, so split points follow the order the comparisons use
-    # (nulls first, NaN above every number).
-    sample = df.select(key.alias("k")).orderBy(F.rand(17)).limit(n * 64).orderBy("k").collect()
-    points = list(dict.fromkeys(tuple(r["k"]) for r in sample))
-    bounds = [points[(i * len(points)) // n] for i in range(1, n)] if len(points) >= n else points[1:]
-    literals = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-        for b in dict.fromkeys(bounds)
-    ]
-    keyed = df.withColumn("_bucket", _bucket_of(key, literals, 0, len(literals))).withColumn("_w", weight)
-    sums = keyed.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn("_w", weight).repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = materialise(ranged)
+    sums = ranged.groupBy("_part").agg(F.sum("_w").alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    before = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keyed.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
-        .join(F.broadcast(offsets), "_bucket")
+        ranged.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+        .join(F.broadcast(offsets), "_part")
         .withColumn(name, F.col("_off") + F.col("_local"))
-        .drop("_bucket", "_w", "_local", "_off")
+        .drop("_part", "_w", "_local", "_off")
     )
 
 
@@ -104,7 +84,6 @@ def weighted_percentiles(
     weight: str,
     probs: Sequence[float],
     partitions: int | None = None,
-    write_input: bool = True,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per ``group``, each row counted
     ``weight`` times, with the interpolation of Spark's ``percentile``: at
@@ -117,7 +96,7 @@ def weighted_percentiles(
     ranks. Returns ``group`` and ``q0, q1, ...`` in the order of ``probs``.
     """
     ranked = running_total(
-        df.select(group, value, weight), [group, value], F.col(weight).cast("long"), "_before", partitions, write_input
+        df.select(group, value, weight), [group, value], F.col(weight).cast("long"), "_before", partitions
     )
     starts = ranked.groupBy(group).agg(F.min("_before").alias("_start"), F.sum(weight).cast("long").alias("_n"))
     rows = ranked.join(starts, group).select(
@@ -139,18 +118,6 @@ def weighted_percentiles(
     return chosen.select(group, *out)
 
 
-MAX_BUCKETS = 512
-
-
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of ``bounds[lo:hi]`` at or below ``key``, plus ``lo``, as a
-    balanced tree of comparisons: each row evaluates about log2(len) of them."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= bounds[mid], _bucket_of(key, bounds, mid + 1, hi)).otherwise(_bucket_of(key, bounds, lo, mid))
-
-
 def id_batches(df: DataFrame, id_col: str, pos_col: str, size: int) -> DataFrame:
     """Cut ids numbered 1.. by ``pos_col`` into consecutive batches of ``size``.
 

@@ -37,7 +37,7 @@ def multi_listed_artists(listings: DataFrame, distinct_genres: bool = False) ->
     per_name = listings.groupBy("artist_name").agg(measure.alias("c"))
     return per_name.agg(
         F.count_if(F.col("c") >= 2).alias("n"), F.count(F.lit(1)).alias("names")
-    ).select("n", F.bround(100 * F.col("n") / F.col("names"), 0).alias("pct"))
+    ).select("n", F.bround(F.try_divide(100 * F.col("n"), "names"), 0).alias("pct"))
 
 
 def artist_listing_count(listings: DataFrame, name: str = "vardøger") -> DataFrame:

@@ -8,11 +8,13 @@ doubling rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffbase.operators.payloads import accepted_responses
-from riffbase.plans import catalog, ingest, report
+from riffbase.plans import catalog, ingest, listings, report
 from riffbase.sources.tables import Catalog, read_saved, save_table
 
 
@@ -48,6 +50,7 @@ REPORT_TABLES = {
     "danceability_extremes": report.danceability_extremes,
     "genre_key_shares": report.genre_key_shares,
     "genre_key_profile": report.genre_key_profile,
+    "gothic_metal_key_profile": partial(report.genre_key_profile, genre="Gothic Metal"),
     "genre_feature_means": report.genre_feature_means,
     "genre_year_means": report.genre_year_means,
     "danceability_density": report.danceability_density,
@@ -61,6 +64,12 @@ CATALOG_TABLES = {
 }
 
 
+LISTING_TABLES = {
+    "multi_listed_artists": listings.multi_listed_artists,
+    "artist_listing_count": listings.artist_listing_count,
+}
+
+
 def report_refresh(cat: Catalog, out: str) -> DataFrame:
     """Write ``genre_features`` once, then every report table computed from
     the saved copy; returns (table_name, rows) per written table."""
@@ -69,6 +78,10 @@ def report_refresh(cat: Catalog, out: str) -> DataFrame:
     gf = read_saved(spark, out, "genre_features")
     for name, build in REPORT_TABLES.items():
         save_table(build(gf), out, name)
+    artist = report.most_listed_artist(cat)
+    save_table(report.tempo_density_by_album(gf, artist or ""), out, "tempo_density_by_album")
     for name, build in CATALOG_TABLES.items():
         save_table(build(cat), out, name)
-    return _summary(spark, out, ["genre_features", *REPORT_TABLES, *CATALOG_TABLES])
+    for name, build in LISTING_TABLES.items():
+        save_table(build(cat.listings), out, name)
+    return _summary(spark, out, ["genre_features", *REPORT_TABLES, "tempo_density_by_album", *CATALOG_TABLES, *LISTING_TABLES])

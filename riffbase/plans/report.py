@@ -39,6 +39,13 @@ GENRE_FEATURE_COLUMNS = [
 DEFAULT_EXPLICIT_GENRES = ["Deathcore", "Black Metal", "Christian Metal"]
 
 
+def _complete(rows: DataFrame) -> DataFrame:
+    """Rows without a null. A NaN is a value and stays."""
+    for c in rows.columns:
+        rows = rows.where(F.col(c).isNotNull())
+    return rows
+
+
 def genre_features(cat: Catalog) -> DataFrame:
     """The wide fact table (see module docstring).
 
@@ -58,7 +65,7 @@ def genre_features(cat: Catalog) -> DataFrame:
     chain = tracks.join(features, "track_id").join(owners, "album_id")
     wide = chain.join(listings, "artist_name")
     out = wide.select(display_genre("genre").alias("genre"), *GENRE_FEATURE_COLUMNS[1:])
-    return out.na.drop("any")
+    return _complete(out)
 
 
 def genre_feature_weights(cat: Catalog) -> DataFrame:
@@ -79,7 +86,7 @@ def genre_feature_weights(cat: Catalog) -> DataFrame:
     chain = tracks.join(features, "track_id").join(owners, "album_id")
     wide = chain.join(listed, "artist_name")
     out = wide.select(display_genre("genre").alias("genre"), *GENRE_FEATURE_COLUMNS[1:], "w")
-    return out.na.drop("any")
+    return _complete(out)
 
 
 def _w(gf: DataFrame):
@@ -113,8 +120,10 @@ def explicit_share_by_genre(gf: DataFrame, genres: Sequence[str] = DEFAULT_EXPLI
 
 def _genre_means(gf: DataFrame, measure: str) -> DataFrame:
     """Mean of ``measure`` per genre, written once: the extremes read it several
-    times, and each read would otherwise rebuild the fact-table joins."""
-    return materialise(gf.groupBy("genre").agg(_wavg(gf, measure).alias("m")))
+    times, and each read would otherwise rebuild the fact-table joins. The sum is
+    taken in decimals, so that equal means are equal whatever the order of the rows."""
+    total = F.sum(_w(gf) * F.col(measure).cast("decimal(20,10)")).cast("double")
+    return materialise(gf.groupBy("genre").agg((total / F.sum(_w(gf))).alias("m")))
 
 
 def energy_extremes(gf: DataFrame) -> DataFrame:

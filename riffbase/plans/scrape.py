@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from riffbase.functions.expressions import genre_from_path, not_junk, strip_footnote, strip_qualifier
 from riffbase.operators.html import page_elements
 from riffbase.operators.relational import keep_first, number_rows
+from riffbase.session import materialise
 
 HOST = "https://wiki.example.org"
 INDEX_PATH = "/wiki/Lists_of_metal_bands"
@@ -139,8 +140,7 @@ def band_name_scrape(
 
     The page pass runs once. Layout choice, the name column of each table and
     the position within a page are windows over one page's elements (bounded
-    by the page's size) after a single shuffle on ``page_id``; the offsets of
-    each page come from a table with one row per page.
+    by the page's size) after a single shuffle on ``page_id``.
     """
     targets = urls.select(F.concat(F.lit(host), F.col("path")).alias("url"), "genre", F.col("ord").alias("path_ord"))
     listed = pages.join(targets, "url").select("page_id", "fetched_at", "genre", "path_ord", "html")
@@ -168,9 +168,8 @@ def band_name_scrape(
     in_page = named.withColumn(
         "n_in_page", F.row_number().over(Window.partitionBy("page_id").orderBy("table_no", "pos"))
     )
+    # The extracted names are written once, since numbering reads them twice.
     meta = listed.select("page_id", "fetched_at", "genre", "path_ord")
-    per_page = in_page.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).join(meta, "page_id")
-    before = Window.orderBy("path_ord", "fetched_at", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_page.select("page_id", "genre", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    rows = in_page.join(offsets, "page_id")
-    return rows.select("genre", F.lower("name").alias("artist_name"), (F.col("offset") + F.col("n_in_page") - 1).alias("ord"))
+    names = materialise(in_page.join(meta, "page_id").select("path_ord", "fetched_at", "page_id", "n_in_page", "genre", "name"))
+    rows = number_rows(names, ["path_ord", "fetched_at", "page_id", "n_in_page"], "pos")
+    return rows.select("genre", F.lower("name").alias("artist_name"), (F.col("pos") - 1).alias("ord"))

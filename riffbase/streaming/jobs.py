@@ -1,16 +1,14 @@
 """Incremental jobs over rows that arrive as a stream.
 
 * ``accepted_responses_stream``: the accepted answer per request kept current
-  while landed answers arrive, late rows included. The state per key is one
-  struct (the best row so far), so a late row with a lower attempt simply wins
-  the ``min`` and exact duplicates change nothing.
+  while landed answers arrive. A late row with a lower attempt simply wins the
+  ``min``, and exact duplicates change nothing.
 * ``genre_listing_counts_stream``: listings and distinct names per genre kept
-  current while scraped listings arrive. State is one count per
-  (genre, name) pair, so a name repeated in later batches is counted once and
-  no genre's names are ever gathered in one place.
+  current while scraped listings arrive, from counts per (genre, name) pair, so a
+  name repeated in later batches is counted once.
 
-Both read their source with ``readStream`` and a declared schema, keep state in
-the checkpoint folder, and write through :mod:`riffbase.streaming.upserts`.
+Each micro-batch is reduced on its own and written (:mod:`riffbase.streaming.updates`);
+reading reduces the written rows once more. No state is kept between batches.
 Rerunning with the same checkpoint resumes after the last committed batch.
 """
 
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riffbase import schemas
-from riffbase.streaming.upserts import current_rows, start_upserts
+from riffbase.streaming.updates import read_updates, start_updates
 
 ACCEPTED_KEYS = ["endpoint", "request_key"]
 ACCEPTED_VALUES = ["attempt", "received_at", "body"]
@@ -32,38 +30,43 @@ PAIR_SCHEMA = "genre string, artist_name string, n long"
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<table>*.parquet`` arriving in ``folder``."""
-    reader = spark.readStream.schema(schemas.STORED_TABLES[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the Parquet tables ``<table>*.parquet`` arriving in ``folder``, each a
+    file or a folder of part files. With none there yet, an error says so."""
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    spark.read.schema(schemas.STORED_TABLES[table]).parquet(path)
+    reader = spark.readStream.schema(schemas.STORED_TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def _best_answers(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy(*ACCEPTED_KEYS).agg(F.min(F.struct(*ACCEPTED_VALUES)).alias("_b"))
+    return best.select(*ACCEPTED_KEYS, *[F.col("_b")[c].alias(c) for c in ACCEPTED_VALUES])
+
+
+def _pair_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*PAIR_KEYS).agg(F.sum("n").cast("long").alias("n"))
 
 
 def accepted_responses_stream(
     spark: SparkSession, folder: str, root: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     rows = read_stream(spark, folder, "api_responses", max_files)
-    best = (
-        rows.where(F.col("status").between(200, 299))
-        .groupBy(*ACCEPTED_KEYS)
-        .agg(F.min(F.struct(*ACCEPTED_VALUES)).alias("_b"))
-        .select(*ACCEPTED_KEYS, *[F.col("_b")[c].alias(c) for c in ACCEPTED_VALUES])
-    )
-    return start_upserts(best, root, checkpoint, available_now)
+    return start_updates(rows.where(F.col("status").between(200, 299)), _best_answers, root, checkpoint, available_now)
 
 
 def accepted_table(spark: SparkSession, root: str) -> DataFrame:
-    return current_rows(spark, root, ACCEPTED_KEYS, ACCEPTED_VALUES, ACCEPTED_SCHEMA)
+    return _best_answers(read_updates(spark, root, ACCEPTED_SCHEMA))
 
 
 def genre_listing_counts_stream(
     spark: SparkSession, folder: str, root: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
 ) -> StreamingQuery:
     rows = read_stream(spark, folder, "band_listings", max_files)
-    pairs = rows.groupBy(*PAIR_KEYS).agg(F.count(F.lit(1)).alias("n"))
-    return start_upserts(pairs, root, checkpoint, available_now)
+    return start_updates(rows.withColumn("n", F.lit(1)), _pair_counts, root, checkpoint, available_now)
 
 
 def genre_listing_counts(spark: SparkSession, root: str) -> DataFrame:
-    pairs = current_rows(spark, root, PAIR_KEYS, ["n"], PAIR_SCHEMA)
+    pairs = _pair_counts(read_updates(spark, root, PAIR_SCHEMA))
     return pairs.groupBy("genre").agg(F.sum("n").cast("long").alias("n"), F.count("artist_name").alias("names"))

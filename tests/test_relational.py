@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,19 +54,27 @@ def test_weighted_percentiles_match_spark_percentile(spark, partitions):
             assert (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12), (g, got[g], want[g])
 
 
-def test_density_same_with_distributed_quartiles(spark, monkeypatch):
-    """Forcing the running-total quartiles gives the same curves as Spark's
-    percentile buffer."""
-    from riffbase.operators import density
+def test_density_of_equal_values_uses_their_magnitude(spark):
+    """A group of equal values beside an ordinary one, against a direct computation."""
+    from riffbase.operators.density import group_density
 
-    df = _table(spark).where(~F.isnan("v"))
-    want = {(r["g"], r["i"]): (r["x"], r["density"]) for r in density.group_density(df, "g", "v", weight="w").collect()}
-    monkeypatch.setattr(density, "PERCENTILE_BUFFER_VALUES", 0)
-    got = {(r["g"], r["i"]): (r["x"], r["density"]) for r in density.group_density(df, "g", "v", weight="w").collect()}
-    assert set(got) == set(want) and len(want) > 0
-    for k, (x, d) in want.items():
-        assert math.isclose(got[k][0], x, rel_tol=1e-12, abs_tol=1e-12)
-        assert math.isclose(got[k][1], d, rel_tol=1e-12, abs_tol=1e-15)
+    groups = {"equal": [100.036] * 7, "other": [90.0, 95.5, 101.0, 110.25, 120.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    widths = []
+    for values in groups.values():
+        n, mean = len(values), statistics.fmean(values)
+        sd = 0.0 if len(set(values)) == 1 else statistics.stdev(values)
+        q1, _, q3 = statistics.quantiles(values, n=4, method="inclusive")
+        widths.append(0.9 * (min(sd, (q3 - q1) / 1.34) or sd or abs(mean) or 1) * n**-0.2)
+    h = statistics.fmean(widths)
+    everything = [v for vs in groups.values() for v in vs]
+    lo, hi = min(everything) - 3 * h, max(everything) + 3 * h
+    got = group_density(df, "g", "v", rel_min=None).collect()
+    assert len(got) == 2 * 512
+    for r in got:
+        x = lo + (r["i"] - 1) * (hi - lo) / 511
+        want = sum(math.exp(-(((x - v) / h) ** 2) / 2) for v in groups[r["g"]]) / (len(groups[r["g"]]) * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r["x"], x, rel_tol=1e-9) and math.isclose(r["density"], want, rel_tol=1e-9)
 
 
 def test_empty_and_single_row_inputs(spark):
