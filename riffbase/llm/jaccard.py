@@ -8,7 +8,8 @@ similarity of at least ``percent``. The join is a grouped prefix join:
   ``n - ceil(percent * n) + 1`` shingles, their **prefixes**.
 * Documents with equal sets are one **class**; classes with equal size and prefix are one
   **group**. Only groups are joined, and pairs must pass a size and a position filter.
-* Group pairs are **expanded** to classes and **verified** on the whole texts.
+* Group pairs are **expanded** to classes, whose whole prefixes are compared, and what
+  is left is **verified** on the whole texts.
 
 Large families of near copies would still give very many pairs. So the join has two
 rounds. In the first, each group is compared only with the most central group among
@@ -45,6 +46,9 @@ MAX_COMMON = 2_000_000
 # The counting table has 2^RANGE_BITS ranges with 2^16 counters each.
 RANGE_BITS = 14
 
+# Size of the table that marks the documents to be compared, half a megabyte.
+ID_MARKS = 1 << 22
+
 SET_SCHEMA = "doc_id long, n int, set_key long, set_check long, prefix_key long, prefix array<long>"
 
 
@@ -147,10 +151,41 @@ def can_link(n: Column, at: Column, other_n: Column, other_at: Column, percent:
     return sizes & (F.least(n - at, other_n - other_at) >= needed)
 
 
+def prefixes_fit(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose prefixes share enough shingles.
+
+    Of two prefixes, one ends first in the global order, and the shingles it does not
+    share stand in no common set. So at most the shared ones and the rest of that
+    document can be common.
+    """
+    one = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("prefix").alias("prefix_a"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("prefix").alias("prefix_b"))
+    rest = F.greatest(F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
+    most = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-9)
+    return pairs.join(two, "b").join(one, "a").where(most >= needed).select("a", "b").distinct()
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that may have an id of ``wanted``, so that a join need not
+    shuffle the texts of most others. The ids are marked in a table of ``ID_MARKS`` bits."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS)).cast("int")
+    marks = np.zeros(ID_MARKS, bool)
+    marks[wanted.select(mark.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    @F.arrow_udf("boolean")
+    def marked(at: pa.Array) -> pa.Array:
+        at = at.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+
+    return docs.where(marked(mark))
+
+
 def verify(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``: document ids) whose whole texts are similar enough."""
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = materialise(docs.join(wanted, "doc_id", "left_semi"))
+    texts = materialise(among(docs, wanted).join(wanted, "doc_id", "left_semi"))
     sides = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     sides = sides.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
 
@@ -206,7 +241,7 @@ def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     central = shared.where(F.col("pivot.g") != F.col("g")).where(can_link(F.col("n"), F.col("at"), F.col("pivot.n"), F.col("pivot.at"), percent))
     central = central.select(F.col("pivot.g").alias("a"), "g").distinct().join(members.select("g", F.col("id").alias("b")), "g").select("a", "b")
     within = members.where("id <> g").select(F.col("g").alias("a"), F.col("id").alias("b"))
-    links = materialise(verify(materialise(central.union(within).distinct()), docs, k, percent))
+    links = materialise(verify(materialise(prefixes_fit(central.union(within).distinct(), sets, percent)), docs, k, percent))
 
     # Whatever is not yet connected is compared pair by pair.
     labels = connected_components(links)
@@ -219,7 +254,7 @@ def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     right = left.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("at", "id", "n", "part")])
     apart = (F.col("part") < F.col("part_")) & can_link(F.col("n"), F.col("at"), F.col("n_"), F.col("at_"), percent)
     rest = left.join(right, (left["shingle"] == right["shingle"]) & apart).select(F.col("id").alias("a"), F.col("id_").alias("b")).distinct()
-    more = materialise(verify(materialise(rest), docs, k, percent))
+    more = materialise(verify(materialise(prefixes_fit(rest, sets, percent)), docs, k, percent))
     # Rows that repeat an id tie the classes of their texts together.
     same_id = filled.join(classes, [*key, "prefix_key"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     found = connected_components(links.union(more).union(same_id))
