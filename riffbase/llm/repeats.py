@@ -7,6 +7,11 @@ holds one. The kept suffixes are sorted by their words, each is compared with th
 nearest suffixes of other documents in this order, and the match is extended to the
 right and to the left. If both together reach ``min_words``, the words are repeated.
 
+The nearest suffix shares most words onward, but one farther off may share more words
+back. Where the ``NEIGHBOURS`` nearest leave that open, as for a passage that many
+documents hold in different surroundings, all suffixes with this key are settled exactly:
+every stretch of ``min_words`` words around them is counted by its documents.
+
 A suffix carries the words around it as 16-bit fingerprints, as far as a passage of
 ``min_words`` can reach. Longer passages hold several suffixes, whose ranges are joined.
 An end of a range may run one word too far once in 65,536 times.
@@ -26,15 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from riffbase.llm.order import compare_neighbours, merge_ranges, minimisers
-from riffbase.llm.text import find_words, pieces, shingle_hashes
+from riffbase.llm.text import find_words, mix, pieces, power_tables, shingle_hashes
+from riffbase.session import materialise
 
 SHINGLE = 8
 
-# Suffixes looked at on each side until one matches all the words around. The nearest
-# one shares most words onward; among near copies another may share more words back.
+# Suffixes looked at on each side before all stretches around a key are counted.
 NEIGHBOURS = 12
 
 RANGE = StructType([StructField("doc_id", LongType()), StructField("first", IntegerType()), StructField("last", IntegerType()), StructField("later", BooleanType())])
+# A range, or a key whose suffixes need more than their neighbours.
+FOUND = StructType([*RANGE.fields, StructField("open", LongType())])
 
 
 def sparse_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
@@ -94,41 +101,80 @@ def _compare(min_words: int):
     def compare(rows: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
         doc, at, key, n_onward, n_back = (rows.column(c).to_numpy() for c in ("doc_id", "at", "key", "n_onward", "n_back"))
         onward, back = _matrix(rows.column("onward")), _matrix(rows.column("back"))
-        found = []
-        for step, later in ((before, True), (after, False)):
+        # Stepping to the next document passes over other suffixes of the same one.
+        single = np.ones(len(doc) + 1, bool)
+        single[1:-1] = doc[1:] != doc[:-1]
+        single = single[1:] & single[:-1]
+        found, left_open = [(doc[:0], at[:0], at[:0], single[:0])], [key[:0]]
+        for step in (before, after):
             i = np.arange(len(doc))
             j = step[i]
+            matched_back = np.zeros(len(doc), np.int64)
             for _ in range(NEIGHBOURS):
-                near = j >= 0
-                near[near] = key[j[near]] == key[i[near]]
+                left_open.append(key[i[j < 0]])  # may go on beyond this partition
+                i, j = i[j >= 0], j[j >= 0]
+                near = key[j] == key[i]
                 i, j = i[near], j[near]
                 if not len(i):
                     break
-                whole = np.zeros(len(i), bool)
+                more = np.zeros(len(i), bool)
                 for part in np.array_split(np.arange(len(i)), len(i) // 50_000 + 1):
                     x, y = i[part], j[part]
                     right = _common(onward, x, y, np.minimum(n_onward[x], n_onward[y]))
                     left = _common(back, x, y, np.minimum(n_back[x], n_back[y]))
                     good = (left + right >= min_words) & (doc[x] != doc[y])
-                    whole[part] = good & (right == n_onward[x]) & (left == n_back[x])
-                    x = x[good]
-                    found.append((doc[x], at[x] - left[good], at[x] + right[good], np.full(len(x), later)))
-                # Where not everything around the suffix is matched, the next neighbour may add to it.
-                i, j = i[~whole], step[j[~whole]]
-        if not found:
-            found = [(doc[:0], at[:0], at[:0], np.zeros(0, bool))]
+                    matched_back[x] = np.maximum(matched_back[x], np.where(good, left, 0))
+                    # Suffixes farther off share no more words onward, so only words back can be new.
+                    more[part] = (matched_back[x] < n_back[x]) & (right + n_back[x] >= min_words)
+                    x, y, left, right = x[good], y[good], left[good], right[good]
+                    found.append((doc[x], at[x] - left, at[x] + right, doc[y] < doc[x]))
+                left_open.append(key[i[more & ~single[j]]])
+                more &= single[j]
+                i, j = i[more], step[j[more]]
+            left_open.append(key[i])
         columns = [np.concatenate(c) for c in zip(*found)]
-        return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])], names=RANGE.names)
+        keys = np.unique(np.concatenate(left_open))
+        ranges = [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])]
+        arrays = [pa.concat_arrays([r, pa.nulls(len(keys), r.type)]) for r in ranges]
+        return pa.RecordBatch.from_arrays([*arrays, pa.concat_arrays([pa.nulls(len(columns[0]), pa.int64()), pa.array(keys)])], names=FOUND.names)
 
     return compare
 
 
+def repeated_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """Every stretch of ``min_words`` words around ``suffixes`` that another document has too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at, n_onward, n_back = (batch.column(c).to_numpy() for c in ("at", "n_onward", "n_back"))
+            words = np.concatenate([_matrix(batch.column("back"))[:, ::-1], _matrix(batch.column("onward"))], axis=1)
+            power, inverse = power_tables(words.shape[1])
+            total = np.zeros((len(words), words.shape[1] + 1), np.uint64)
+            np.cumsum(mix(words.astype(np.uint64) + np.uint64(1)) * power[: words.shape[1]], axis=1, dtype=np.uint64, out=total[:, 1:])
+            stretches = mix((total[:, min_words:] - total[:, :-min_words]) * inverse[: total.shape[1] - min_words])
+            begin = np.arange(stretches.shape[1]) - (stretches.shape[1] - 1)  # from the suffix
+            row, column = np.nonzero((-begin <= n_back[:, None]) & (begin + min_words <= n_onward[:, None]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(stretches[row, column].view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array((at[row] + begin[column]).astype(np.int32))],
+                names=["stretch", "doc_id", "first"],
+            )
+
+    stretches = materialise(suffixes.mapInArrow(run, "stretch long, doc_id long, first int"))
+    shared = stretches.groupBy("stretch").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    return stretches.join(shared, "stretch").select("doc_id", "first", (F.col("first") + min_words).alias("last"), (F.col("least") < F.col("doc_id")).alias("later"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Word ranges of ``docs`` (``doc_id``, ``text``) that stand in another document too.
 
     Returns ``doc_id``, ``first``, ``last`` (exclusive) and ``later``. A passage is given for
-    all documents that hold it; removing the ranges marked ``later`` keeps one copy.
+    all documents that hold it. Ranges marked ``later`` stand in a document with a smaller
+    id too, so removing them loses no passage.
     """
     suffixes = sparse_suffixes(docs, min_words)
-    ranges = compare_neighbours(suffixes, ["key", "onward", "back", "doc_id", "at"], _compare(min_words), RANGE)
-    return merge_ranges(ranges, ["doc_id", "later"])
+    found = compare_neighbours(suffixes, ["key", "onward", "back", "doc_id", "at"], _compare(min_words), FOUND)
+    left_open = found.where("open is not null").select(F.col("open").alias("key")).distinct()
+    rest = repeated_stretches(suffixes.join(left_open, "key", "left_semi"), min_words)
+    return merge_ranges(found.where("open is null").drop("open").union(rest).distinct(), ["doc_id", "later"])

@@ -54,7 +54,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse, kept for the next piece."""
     global _powers
     if len(_powers[0]) <= n:
@@ -72,7 +72,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit fingerprint of each byte span of ``data``, equal for equal bytes."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * power[: len(data)], dtype=np.uint64, out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
