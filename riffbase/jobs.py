@@ -1,26 +1,44 @@
 """Every job as a function of ``(spark, folder)``.
 
 ``folder`` holds the landed and stored tables as ``<name>.parquet``. Jobs that
-save a table write it under a fresh folder below ``spark.checkpoint.dir`` (see
+save tables write them to a fresh folder, publish it when all are complete (see
 :mod:`riffbase.session`) and return the saved copy, so what a caller reads is
-exactly what was written.
+exactly what was written. :func:`saved_table` reads what a job published last.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riffbase.operators import payloads
 from riffbase.plans import catalog, ingest, listings, quality, refresh, report, scrape
-from riffbase.session import materialise, run_folder
+from riffbase.session import current_folder, materialise, output_root, publish, run_folder
 from riffbase.sources.tables import load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
 
 
+def _published(spark: SparkSession, job: str, save: Callable[[str], DataFrame]) -> DataFrame:
+    """Run ``save`` on a fresh folder and publish the tables it wrote there."""
+    out = f"{output_root(spark, job)}/{uuid.uuid4().hex}"
+    result = save(out)
+    publish(spark, job, out)
+    return result
+
+
 def _saved(spark: SparkSession, job: str, df: DataFrame, name: str) -> DataFrame:
-    out = run_folder(spark, job)
-    save_table(df, out, name)
-    return read_saved(spark, out, name)
+    def save(out: str) -> DataFrame:
+        save_table(df, out, name)
+        return read_saved(spark, out, name)
+
+    return _published(spark, job, save)
+
+
+def saved_table(spark: SparkSession, job: str, name: str) -> DataFrame:
+    """A table as the last complete run of ``job`` saved it."""
+    return read_saved(spark, current_folder(spark, job), name)
 
 
 def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -101,7 +119,7 @@ def approx_genre_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.report_refresh(load_catalog(spark, folder), run_folder(spark, "report_refresh"))
+    return _published(spark, "report_refresh", lambda out: refresh.report_refresh(load_catalog(spark, folder), out))
 
 
 # Catalogue ----------------------------------------------------------------
@@ -338,9 +356,8 @@ def crawl_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.catalog_refresh(
-        _listings(spark, folder), load_table(spark, folder, "api_responses"), run_folder(spark, "catalog_refresh")
-    )
+    responses = load_table(spark, folder, "api_responses")
+    return _published(spark, "catalog_refresh", lambda out: refresh.catalog_refresh(_listings(spark, folder), responses, out))
 
 
 def stream_accepted_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -395,8 +412,11 @@ def band_name_scrape(spark: SparkSession, folder: str) -> DataFrame:
     """Scrape all list pages, write the listing and genre label tables, and
     return the listings as written (without their ord)."""
     pages = _pages(spark, folder)
-    out = run_folder(spark, "band_name_scrape")
     urls = scrape.genre_list_urls(pages)
-    save_table(scrape.band_name_scrape(pages, urls), out, "band_names")
-    save_table(scrape.genre_labels(urls), out, "genres")
-    return read_saved(spark, out, "band_names").select("genre", "artist_name")
+
+    def save(out: str) -> DataFrame:
+        save_table(scrape.band_name_scrape(pages, urls), out, "band_names")
+        save_table(scrape.genre_labels(urls), out, "genres")
+        return read_saved(spark, out, "band_names").select("genre", "artist_name")
+
+    return _published(spark, "band_name_scrape", save)

@@ -12,6 +12,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Names the folder for saved tables; without it they go to the shared work folder.
+OUTPUT_DIR = "spark.riffbase.output.dir"
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions.
@@ -59,6 +63,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/riffbase/{job}/{uuid.uuid4().hex}"
 
 
+def output_root(spark: SparkSession, job: str) -> str:
+    """The fixed place of the tables that ``job`` saves."""
+    root = spark.conf.get(OUTPUT_DIR, None) or f"{checkpoint_root(spark)}/riffbase"
+    return f"{root.rstrip('/')}/{job}"
+
+
+def publish(spark: SparkSession, job: str, folder: str) -> None:
+    """Make a finished ``folder`` of tables the current result of ``job``.
+
+    Each run saves to a folder of its own and is published last, so readers see the
+    older tables until all new ones are complete, also when a run stops half way.
+    """
+    entry = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("finished"))
+    entry.write.mode("append").parquet(f"{output_root(spark, job)}/published")
+
+
+def current_folder(spark: SparkSession, job: str) -> str:
+    """The folder that ``job`` published last."""
+    runs = spark.read.parquet(f"{output_root(spark, job)}/published")
+    return runs.agg(F.max_by("folder", "finished")).first()[0]
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared work folder as Parquet and read it from there.
 

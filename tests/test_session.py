@@ -1,6 +1,8 @@
 """The shared work folder and written intermediate tables."""
 
-from riffbase.session import checkpoint_root, materialise, run_folder
+from riffbase import jobs
+from riffbase.session import OUTPUT_DIR, checkpoint_root, materialise, output_root, publish, run_folder
+from riffbase.sources.tables import save_table
 
 
 def test_checkpoint_root_follows_the_session_setting(spark, tmp_path):
@@ -31,3 +33,17 @@ def test_materialise_keeps_rows_and_cuts_lineage(spark, tmp_path):
     finally:
         if previous:
             sc.setCheckpointDir(previous)
+
+
+def test_readers_see_the_last_complete_run(spark, tmp_path):
+    spark.conf.set(OUTPUT_DIR, str(tmp_path))
+    try:
+        for run, rows in (("one", 3), ("two", 5)):
+            folder = f"{output_root(spark, 'job')}/{run}"
+            save_table(spark.range(rows), folder, "numbers")
+            if run == "two":  # saved, but not yet published
+                assert jobs.saved_table(spark, "job", "numbers").count() == 3
+            publish(spark, "job", folder)
+            assert jobs.saved_table(spark, "job", "numbers").count() == rows
+    finally:
+        spark.conf.unset(OUTPUT_DIR)
