@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from riffbase.llm.order import compare_neighbours, merge_ranges, minimisers
+from riffbase.llm.order import compare_neighbours, merge_ranges, minimisers, other_neighbours
 from riffbase.llm.text import find_words, mix, pieces, power_tables, shingle_hashes
 from riffbase.session import materialise
 
@@ -92,11 +92,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _common(words: np.ndarray, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
     """How many leading words two rows share, up to ``limit``."""
-    differ = words[a] != words[b]
-    same = np.where(differ.any(axis=1), differ.argmax(axis=1), words.shape[1])
+    same = np.empty(len(a), np.int64)
+    for part in (slice(p, p + 50_000) for p in range(0, len(a), 50_000)):
+        differ = words[a[part]] != words[b[part]]
+        same[part] = np.where(differ.any(axis=1), differ.argmax(axis=1), words.shape[1])
     return np.minimum(same, limit)
 
 
+def most_words_back(doc: np.ndarray, key: np.ndarray, back: np.ndarray, n_back: np.ndarray) -> np.ndarray:
+    """The most words before each suffix that any other document has before the same key:
+    those of its neighbours in the order of the words before it."""
+    most = np.zeros(len(doc), np.int64)
+    order = np.lexsort((np.ascontiguousarray(back).view(f"S{2 * back.shape[1]}").ravel(), key))
+    for step in other_neighbours(doc[order])[:2]:
+        x, y = order[step >= 0], order[step[step >= 0]]
+        x, y = x[key[x] == key[y]], y[key[x] == key[y]]
+        most[x] = np.maximum(most[x], _common(back, x, y, np.minimum(n_back[x], n_back[y])))
+    return most
+
+
 def _compare(min_words: int):
     def compare(rows: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
         doc, at, key, n_onward, n_back = (rows.column(c).to_numpy() for c in ("doc_id", "at", "key", "n_onward", "n_back"))
@@ -105,29 +119,26 @@ def _compare(min_words: int):
         single = np.ones(len(doc) + 1, bool)
         single[1:-1] = doc[1:] != doc[:-1]
         single = single[1:] & single[:-1]
-        found, left_open = [(doc[:0], at[:0], at[:0], single[:0])], [key[:0]]
+        # The first and the last key may go on beyond this partition.
+        found, left_open = [(doc[:0], at[:0], at[:0], single[:0])], [key[:1], key[-1:]]
+        most_back = most_words_back(doc, key, back, n_back) if len(doc) else n_back
         for step in (before, after):
             i = np.arange(len(doc))
             j = step[i]
             matched_back = np.zeros(len(doc), np.int64)
             for _ in range(NEIGHBOURS):
-                left_open.append(key[i[j < 0]])  # may go on beyond this partition
                 i, j = i[j >= 0], j[j >= 0]
                 near = key[j] == key[i]
                 i, j = i[near], j[near]
                 if not len(i):
                     break
-                more = np.zeros(len(i), bool)
-                for part in np.array_split(np.arange(len(i)), len(i) // 50_000 + 1):
-                    x, y = i[part], j[part]
-                    right = _common(onward, x, y, np.minimum(n_onward[x], n_onward[y]))
-                    left = _common(back, x, y, np.minimum(n_back[x], n_back[y]))
-                    good = (left + right >= min_words) & (doc[x] != doc[y])
-                    matched_back[x] = np.maximum(matched_back[x], np.where(good, left, 0))
-                    # Suffixes farther off share no more words onward, so only words back can be new.
-                    more[part] = (matched_back[x] < n_back[x]) & (right + n_back[x] >= min_words)
-                    x, y, left, right = x[good], y[good], left[good], right[good]
-                    found.append((doc[x], at[x] - left, at[x] + right, doc[y] < doc[x]))
+                right = _common(onward, i, j, np.minimum(n_onward[i], n_onward[j]))
+                left = _common(back, i, j, np.minimum(n_back[i], n_back[j]))
+                good = (left + right >= min_words) & (doc[i] != doc[j])
+                matched_back[i] = np.maximum(matched_back[i], np.where(good, left, 0))
+                found.append((doc[i[good]], (at[i] - left)[good], (at[i] + right)[good], (doc[j] < doc[i])[good]))
+                # Suffixes farther off share no more words onward, so only words back can be new.
+                more = (matched_back[i] < most_back[i]) & (right + most_back[i] >= min_words)
                 left_open.append(key[i[more & ~single[j]]])
                 more &= single[j]
                 i, j = i[more], step[j[more]]
@@ -162,7 +173,8 @@ def repeated_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
             )
 
     stretches = materialise(suffixes.mapInArrow(run, "stretch long, doc_id long, first int"))
-    shared = stretches.groupBy("stretch").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    # Written first, so that the join can split a stretch that very many documents have.
+    shared = materialise(stretches.groupBy("stretch").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most"))
     return stretches.join(shared, "stretch").select("doc_id", "first", (F.col("first") + min_words).alias("last"), (F.col("least") < F.col("doc_id")).alias("later"))
 
 
