@@ -158,6 +158,8 @@ def prefixes_fit(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     share stand in no common set. So at most the shared ones and the rest of that
     document can be common.
     """
+    pairs = materialise(pairs.distinct())
+    sets = among(sets, pairs)
     one = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("prefix").alias("prefix_a"))
     two = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("prefix").alias("prefix_b"))
     rest = F.greatest(F.col("n_a") - F.size("prefix_a"), F.col("n_b") - F.size("prefix_b"))
@@ -166,9 +168,10 @@ def prefixes_fit(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").where(most >= needed).select("a", "b").distinct()
 
 
-def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that may have an id of ``wanted``, so that a join need not
-    shuffle the texts of most others. The ids are marked in a table of ``ID_MARKS`` bits."""
+def among(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that may stand in ``pairs``, so that a join need not shuffle
+    most others. Their ids are marked in a table of ``ID_MARKS`` bits."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS)).cast("int")
     marks = np.zeros(ID_MARKS, bool)
     marks[wanted.select(mark.alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
@@ -184,8 +187,7 @@ def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def verify(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``: document ids) whose whole texts are similar enough."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = materialise(among(docs, wanted).join(wanted, "doc_id", "left_semi"))
+    texts = materialise(among(docs, pairs))
     sides = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     sides = sides.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
 
@@ -241,7 +243,7 @@ def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     central = shared.where(F.col("pivot.g") != F.col("g")).where(can_link(F.col("n"), F.col("at"), F.col("pivot.n"), F.col("pivot.at"), percent))
     central = central.select(F.col("pivot.g").alias("a"), "g").distinct().join(members.select("g", F.col("id").alias("b")), "g").select("a", "b")
     within = members.where("id <> g").select(F.col("g").alias("a"), F.col("id").alias("b"))
-    links = materialise(verify(materialise(prefixes_fit(central.union(within).distinct(), sets, percent)), docs, k, percent))
+    links = materialise(verify(materialise(prefixes_fit(central.union(within), sets, percent)), docs, k, percent))
 
     # Whatever is not yet connected is compared pair by pair.
     labels = connected_components(links)
@@ -253,7 +255,7 @@ def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     left = entries.join(open_shingles, "shingle")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("at", "id", "n", "part")])
     apart = (F.col("part") < F.col("part_")) & can_link(F.col("n"), F.col("at"), F.col("n_"), F.col("at_"), percent)
-    rest = left.join(right, (left["shingle"] == right["shingle"]) & apart).select(F.col("id").alias("a"), F.col("id_").alias("b")).distinct()
+    rest = left.join(right, (left["shingle"] == right["shingle"]) & apart).select(F.col("id").alias("a"), F.col("id_").alias("b"))
     more = materialise(verify(materialise(prefixes_fit(rest, sets, percent)), docs, k, percent))
     # Rows that repeat an id tie the classes of their texts together.
     same_id = filled.join(classes, [*key, "prefix_key"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
