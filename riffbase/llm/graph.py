@@ -17,15 +17,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes grows with the logarithm of the longest path. A node with very many
     neighbours is combined before the shuffle. Each pass is written to the work folder.
     """
-    both = edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct()
-    both = materialise(both)
-    labels = materialise(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    # Each node is its own neighbour, so one aggregate sees its old label too.
+    ways = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba", "aa", "bb")]
+    both = materialise(edges.where("a <> b").select(F.inline(F.array(*ways))).distinct())
+    labels = materialise(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
     while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        nearer = labels.join(near, labels["node"] == near["a"]).select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
+        near = both.join(labels, both["b"] == labels["node"]).groupBy("a")
+        nearer = near.agg(F.min("component").alias("component"), F.max(F.when(F.col("a") == F.col("b"), F.col("component"))).alias("old"))
         jump = labels.select(F.col("node").alias("_at"), F.col("component").alias("_next"))
         # A label is itself a node; its own label is at least as small.
-        jumped = nearer.join(jump, nearer["component"] == jump["_at"]).select("node", F.least("component", "_next").alias("component"), "old")
+        jumped = nearer.join(jump, nearer["component"] == jump["_at"]).select(F.col("a").alias("node"), F.least("component", "_next").alias("component"), "old")
         done = materialise(jumped)
         labels = done.select("node", "component")
         if done.where("component <> old").isEmpty():
