@@ -3,12 +3,14 @@
 A full suffix array of a corpus has an entry for every word. This one keeps only the
 suffixes that start at **minimisers**: the smallest shingle fingerprint of every stretch
 of words. Equal passages choose equal places, and every passage of ``min_words`` words
-holds one. The kept suffixes are sorted by their words, each is compared with the
-nearest suffixes of other documents in this order, and the match is extended to the
-right and to the left. If both together reach ``min_words``, the words are repeated.
-
-The nearest suffix shares most words onward, but one farther off may share more words
-back. Where the ``NEIGHBOURS`` nearest leave that open, as for a passage that many
+holds one. The kept suffixes are sorted by their words, and a match of two is extended
+to the right and to the left. If both together reach ``min_words``, the words are repeated.
+
+Each suffix is compared with that of the smallest document with the same key. If no other
+document shares more words on either side, all that is repeated here stands in the smallest
+document too. The smallest document's own suffixes are compared with the nearest ones of
+other documents. The nearest shares most words onward, but one farther off may share more
+words back. Where these comparisons leave something open, as for a passage that many
 documents hold in different surroundings, all suffixes with this key are settled exactly:
 every stretch of ``min_words`` words around them is counted by its documents.
 
@@ -26,11 +28,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
-from riffbase.llm.order import compare_neighbours, merge_ranges, minimisers, other_neighbours
+from riffbase.llm.order import merge_ranges, minimisers, other_neighbours
 from riffbase.llm.text import find_words, mix, pieces, power_tables, shingle_hashes
 from riffbase.session import materialise
 
@@ -111,45 +114,77 @@ def most_words_back(doc: np.ndarray, key: np.ndarray, back: np.ndarray, n_back:
     return most
 
 
-def _compare(min_words: int):
-    def compare(rows: pa.RecordBatch, before: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
-        doc, at, key, n_onward, n_back = (rows.column(c).to_numpy() for c in ("doc_id", "at", "key", "n_onward", "n_back"))
-        onward, back = _matrix(rows.column("onward")), _matrix(rows.column("back"))
-        # Stepping to the next document passes over other suffixes of the same one.
-        single = np.ones(len(doc) + 1, bool)
-        single[1:-1] = doc[1:] != doc[:-1]
-        single = single[1:] & single[:-1]
-        # The first and the last key may go on beyond this partition.
-        found, left_open = [(doc[:0], at[:0], at[:0], single[:0])], [key[:1], key[-1:]]
-        most_back = most_words_back(doc, key, back, n_back) if len(doc) else n_back
-        for step in (before, after):
-            i = np.arange(len(doc))
-            j = step[i]
-            matched_back = np.zeros(len(doc), np.int64)
-            for _ in range(NEIGHBOURS):
-                i, j = i[j >= 0], j[j >= 0]
-                near = key[j] == key[i]
-                i, j = i[near], j[near]
-                if not len(i):
-                    break
-                right = _common(onward, i, j, np.minimum(n_onward[i], n_onward[j]))
-                left = _common(back, i, j, np.minimum(n_back[i], n_back[j]))
-                good = (left + right >= min_words) & (doc[i] != doc[j])
-                matched_back[i] = np.maximum(matched_back[i], np.where(good, left, 0))
-                found.append((doc[i[good]], (at[i] - left)[good], (at[i] + right)[good], (doc[j] < doc[i])[good]))
-                # Suffixes farther off share no more words onward, so only words back can be new.
-                more = (matched_back[i] < most_back[i]) & (right + most_back[i] >= min_words)
-                left_open.append(key[i[more & ~single[j]]])
-                more &= single[j]
-                i, j = i[more], step[j[more]]
-            left_open.append(key[i])
-        columns = [np.concatenate(c) for c in zip(*found)]
-        keys = np.unique(np.concatenate(left_open))
-        ranges = [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32)), pa.array(columns[3])]
-        arrays = [pa.concat_arrays([r, pa.nulls(len(keys), r.type)]) for r in ranges]
-        return pa.RecordBatch.from_arrays([*arrays, pa.concat_arrays([pa.nulls(len(columns[0]), pa.int64()), pa.array(keys)])], names=FOUND.names)
-
-    return compare
+def _compare(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Repeated ranges of sorted suffixes, and the keys that are left open."""
+    doc, at, key, n_onward, n_back = (rows.column(c).to_numpy() for c in ("doc_id", "at", "key", "n_onward", "n_back"))
+    onward, back = _matrix(rows.column("onward")), _matrix(rows.column("back"))
+    before, after, _ = other_neighbours(doc)
+    # Stepping to the next document passes over other suffixes of the same one.
+    single = np.ones(len(doc) + 1, bool)
+    single[1:-1] = doc[1:] != doc[:-1]
+    single = single[1:] & single[:-1]
+
+    def match(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _common(back, i, j, np.minimum(n_back[i], n_back[j])), _common(onward, i, j, np.minimum(n_onward[i], n_onward[j]))
+
+    # The most words that any other document shares on each side.
+    most_back, most_onward = most_words_back(doc, key, back, n_back), np.zeros(len(doc), np.int64)
+    for step in (before, after):
+        i = np.flatnonzero((step >= 0) & (key[step] == key))
+        most_onward[i] = np.maximum(most_onward[i], _common(onward, i, step[i], np.minimum(n_onward[i], n_onward[step[i]])))
+    able = most_back + most_onward >= min_words
+
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(key))))
+    smallest = np.lexsort((doc, group))[starts][group]
+    later = doc[smallest] < doc
+    i = np.flatnonzero(able & later)
+    left, right = match(i, smallest[i])
+    whole = (left == most_back[i]) & (right == most_onward[i])
+    # The first and the last key may go on beyond this partition.
+    left_open = [key[:1], key[-1:], key[i[~whole]]]
+    found = [(i[whole], left[whole], right[whole])]
+    for step in (before, after):
+        i = np.flatnonzero(able & ~later)
+        j = step[i]
+        matched_back = np.zeros(len(doc), np.int64)
+        for _ in range(NEIGHBOURS):
+            i, j = i[j >= 0], j[j >= 0]
+            near = key[j] == key[i]
+            i, j = i[near], j[near]
+            if not len(i):
+                break
+            left, right = match(i, j)
+            good = (left + right >= min_words) & (doc[i] != doc[j])
+            matched_back[i] = np.maximum(matched_back[i], np.where(good, left, 0))
+            found.append((i[good], left[good], right[good]))
+            # Suffixes farther off share no more words onward, so only words back can be new.
+            more = (matched_back[i] < most_back[i]) & (right + most_back[i] >= min_words)
+            left_open.append(key[i[more & ~single[j]]])
+            more &= single[j]
+            i, j = i[more], step[j[more]]
+        left_open.append(key[i])
+    keys = np.unique(np.concatenate(left_open))
+    i, left, right = (np.concatenate(c) for c in zip(*found))
+    settled = ~np.isin(key[i], keys)
+    i, left, right = i[settled], left[settled], right[settled]
+    ranges = [pa.array(doc[i]), pa.array((at[i] - left).astype(np.int32)), pa.array((at[i] + right).astype(np.int32)), pa.array(later[i])]
+    arrays = [pa.concat_arrays([r, pa.nulls(len(keys), r.type)]) for r in ranges]
+    return pa.RecordBatch.from_arrays([*arrays, pa.concat_arrays([pa.nulls(len(i), pa.int64()), pa.array(keys)])], names=FOUND.names)
+
+
+def compare_suffixes(suffixes: DataFrame, min_words: int) -> DataFrame:
+    """Sort suffixes into ranges of one order and compare them there."""
+    row_type = to_arrow_schema(suffixes.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(batches), row_type)
+        if table.num_rows:
+            yield _compare(table.combine_chunks().to_batches()[0], min_words)
+
+    order = ["key", "onward", "back", "doc_id", "at"]
+    n = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialise(suffixes.repartitionByRange(n, *order).sortWithinPartitions(*order).mapInArrow(run, FOUND))
 
 
 def repeated_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
@@ -183,10 +218,17 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     Returns ``doc_id``, ``first``, ``last`` (exclusive) and ``later``. A passage is given for
     all documents that hold it. Ranges marked ``later`` stand in a document with a smaller
-    id too, so removing them loses no passage.
+    id too, so removing them loses no passage. The others hold words that are not in those.
     """
     suffixes = sparse_suffixes(docs, min_words)
-    found = compare_neighbours(suffixes, ["key", "onward", "back", "doc_id", "at"], _compare(min_words), FOUND)
+    found = compare_suffixes(suffixes, min_words)
     left_open = found.where("open is not null").select(F.col("open").alias("key")).distinct()
     rest = repeated_stretches(suffixes.join(left_open, "key", "left_semi"), min_words)
-    return merge_ranges(found.where("open is null").drop("open").union(rest).distinct(), ["doc_id", "later"])
+    ranges = materialise(found.where("open is null").drop("open").union(rest).distinct())
+    later = merge_ranges(ranges.where("later"), ["doc_id", "later"])
+    # The surroundings of a passage can choose a suffix that its smallest document lacks.
+    # Another suffix has then found the words there.
+    so_far = Window.partitionBy("doc_id").orderBy("first").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.max(F.when(F.col("later"), F.col("last"))).over(so_far)
+    marked = later.unionByName(ranges.where("not later")).withColumn("_reach", F.coalesce(reach, F.lit(0)))
+    return merge_ranges(marked.where("later or _reach < last").drop("_reach"), ["doc_id", "later"])
