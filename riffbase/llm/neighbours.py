@@ -13,6 +13,9 @@ every row of the table is hashed and compared where it lies: vectors are not
 shuffled, a bucket that holds many equal vectors costs no more than others, and a
 task keeps only the best ``k`` rows per query.
 
+Queries whose buckets hold fewer than ``k`` vectors, as in small tables or far from a tight
+cluster, are compared with all rows in a second pass.
+
 With the default parameters at least nine of ten true neighbours are found even
 among vectors without any clusters, where the nearest have a cosine of 0.4.
 
@@ -33,6 +36,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riffbase.session import materialise
+
 TABLES = 10
 FUNCTIONS = 8
 WIDTH = 2.0
@@ -132,15 +137,26 @@ def usable(vector: str) -> Column:
 
 def search_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` found for each row of ``queries`` (both
-    ``vec_id``, ``embedding``): ``query_id``, ``rank``, ``vec_id``, ``score``."""
+    ``vec_id``, ``embedding``), or all if there are fewer: ``query_id``, ``rank``, ``vec_id``,
+    ``score``."""
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
     rows, asked = (t.select(*columns).where(usable("embedding")) for t in (vectors, queries))
+    found = materialise(_search(rows, asked, k))
+    full = found.where(F.col("rank") == k).select("query_id")
+    short = materialise(asked.join(full, asked["vec_id"] == full["query_id"], "left_anti"))
+    if short.isEmpty():
+        return found
+    return found.join(full, "query_id", "left_semi").unionByName(_search(rows, short, k, everywhere=True))
+
+
+def _search(rows: DataFrame, asked: DataFrame, k: int, everywhere: bool = False) -> DataFrame:
+    """Search in the visited buckets, or ``everywhere``."""
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     found = []
     for b in range(blocks):
         block = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow()
         by_length = {n: prepare_queries(*group) for n, group in _by_length(block)}
-        found.append(_search_block(rows, by_length, k))
+        found.append(_search_block(rows, by_length, k, everywhere))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = reduce(DataFrame.unionAll, found).withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -155,7 +171,7 @@ def _by_length(rows: pa.Table) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarr
             yield int(n), (some.column(0).to_numpy(), some.column(1).flatten().to_numpy().reshape(-1, n))
 
 
-def _search_block(rows: DataFrame, by_length: dict[int, Queries], k: int) -> DataFrame:
+def _search_block(rows: DataFrame, by_length: dict[int, Queries], k: int, everywhere: bool) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(by_length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +182,8 @@ def _search_block(rows: DataFrame, by_length: dict[int, Queries], k: int) -> Dat
                 if q is None:
                     continue
                 norms = np.sqrt((vectors * vectors).sum(axis=1))
-                for i, near in candidates(q, vectors / norms[:, None]):
+                compared = ((i, np.arange(len(ids))) for i in range(len(q.ids))) if everywhere else candidates(q, vectors / norms[:, None])
+                for i, near in compared:
                     near = near[ids[near] != q.ids[i]]
                     scores = (vectors[near] * q.vectors[i]).sum(axis=1) / (norms[near] * q.norms[i])
                     old_ids, old_scores = best.get((n, i), (ids[:0], scores[:0]))

@@ -137,6 +137,16 @@ def test_neighbours_against_all_rows(spark):
     assert not {2000, 2050, 2100, 2150} & set(found)
 
 
+@pytest.mark.parametrize("n", [3, 6, 10, 60])
+def test_every_query_gets_its_neighbours(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 64))
+    if n == 60:
+        vectors[10:] = vectors[10] + 0.01 * vectors[10:]  # one tight cluster
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = collections.Counter(r.query_id for r in neighbours.search_neighbours(table, table).collect())
+    assert found == {i: min(5, n - 1) for i in range(n)}
+
+
 def test_text_scores_against_plain_counts(docs, texts, no_docs):
     training = docs.where("doc_id % 5 <> 0")
     pick = [*texts.items(), (0, texts[0])]
