@@ -210,14 +210,19 @@ def verify(pairs: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame
 
 
 def without_near_copies(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each class of near copies: that with the smallest ``doc_id`` (of rows that
-    repeat it, the first by text). Rows without an id are kept."""
-    linked = link_documents(docs, k, percent)
-    copies = linked.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    place = F.row_number().over(Window.partitionBy(F.coalesce("doc_id", F.xxhash64("text")), F.col("doc_id").isNull()).orderBy("text"))
-    ranked = kept.select(F.struct("*").alias("row"), (place == 1).alias("first"))
-    return ranked.where("first or row.doc_id is null").select("row.*")
+    """One row of each class of near copies: that with the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so a row that repeats an id goes only if its text is
+    a near copy too. Rows without an id are kept.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    named = docs.where("doc_id is not null")
+    linked = link_documents(named.select(key.alias("doc_id"), "text"), k, percent).withColumnRenamed("doc_id", "key")
+    ids = named.select(key.alias("key"), F.col("doc_id").cast("long").alias("id")).distinct()
+    stay = linked.join(ids, "key").groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("least")).select("least.key")
+    kept = named.select(F.struct("*").alias("row"), key.alias("key")).join(stay, "key", "left_semi")
+    place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("place", place).where("place = 1").select("row.*").union(docs.where("doc_id is null"))
 
 
 def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:

@@ -38,6 +38,14 @@ def test_near_copies_equal_all_pairs(docs, texts, no_docs):
     assert jaccard.link_documents(no_docs).count() == 0
 
 
+def test_rows_with_one_id_are_judged_by_their_texts(spark):
+    rng = random.Random(7)
+    a, b, c = (" ".join(f"w{rng.randrange(10**9)}" for _ in range(100)) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, b + " end"), (3, c), (3, c + " end"), (None, a), (None, a)]
+    kept = jaccard.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:100]) for r in kept) == sorted([(0, a[:100]), (0, a[:100]), (1, a[:100]), (1, b[:100]), (3, c[:100])])
+
+
 def test_languages_of_held_out_texts(spark, no_docs):
     rng = random.Random(2)
     sound = {"aa": ["tho", "wen", "ish"], "bb": ["que", "ado", "ción"], "cc": ["sch", "ung", "ein"]}
