@@ -12,7 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffbase.llm import decontaminate, jaccard, language, licenses, mixture, neighbours, passages, perplexity, repeats, tokens
+from riffbase.llm import (
+    credentials,
+    decontaminate,
+    filter_audit,
+    jaccard,
+    language,
+    licenses,
+    manifest,
+    mixture,
+    neighbours,
+    passages,
+    perplexity,
+    repeats,
+    tokens,
+)
 from riffbase.session import run_folder
 from riffbase.sources.tables import table_path
 
@@ -122,3 +136,36 @@ def similar_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of documents with passages of 50 or more words that are at least 80 % alike."""
     found = passages.fuzzy_passages(_table(spark, folder, "documents"), min_words=50, similarity=0.8)
     return found.withColumnsRenamed({"a": "doc_id", "b": "other_doc_id", "first_a": "first", "last_a": "last", "first_b": "other_first", "last_b": "other_last"})
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per source, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, from a ledger that this run begins."""
+    found = credentials.scan_versions(_table(spark, folder, "documents"), run_folder(spark, "secret_ledger"))
+    kinds = F.array(*[F.lit(r.kind) for r in credentials.RULES])
+    ranked = F.transform("spans", lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]).alias("rank"), s["end"], s["kind"]))
+    found = found.withColumn("spans", F.array_sort(ranked))
+    base = F.filter("spans", lambda s: s["rank"] <= 3)
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [number(kind) for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "blob")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked after a third of them lost their capital letters."""
+    docs = _table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(fold_of("doc_id", 3) == 0, manifest.row_digest([*fields, lowered]))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("grp"), manifest.row_digest([*fields, F.col("text")]).alias("digest"), changed.alias("found"))
+    return manifest.merkle_manifest(rows)
