@@ -117,7 +117,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into pieces of about ``size`` text bytes: rows, bytes, byte offsets."""
+    """Cut batches into pieces of about ``size`` text bytes: rows, bytes, byte offsets.
+    At the end, memory that Arrow keeps for later goes back to the system, since a worker
+    process outlives its task."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
         first = 0
@@ -126,6 +128,8 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = PI
             last = min(last, batch.num_rows)
             yield batch.slice(first, last - first), data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
             first = last
+        del batch, data
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = ALNUM, lower: bool = True) -> Words:
@@ -185,4 +189,4 @@ def text_column(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatc
             found = pa.Table.from_batches(run(iter([batch]))).combine_chunks() if len(column) else None
             yield pa.concat_arrays([b.to_struct_array() for b in found.to_batches()]) if found else pa.array([], pa.struct([]))
 
-    return apply(F.col(text).cast("string"))
+    return apply.asNondeterministic()(F.col(text).cast("string"))
