@@ -13,7 +13,7 @@ element keeps its 1-based position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffbase import schemas
@@ -46,6 +46,18 @@ def accepted_responses(responses: DataFrame) -> DataFrame:
     return best.select("endpoint", "request_key", "_b.attempt", "_b.received_at", "_b.body")
 
 
+def whole_json(body: str) -> Column:
+    """Whether a text is one valid JSON document from end to end.
+
+    A JSON reader stops after the first document, so text behind it would pass. Here the
+    text becomes a field of an outer object, and a field after it must still be found.
+    A field that an object repeats is valid JSON.
+    """
+    outer = F.concat(F.lit('{"answer":'), F.col(body), F.lit(',"answer_ended":true}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.from_json(outer, "answer_ended boolean", strict)["answer_ended"], F.lit(False))
+
+
 def valid_bodies(accepted: DataFrame) -> DataFrame:
     """``accepted`` as it is; the job fails, naming the endpoint and request key,
     on a body that is not valid JSON. The check is a filter, so that no query can
@@ -53,7 +65,7 @@ def valid_bodies(accepted: DataFrame) -> DataFrame:
     message = F.concat(
         F.lit("accepted answer is not valid JSON: endpoint="), F.col("endpoint"), F.lit(" request_key="), F.col("request_key")
     )
-    broken = F.col("body").isNotNull() & F.try_parse_json("body").isNull()
+    broken = F.col("body").isNotNull() & ~whole_json("body")
     return accepted.where(F.when(broken, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
 
 
@@ -67,17 +79,16 @@ def response_bodies(accepted: DataFrame) -> DataFrame:
     """Length of each accepted answer's main array; the job fails, naming the
     endpoint and request key, on a body that is not valid JSON. A missing
     (null) body has no document to parse and gives a null length."""
-    checked = valid_bodies(accepted).select("endpoint", "request_key", F.try_parse_json("body").alias("v"))
     length = None
     for endpoint, path in MAIN_ARRAY.items():
-        arr = F.try_variant_get("v", path, "array<variant>")
-        size = F.when(arr.isNotNull(), F.size(arr))
+        size = F.json_array_length(F.get_json_object("body", path))
         is_endpoint = F.col("endpoint") == endpoint
         length = F.when(is_endpoint, size) if length is None else length.when(is_endpoint, size)
-    return checked.select("endpoint", "request_key", length.cast("int").alias("items"))
+    return valid_bodies(accepted).select("endpoint", "request_key", length.cast("int").alias("items"))
 
 
-def search_hits(accepted: DataFrame) -> DataFrame:
+def search_candidates(accepted: DataFrame) -> DataFrame:
+    """Hits of the accepted search answers in rank order, with the genres of each."""
     rows = accepted_of(accepted, "search")
     hits = rows.select("request_key", F.posexplode("j.artists.items").alias("p", "h"))
     return hits.select(
@@ -85,9 +96,14 @@ def search_hits(accepted: DataFrame) -> DataFrame:
         (F.col("p") + 1).cast("int").alias("rank"),
         F.col("h.id").alias("artist_id"),
         F.col("h.name").alias("name"),
+        F.col("h.genres").alias("genres"),
     )
 
 
+def search_hits(accepted: DataFrame) -> DataFrame:
+    return search_candidates(accepted).drop("genres")
+
+
 def album_items(accepted: DataFrame) -> DataFrame:
     """Album items tagged with the requested artist id; an answer without
     items gives one row that is null except for the artist id."""

@@ -135,6 +135,7 @@ SEARCH_BODY = T.StructType(
                                 [
                                     T.StructField("id", T.StringType()),
                                     T.StructField("name", T.StringType()),
+                                    T.StructField("genres", T.ArrayType(T.StringType())),
                                 ]
                             )
                         ),

@@ -20,6 +20,36 @@ def test_a_broken_answer_fails_by_name(spark):
     assert response_bodies(accepted_responses(landed.where("request_key <> 'bad'"))).count() == 2
 
 
+@pytest.mark.parametrize(
+    "body, items",
+    [
+        ('{"artists":{"items":[{"id":"1"},{"id":"2"}]}}', 2),
+        (' {"a":1,"a":2,"artists":{"items":[{"id":"1","id":"2"}]}} \n', 1),
+        ('{"artists":{"items":[{"id":"1","name":"a \\"] } b"}]}}', 1),
+        ('{"artists":{"items":[]}}', 0),
+        ('{"artists":{}}', None),
+        ("[]", None),
+        ('{"artists":{"items":[1]}} trailing', "broken"),
+        ('{"artists":{"items":[1]}}]', "broken"),
+        ('{"artists":{"items":[1]}}}', "broken"),
+        ('{"artists":{"items":[1]}},{}', "broken"),
+        ("{'artists':1}", "broken"),
+        ("<html></html>", "broken"),
+        ("", "broken"),
+    ],
+)
+def test_an_answer_is_one_whole_document(spark, body, items):
+    landed = spark.createDataFrame([("search", "k", 1, 200, body)], "endpoint string, request_key string, attempt int, status int, body string")
+    accepted = accepted_responses(landed.selectExpr("*", "timestamp'2023-02-01' as received_at"))
+    if items == "broken":
+        for job in (response_bodies, search_hits):
+            with pytest.raises(PySparkException, match="request_key=k"):
+                job(accepted).collect()
+    else:
+        assert response_bodies(accepted).first()["items"] == items
+        assert search_hits(accepted).count() == (items or 0)
+
+
 def test_stray_end_tags_and_spans_keep_the_table():
     html = """<div><table class="wikitable"><tr><th>Band</th><th>From</th></tr>
     <tr><td>One</div></td><td rowspan="2">Here</td></tr><tr><td>Two</td></tr><tr><td colspan="2">Three</td></tr></table></div>"""
