@@ -120,10 +120,18 @@ def explicit_share_by_genre(gf: DataFrame, genres: Sequence[str] = DEFAULT_EXPLI
 
 def _genre_means(gf: DataFrame, measure: str) -> DataFrame:
     """Mean of ``measure`` per genre, written once: the extremes read it several
-    times, and each read would otherwise rebuild the fact-table joins. The sum is
-    taken in decimals, so that equal means are equal whatever the order of the rows."""
-    total = F.sum(_w(gf) * F.col(measure).cast("decimal(20,10)")).cast("double")
-    return materialise(gf.groupBy("genre").agg((total / F.sum(_w(gf))).alias("m")))
+    times, and each read would otherwise rebuild the fact-table joins.
+
+    The sum is taken in decimals, so that equal means are equal whatever the order of
+    the rows. Values that have none (NaN, infinities and very large numbers) are added
+    apart as doubles, and so a NaN gives a mean of NaN.
+    """
+    x, w = F.col(measure), _w(gf).cast("int")
+    exact = F.abs(x) < 1e5
+    decimals = F.sum(F.when(exact, w * F.when(exact, x).cast("decimal(22,17)"))).cast("double")
+    others = F.sum(F.when(~exact, w * x))
+    total = F.coalesce(decimals + others, decimals, others)
+    return materialise(gf.groupBy("genre").agg((total / F.sum(w)).alias("m")))
 
 
 def energy_extremes(gf: DataFrame) -> DataFrame:

@@ -84,6 +84,14 @@ def test_energy_extremes_keep_ties(gf):
     assert got == [("least", "Doom Metal", 0.5), ("least", "Post-Metal", 0.5), ("most", "Grindcore", 1.0)]
 
 
+def test_means_keep_nan_and_all_digits(spark):
+    third = 1 / 3
+    rows = [("A", 0.5), ("A", float("nan")), ("B", third), ("B", third), ("C", 1e300), ("C", 1.0), ("D", 0.25)]
+    means = {r.genre: r.m for r in report._genre_means(spark.createDataFrame(rows, "genre string, energy double"), "energy").collect()}
+    assert means["A"] != means["A"]
+    assert means["B"] == third and means["C"] == 5e299 and means["D"] == 0.25
+
+
 def test_danceability_extremes(gf):
     got = sorted((r["side"], r["rank"], r["genre"]) for r in report.danceability_extremes(gf).collect())
     assert got == [
