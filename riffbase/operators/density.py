@@ -49,44 +49,46 @@ KERNEL_SCHEMA = "g string, i int, x double, s double"
 def kernel_sums(rows: DataFrame, grid_points: int = GRID_POINTS) -> DataFrame:
     """Partial kernel sums ``sum_v w * exp(-z^2 / 2)`` per group and grid point.
 
-    ``rows`` carries ``g, v, w, h, x0, dx``. Each Arrow batch of a partition is
-    reduced with vectorised numpy (no per-group Python loop) to
-    ``grid_points`` sums per group it contains, so the
-    output has at most batches x groups x grid points rows however large a
-    group is; a ``groupBy(g, i)`` then adds the partial sums up.
+    ``rows`` carries ``g, v, w, h, x0, dx``. A task adds up its Arrow batches with
+    vectorised numpy (no per-group Python loop) and emits ``grid_points`` sums for each
+    group it has met once, at its end; a ``groupBy(g, i)`` then adds the partial sums up.
     """
 
-    def batches(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tasks(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         steps = np.arange(grid_points, dtype=np.float64)
+        place: dict[str, int] = {}
+        grid = np.zeros((0, grid_points))
+        sums = np.zeros((0, grid_points))
         for pdf in it:
-            if pdf.empty:
-                continue
             codes, groups = pd.factorize(pdf["g"])
             # Rows sorted by group, so each block reduces with one reduceat.
             order = np.argsort(codes, kind="stable")
             codes = codes[order]
-            v, w = (pdf[c].to_numpy(np.float64)[order] for c in ("v", "w"))
-            h, x0, dx = (pdf[c].to_numpy(np.float64)[order] for c in ("h", "x0", "dx"))
-            sums = np.zeros((len(groups), grid_points))
+            v, w, h, x0, dx = (pdf[c].to_numpy(np.float64)[order] for c in ("v", "w", "h", "x0", "dx"))
+            first = np.unique(codes, return_index=True)[1]
+            fresh = [i for i, g in enumerate(groups) if g not in place]
+            place |= {groups[i]: len(place) + j for j, i in enumerate(fresh)}
+            grid = np.vstack([grid, x0[first[fresh], None] + steps * dx[first[fresh], None]])
+            sums = np.vstack([sums, np.zeros((len(fresh), grid_points))])
+            row = np.array([place[g] for g in groups], int)
             # Blocks of rows bound the temporary rows x grid matrix.
             for lo in range(0, len(v), 2048):
                 sl = slice(lo, lo + 2048)
                 c = codes[sl]
-                z = (x0[sl, None] + steps[None, :] * dx[sl, None] - v[sl, None]) / h[sl, None]
+                z = (x0[sl, None] + steps * dx[sl, None] - v[sl, None]) / h[sl, None]
                 k = np.exp(-0.5 * z * z) * w[sl, None]
                 starts = np.flatnonzero(np.r_[True, c[1:] != c[:-1]])
-                sums[c[starts]] += np.add.reduceat(k, starts, axis=0)
-            first = np.unique(codes, return_index=True)[1]
-            yield pd.DataFrame(
-                {
-                    "g": np.repeat(np.asarray(groups, dtype=object), grid_points),
-                    "i": np.tile(np.arange(1, grid_points + 1, dtype=np.int32), len(groups)),
-                    "x": (x0[first, None] + steps[None, :] * dx[first, None]).ravel(),
-                    "s": sums.ravel(),
-                }
-            )
-
-    return rows.select(F.col("g").cast("string").alias("g"), "v", "w", "h", "x0", "dx").mapInPandas(batches, KERNEL_SCHEMA)
+                sums[row[c[starts]]] += np.add.reduceat(k, starts, axis=0)
+        yield pd.DataFrame(
+            {
+                "g": np.repeat(np.array(list(place), dtype=object), grid_points),
+                "i": np.tile(np.arange(1, grid_points + 1, dtype=np.int32), len(place)),
+                "x": grid.ravel(),
+                "s": sums.ravel(),
+            }
+        )
+
+    return rows.select(F.col("g").cast("string").alias("g"), "v", "w", "h", "x0", "dx").mapInPandas(tasks, KERNEL_SCHEMA)
 
 
 def group_density(
