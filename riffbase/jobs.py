@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riffbase.operators import payloads
-from riffbase.plans import catalog, ingest, listings, quality, refresh, report, scrape
+from riffbase.plans import catalog, changes, ingest, listings, quality, refresh, report, scrape
 from riffbase.session import current_folder, materialise, output_root, publish, run_folder
 from riffbase.sources.tables import load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
@@ -83,6 +83,10 @@ def danceability_extremes(spark: SparkSession, folder: str) -> DataFrame:
     return report.danceability_extremes(_gf(spark, folder))
 
 
+def genre_extreme_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return report.genre_extreme_songs(load_catalog(spark, folder))
+
+
 def genre_key_shares(spark: SparkSession, folder: str) -> DataFrame:
     return report.genre_key_shares(_gf(spark, folder))
 
@@ -204,6 +208,10 @@ def listings_per_genre(spark: SparkSession, folder: str) -> DataFrame:
     return listings.listings_per_genre(_listings(spark, folder))
 
 
+def genre_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.genre_overlap(_listings(spark, folder))
+
+
 def distinct_listings(spark: SparkSession, folder: str) -> DataFrame:
     return listings.distinct_listings(_listings(spark, folder))
 
@@ -296,6 +304,16 @@ def artist_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(spark, "artist_resolution", _artists(spark, folder), "artists")
 
 
+def artist_disambiguation(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.artist_disambiguation(_listings(spark, folder), _accepted(spark, folder))
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed answers against the saved artists and albums."""
+    artists, cat = _artists(spark, folder), load_catalog(spark, folder)
+    return changes.catalog_changes(artists, ingest.album_ingest(artists, _accepted(spark, folder)), cat.artists, cat.albums)
+
+
 def album_request_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.album_request_worklist(_artists(spark, folder))
 
@@ -360,6 +378,13 @@ def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, "catalog_refresh", lambda out: refresh.catalog_refresh(_listings(spark, folder), responses, out))
 
 
+def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all saved tables and the report from landed data alone. They become current
+    together, under ``saved_table(spark, "full_rebuild", <name>)``, when the last one is written."""
+    responses = load_table(spark, folder, "api_responses")
+    return _published(spark, "full_rebuild", lambda out: refresh.full_rebuild(_pages(spark, folder), responses, out))
+
+
 def stream_accepted_responses(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_accepted_responses")
     query = streams.accepted_responses_stream(

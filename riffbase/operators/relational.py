@@ -11,6 +11,7 @@
   sums, with no group's values gathered in one task.
 * ``id_batches``: consecutive ids cut into fixed-size request batches.
 * ``at_group_extreme``: all rows tied at their group's minimum or maximum.
+* ``first_per_group``: the first ``k`` rows of each group with their ranks.
 """
 
 from __future__ import annotations
@@ -153,6 +154,16 @@ def at_group_extreme(
     return joined.filter(F.col(value) == F.col("_ext")).select(*df.columns)
 
 
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows per ``keys`` in an order without ties, numbered from 1 in ``rank``.
+
+    Spark applies the limit on the rank before the shuffle too (``WindowGroupLimit`` in the
+    plan), so a task receives at most ``k`` rows of a group from each other task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(rank, place.cast("int")).where(F.col(rank) <= k)
+
+
 def share_within(df: DataFrame, count_col: str, partition: Sequence[str], name: str = "prop") -> DataFrame:
     """``count / sum(count)`` within ``partition``, or over the whole table
     when ``partition`` is empty.

@@ -18,11 +18,11 @@ stay usable when batch boundaries shift.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffbase.functions.expressions import complete_release_date, key_label, params_map
-from riffbase.operators.payloads import album_items, album_track_items, feature_items, search_hits
+from riffbase.operators.payloads import album_items, album_track_items, feature_items, search_candidates, search_hits
 from riffbase.operators.relational import id_batches, keep_first, number_rows
 from riffbase.schemas import FEATURE_COLUMNS
 
@@ -60,6 +60,39 @@ def artist_resolution(listings: DataFrame, accepted: DataFrame) -> DataFrame:
     return number_rows(kept, ["req_ord", "rank"], "ord").select("artist_id", "artist_name", "ord")
 
 
+def artist_disambiguation(listings: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The best catalogue artist for each searched name among hits of that very name.
+
+    Candidates are the hits with an id whose name equals the searched one in lower case; an
+    id counts at its first hit. The first candidate with a listed genre is chosen, or
+    without one the first of all. Genres are compared in lower case with underscores as
+    spaces; a hit without genres has no listed one. ``changed`` says whether the genre led
+    to another artist than the rank alone.
+    """
+
+    def plain(genre: Column) -> Column:
+        return F.lower(F.translate(genre, "_", " "))
+
+    hits = search_candidates(accepted).join(search_worklist(listings).select("request_key"), "request_key")
+    same = hits.where(F.col("artist_id").isNotNull() & (F.lower("name") == F.lower("request_key")))
+    first = keep_first(same.select("request_key", "artist_id", "rank", "genres"), ["request_key", "artist_id"], ["rank"])
+    genres = first.select("request_key", "artist_id", "rank", F.explode_outer("genres").alias("_g")).withColumn("_g", plain(F.col("_g")))
+    listed = listings.where(F.col("genre").isNotNull()).select(plain(F.col("genre")).alias("_g")).distinct().withColumn("_metal", F.lit(True))
+    marked = genres.join(listed, "_g", "left").groupBy("request_key", "artist_id", "rank").agg(F.count("_metal").alias("_n"))
+    metal = F.when(F.col("_n") > 0, F.struct("rank", "artist_id"))
+    best = marked.groupBy("request_key").agg(
+        F.count(F.lit(1)).alias("candidates"), F.min(F.struct("rank", "artist_id"))["artist_id"].alias("_first"), F.min(metal)["artist_id"].alias("_metal")
+    )
+    chosen = F.coalesce("_metal", "_first")
+    return best.select(
+        F.col("request_key").alias("artist_name"),
+        chosen.alias("artist_id"),
+        "candidates",
+        F.col("_metal").isNotNull().alias("metal"),
+        (chosen != F.col("_first")).alias("changed"),
+    )
+
+
 def album_request_worklist(artists: DataFrame) -> DataFrame:
     return artists.select(
         F.lit("artist_albums").alias("endpoint"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riffbase.functions.expressions import display_genre
 from riffbase.operators.relational import keep_first, share_within
+from riffbase.session import materialise
 
 
 def listings_per_genre(listings: DataFrame) -> DataFrame:
@@ -74,6 +75,35 @@ def suspect_listing_names(listings: DataFrame) -> DataFrame:
     return listings.select("ord", "genre", "artist_name", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+# Genres of one name that are paired in one step; longer lists are cut into blocks.
+OVERLAP_BLOCK = 64
+
+
+def genre_overlap(listings: DataFrame, block: int = OVERLAP_BLOCK) -> DataFrame:
+    """Pairs of genres that list common names: ``genre_a`` before ``genre_b``, the number of
+    ``shared`` names and their ``share`` of all names listed under either.
+
+    Each name is turned into its list of genres. Names with the same list are counted and
+    paired once, so the work depends on how many different lists there are and hardly on
+    the number of names. A very long list is paired block by block in many tasks.
+    """
+    known = listings.where(F.col("artist_name").isNotNull() & F.col("genre").isNotNull())
+    lists = known.groupBy("artist_name").agg(F.array_sort(F.collect_set("genre")).alias("genres"))
+    lists = materialise(lists.groupBy("genres").agg(F.count(F.lit(1)).alias("n")))
+    sizes = lists.select(F.explode("genres").alias("genre"), "n").groupBy("genre").agg(F.sum("n").alias("names"))
+
+    last = F.floor((F.size("genres") - 1) / F.lit(block)).cast("int")
+    rows = lists.where(F.size("genres") > 1).select("genres", "n", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    blocks = rows.select("genres", "n", "i", F.explode(F.sequence("i", "last")).alias("j")).select(
+        "n", *[F.slice("genres", F.col(c) * block + 1, F.lit(block)).alias(c) for c in ("i", "j")]
+    )
+    pairs = blocks.repartition("i", "j").select("n", "j", F.explode("i").alias("genre_a")).select("n", "genre_a", F.explode("j").alias("genre_b"))
+    shared = pairs.where(F.col("genre_a") < F.col("genre_b")).groupBy("genre_a", "genre_b").agg(F.sum("n").alias("shared"))
+    for side in ("a", "b"):
+        shared = shared.join(sizes.select(F.col("genre").alias(f"genre_{side}"), F.col("names").alias(side)), f"genre_{side}")
+    return shared.select("genre_a", "genre_b", "shared", (F.col("shared") / (F.col("a") + F.col("b") - F.col("shared"))).alias("share"))
+
+
 # Reference SQL (DuckDB) stating what each query returns, over views named
 # like the stored tables; tests compare the jobs with these.
 
@@ -151,3 +181,12 @@ def listing_name_variants(listings: DataFrame) -> DataFrame:
         F.min(F.struct("ord", "artist_name"))["artist_name"].alias("first_name"),
     )
     return per.where(F.col("variants") >= 2)
+
+GENRE_OVERLAP_SQL = """
+with n as (select distinct genre, artist_name from band_listings where artist_name is not null),
+c as (select genre, count(*) as names from n group by genre),
+p as (select a.genre as genre_a, b.genre as genre_b, count(*) as shared
+      from n a join n b on a.artist_name = b.artist_name and a.genre < b.genre group by 1, 2)
+select genre_a, genre_b, shared, shared / (x.names + y.names - shared) as share
+from p join c x on x.genre = genre_a join c y on y.genre = genre_b
+"""

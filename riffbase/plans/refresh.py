@@ -13,8 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riffbase.functions.expressions import display_genre
 from riffbase.operators.payloads import accepted_responses
-from riffbase.plans import catalog, ingest, listings, report
+from riffbase.plans import catalog, ingest, listings, report, scrape
 from riffbase.sources.tables import Catalog, read_saved, save_table
 
 
@@ -85,3 +86,46 @@ def report_refresh(cat: Catalog, out: str) -> DataFrame:
     for name, build in LISTING_TABLES.items():
         save_table(build(cat.listings), out, name)
     return _summary(spark, out, ["genre_features", *REPORT_TABLES, "tempo_density_by_album", *CATALOG_TABLES, *LISTING_TABLES])
+
+
+def genre_yield(cat: Catalog, gf: DataFrame) -> DataFrame:
+    """What the catalogue holds of each listed genre (display label; rows without a genre
+    count nowhere): listing rows, distinct artists with a listed name, their albums and
+    tracks, and the number and means of the genre's rows in ``gf``, the fact table.
+
+    An album has one artist and a track one album, so each artist's albums and tracks are
+    counted once and added up for every genre that lists it.
+    """
+    listed = cat.listings.where(F.col("genre").isNotNull()).select(display_genre("genre").alias("genre"), "artist_name")
+    rows = listed.groupBy("genre").agg(F.count(F.lit(1)).alias("listings"))
+    sizes = (
+        cat.albums.join(cat.tracks.groupBy("album_id").agg(F.count(F.lit(1)).alias("tracks")), "album_id", "left")
+        .groupBy("artist_id")
+        .agg(F.count(F.lit(1)).alias("albums"), F.sum("tracks").alias("tracks"))
+    )
+    found = listed.distinct().join(cat.artists, "artist_name").select("genre", "artist_id").distinct().join(sizes, "artist_id", "left")
+    artists = found.groupBy("genre").agg(F.count(F.lit(1)).alias("artists"), F.sum("albums").alias("albums"), F.sum("tracks").alias("tracks"))
+    facts = gf.groupBy("genre").agg(F.count(F.lit(1)).alias("n"), F.avg("energy").alias("energy"), F.avg("danceability").alias("danceability"))
+    joined = rows.join(artists, "genre", "left").join(facts, "genre", "left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("listings", "artists", "albums", "tracks", "n")]
+    return joined.select("genre", *counts, "energy", "danceability")
+
+
+def full_rebuild(pages: DataFrame, responses: DataFrame, out: str) -> DataFrame:
+    """Everything from landed pages and answers: the listings, the catalogue that answers
+    for the names listed, the fact table and the report; returns :func:`genre_yield`.
+
+    No saved table is read. Each stage reads what the stage before has written to ``out``,
+    a new folder, so a run that stops half way leaves earlier results as they were.
+    """
+    spark = pages.sparkSession
+    save_table(scrape.genre_list_urls(pages), out, "genre_list_urls")
+    urls = read_saved(spark, out, "genre_list_urls")
+    save_table(scrape.genre_labels(urls), out, "genres")
+    save_table(scrape.band_name_scrape(pages, urls), out, "band_names")
+    names = read_saved(spark, out, "band_names")
+    catalog_refresh(names, responses, out)
+    cat = Catalog(names, *(read_saved(spark, out, t) for t in ("artists", "albums", "tracks", "audio_features")))
+    report_refresh(cat, out)
+    save_table(genre_yield(cat, read_saved(spark, out, "genre_features")), out, "genre_yield")
+    return read_saved(spark, out, "genre_yield")

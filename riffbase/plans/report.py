@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riffbase.functions.expressions import display_genre, key_rank, mode_label, shown_within, signed_for_minor
 from riffbase.operators.density import group_density
+from riffbase.operators.relational import first_per_group
 from riffbase.schemas import FEATURE_COLUMNS, FEATURE_MEASURES
 from riffbase.session import materialise
 from riffbase.sources.tables import Catalog
@@ -160,6 +161,34 @@ def danceability_extremes(gf: DataFrame, k: int = 3) -> DataFrame:
     return side("least", F.col("m").asc()).unionByName(side("most", F.col("m").desc()))
 
 
+def genre_extreme_songs(cat: Catalog, measures: Sequence[str] = ("tempo", "energy", "danceability"), k: int = 1) -> DataFrame:
+    """The ``k`` songs with the lowest and the ``k`` with the highest value of each measure per
+    genre, over the rows of :func:`genre_features`; ties go to the smaller track id.
+
+    A song counts once in a genre. Its feature rows are reduced to their smallest and
+    largest values before any join, and repeated listings to one. NaN is no value.
+    """
+    if unknown := set(measures) - set(FEATURE_MEASURES):
+        raise ValueError(f"unknown measures {sorted(unknown)}; expected some of {FEATURE_MEASURES}")
+    rows = _complete(cat.features.select("track_id", *FEATURE_COLUMNS))
+    values = {m: F.when(~F.isnan(m), F.col(m)) for m in measures}
+    ends = [a for m, v in values.items() for a in (F.min(v).alias(f"low_{m}"), F.max(v).alias(f"high_{m}"))]
+    songs = _complete(cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id"))
+    albums = _complete(cat.albums.select("album_id", "album_name", "release_date", "artist_id"))
+    owners = albums.join(cat.artists.select("artist_id", "artist_name"), "artist_id").select("album_id", "artist_name")
+    listed = cat.listings.where(F.col("genre").isNotNull()).select(display_genre("genre").alias("genre"), "artist_name").distinct()
+    chain = songs.join(rows.groupBy("track_id").agg(*ends), "track_id").join(owners, "album_id").join(listed, "artist_name")
+
+    sides = [
+        F.struct(F.lit(m).alias("measure"), F.lit(side).alias("side"), F.col(f"{side}_{m}").alias("value"), (F.col(f"{side}_{m}") * sign).alias("_order"))
+        for m in measures
+        for side, sign in (("low", 1), ("high", -1))
+    ]
+    each = chain.select("genre", "track_id", "track_name", "artist_name", F.inline(F.array(*sides))).where(F.col("value").isNotNull())
+    best = first_per_group(each, ["genre", "measure", "side"], ["_order", "track_id"], k)
+    return best.select("genre", "measure", "side", "rank", "track_id", "track_name", "artist_name", "value")
+
+
 def genre_key_shares(gf: DataFrame) -> DataFrame:
     """Share of each (key, mode) within its genre, negative for minor."""
     counts = gf.groupBy("genre", "key", "mode").agg(_wsum(gf).alias("num_keys"))
@@ -363,3 +392,16 @@ select genre, count(*) as n, quantile_disc(tempo, 0.25) as q1, quantile_disc(tem
        quantile_disc(tempo, 0.75) as q3
 from gf group by genre
 """
+
+GENRE_EXTREME_SONGS_SQL = f"""
+with gf as ({GENRE_FEATURES_SQL}),
+t as (select genre, track_id, track_name, artist_name,
+             unnest([{{'m': 'tempo', 'lo': min(tempo), 'hi': max(tempo)}}, {{'m': 'energy', 'lo': min(energy), 'hi': max(energy)}},
+                     {{'m': 'danceability', 'lo': min(danceability), 'hi': max(danceability)}}]) as v
+      from gf group by genre, track_id, track_name, artist_name),
+r as (select *, row_number() over (partition by genre, v.m order by v.lo, track_id) as low,
+             row_number() over (partition by genre, v.m order by v.hi desc, track_id) as high from t)
+select genre, v.m as measure, 'low' as side, cast(low as int) as rank, track_id, track_name, artist_name, v.lo as value from r where low = 1
+union all
+select genre, v.m, 'high', cast(high as int), track_id, track_name, artist_name, v.hi from r where high = 1
+"""

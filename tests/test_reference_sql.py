@@ -34,11 +34,13 @@ CASES = {
     "artist_listing_count": (jobs.artist_listing_count, listings.ARTIST_LISTING_COUNT_SQL),
     "listing_match_rate": (jobs.listing_match_rate, listings.LISTING_MATCH_RATE_SQL),
     "suspect_listing_names": (jobs.suspect_listing_names, listings.SUSPECT_LISTING_NAMES_SQL),
+    "genre_overlap": (jobs.genre_overlap, listings.GENRE_OVERLAP_SQL),
     "genre_display_names": (jobs.genre_display_names, listings.GENRE_DISPLAY_NAMES_SQL),
     "genre_features": (jobs.genre_features, report.GENRE_FEATURES_SQL),
     "explicit_share_by_genre": (jobs.explicit_share_by_genre, report.EXPLICIT_SHARE_BY_GENRE_SQL),
     "energy_extremes": (jobs.energy_extremes, report.ENERGY_EXTREMES_SQL),
     "danceability_extremes": (jobs.danceability_extremes, report.DANCEABILITY_EXTREMES_SQL),
+    "genre_extreme_songs": (jobs.genre_extreme_songs, report.GENRE_EXTREME_SONGS_SQL),
     "genre_key_shares": (jobs.genre_key_shares, report.GENRE_KEY_SHARES_SQL),
     "genre_key_profile": (jobs.genre_key_profile, report.GENRE_KEY_PROFILE_SQL),
     "genre_feature_means": (jobs.genre_feature_means, report.GENRE_FEATURE_MEANS_SQL),

@@ -154,3 +154,21 @@ def test_density_integrates_to_one(gf):
         dx = pts[1][1] - pts[0][1]
         assert len(pts) == 512
         assert abs(sum(d for _, _, d in pts) * dx - 1.0) < 0.02
+
+
+def test_extreme_songs(spark, cat):
+    extra = cat.features.where("track_id = 't1'")
+    extra = extra.replace(80.0, 300.0, ["tempo"]).union(extra.withColumn("energy", extra.energy * float("nan")))
+    wider = type(cat)(cat.listings, cat.artists, cat.albums, cat.tracks, cat.features.union(extra))
+    rows = report.genre_extreme_songs(wider, ["tempo", "energy"], k=2).where("genre = 'Doom Metal'").collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: r.rank):
+        got.setdefault((r.measure, r.side), []).append((r.track_id, r.value))
+    assert got == {
+        ("tempo", "low"): [("t1", 80.0), ("t3", 90.0)],
+        ("tempo", "high"): [("t1", 300.0), ("t4", 120.0)],
+        ("energy", "low"): [("t1", 0.25), ("t2", 0.5)],
+        ("energy", "high"): [("t3", 0.75), ("t2", 0.5)],
+    }
+    with pytest.raises(ValueError, match="unknown measures"):
+        report.genre_extreme_songs(cat, ["loud"])
