@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from riffbase.operators import payloads
-from riffbase.plans import catalog, changes, ingest, listings, quality, refresh, report, scrape
+from riffbase.plans import catalog, changes, ingest, listings, quality, refresh, report, scrape, sound
 from riffbase.session import current_folder, materialise, output_root, publish, run_folder
 from riffbase.sources.tables import load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
@@ -122,6 +122,20 @@ def approx_genre_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return report.approx_genre_quartiles(_gf(spark, folder))
 
 
+def related_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return sound.related_artists(load_catalog(spark, folder))
+
+
+def genre_by_sound(spark: SparkSession, folder: str) -> DataFrame:
+    return sound.genre_by_sound(load_catalog(spark, folder))
+
+
+def sound_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """As many groups of tracks as there are listed genres."""
+    genres = _listings(spark, folder).select("genre").distinct().count()
+    return sound.sound_groups(load_table(spark, folder, "track_features"), genres)
+
+
 def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, "report_refresh", lambda out: refresh.report_refresh(load_catalog(spark, folder), out))
 
