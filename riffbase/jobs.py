@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riffbase.operators import payloads
 from riffbase.plans import catalog, changes, ingest, listings, quality, refresh, report, scrape, sound
 from riffbase.session import current_folder, materialise, output_root, publish, run_folder
-from riffbase.sources.tables import load_catalog, load_table, read_saved, save_table
+from riffbase.sources.tables import Catalog, load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
 
 
@@ -136,6 +136,14 @@ def sound_groups(spark: SparkSession, folder: str) -> DataFrame:
     return sound.sound_groups(load_table(spark, folder, "track_features"), genres)
 
 
+def genre_samplers(spark: SparkSession, folder: str) -> DataFrame:
+    return sound.genre_samplers(load_catalog(spark, folder))
+
+
+def sound_variance_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return sound.sound_variance_levels(load_catalog(spark, folder))
+
+
 def report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, "report_refresh", lambda out: refresh.report_refresh(load_catalog(spark, folder), out))
 
@@ -328,6 +336,21 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes.catalog_changes(artists, ingest.album_ingest(artists, _accepted(spark, folder)), cat.artists, cat.albums)
 
 
+def missed_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.missed_artists(_listings(spark, folder), _artists(spark, folder), _accepted(spark, folder))
+
+
+def catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge what the landed answers hold with the saved catalogue; the merged tables become
+    current together when all are written."""
+    accepted, artists = _accepted(spark, folder), _artists(spark, folder)
+    albums = _cut(spark, ingest.album_ingest(artists, accepted))
+    tracks = _cut(spark, ingest.track_ingest(albums, accepted))
+    features = _cut(spark, ingest.audio_feature_ingest(tracks, accepted))
+    new = Catalog(_listings(spark, folder), artists, albums, tracks, features)
+    return _published(spark, "catalog_merge", lambda out: changes.catalog_merge(new, load_catalog(spark, folder), out))
+
+
 def album_request_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.album_request_worklist(_artists(spark, folder))
 
@@ -459,3 +482,8 @@ def band_name_scrape(spark: SparkSession, folder: str) -> DataFrame:
         return read_saved(spark, out, "band_names").select("genre", "artist_name")
 
     return _published(spark, "band_name_scrape", save)
+
+
+def plain_list_names(spark: SparkSession, folder: str) -> DataFrame:
+    pages = _pages(spark, folder)
+    return scrape.plain_list_names(pages, scrape.genre_list_urls(pages))

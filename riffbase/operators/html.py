@@ -22,6 +22,8 @@ Output columns (``ELEMENT_SCHEMA``), one row per element of a ``kind``:
 * ``layout``: ``layout`` (``div_col``, ``wikitable``, ``multicol``) and its count ``n``
 * ``cell``: a data cell of a ``wikitable``: ``table_no``, ``row_no``, ``col_no``,
   ``header``, ``text``
+* ``entry``: an ``li`` inside a ``ul``: ``pos`` and ``text`` without that of lists nested in it. Contents
+  and footer (ids ``toc`` and ``footer``) and what comes after the id ``See_also`` are left out
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ ELEMENT_SCHEMA = (
     "table_no int, row_no int, col_no int, header string, text string"
 )
 
-KINDS = ("ul_link", "div_col_link", "multicol_link", "layout", "cell")
+KINDS = ("ul_link", "div_col_link", "multicol_link", "layout", "cell", "entry")
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -48,16 +50,22 @@ LIST_SCOPE = frozenset(
     "h1 h2 h3 h4 h5 h6 section nav article aside header footer main figure".split()
 )
 TABLE_SCOPE = frozenset(["table", "html", "body"])
+LISTS = frozenset("ul ol dl menu dir".split())
+# Parts of a page whose lists hold no entries, and the heading after which none follow.
+NO_ENTRY_IDS = frozenset(["toc", "footer"])
+LAST_HEADING_ID = "See_also"
 MAX_COLSPAN = 1000
 MAX_ROWSPAN = 65534
 
 
 class _Element:
-    __slots__ = ("tag", "classes", "cell", "table", "row")
+    __slots__ = ("tag", "id", "classes", "cell", "table", "row", "entry")
 
-    def __init__(self, tag: str, classes: frozenset[str]):
+    def __init__(self, tag: str, name: str | None, classes: frozenset[str]):
         self.tag = tag
+        self.id = name
         self.classes = classes
+        self.entry: list[str] | None = None
         self.cell = None
         self.table = None
         self.row = None
@@ -108,6 +116,8 @@ class PageParser(HTMLParser):
         self.counts = {"div_col": 0, "wikitable": 0, "multicol": 0}
         self.tables: list[_Table] = []
         self.open_cells: list[_Cell] = []
+        self.entries: list[list[str]] = []
+        self.entries_ended = False
 
     # Tree maintenance -------------------------------------------------
     def _pop(self) -> None:
@@ -160,10 +170,13 @@ class PageParser(HTMLParser):
             if i >= 0:
                 self._pop_through(i)
             self._link(attr)
+        entry = self._entry() if tag == "li" and "entry" in self.kinds else None
+        self.entries_ended |= attr.get("id") == LAST_HEADING_ID
         if tag in VOID_TAGS:
             return
         classes = frozenset((attr.get("class") or "").split())
-        el = _Element(tag, classes)
+        el = _Element(tag, attr.get("id"), classes)
+        el.entry = entry
         if tag == "table":
             wikitable = "wikitable" in classes
             if wikitable:
@@ -205,6 +218,10 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open_cells:
             self.open_cells[-1].parts.append(data)
+        if self.entries:
+            inner = next((el for el in reversed(self.stack) if el.tag == "li" or el.tag in LISTS), None)
+            if inner is not None and inner.entry is not None:
+                inner.entry.append(data)
 
     # Helpers ----------------------------------------------------------
     def _open_row(self) -> list | None:
@@ -215,6 +232,13 @@ class PageParser(HTMLParser):
                 return None
         return None
 
+    def _entry(self) -> list[str] | None:
+        """A new entry for an ``li`` that starts here, if it is one."""
+        if self.entries_ended or not any(el.tag == "ul" for el in self.stack) or any(el.id in NO_ENTRY_IDS for el in self.stack):
+            return None
+        self.entries.append([])
+        return self.entries[-1]
+
     def _link(self, attr: dict[str, str | None]) -> None:
         li_at = -1
         in_ul = in_div_col = in_multicol = False
@@ -276,6 +300,8 @@ def parse_page(html: str | None, kinds: Iterable[str] = KINDS) -> list[dict]:
         if kind in kinds:
             for pos, (href, title) in enumerate(links, start=1):
                 out.append({"kind": kind, "pos": pos, "href": href, "title": title})
+    for pos, parts in enumerate(parser.entries, start=1):
+        out.append({"kind": "entry", "pos": pos, "text": "".join(parts)})
     if "layout" in kinds:
         for layout, n in parser.counts.items():
             if n > 0:

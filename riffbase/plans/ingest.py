@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from riffbase.functions.expressions import complete_release_date, key_label, params_map
 from riffbase.operators.payloads import album_items, album_track_items, feature_items, search_candidates, search_hits
 from riffbase.operators.relational import id_batches, keep_first, number_rows
+from riffbase.operators.similar_names import similar_names
 from riffbase.schemas import FEATURE_COLUMNS
 
 ALBUM_BATCH = 20
@@ -93,6 +94,20 @@ def artist_disambiguation(listings: DataFrame, accepted: DataFrame) -> DataFrame
     )
 
 
+def missed_artists(listings: DataFrame, artists: DataFrame, accepted: DataFrame, most_edits: int = 2) -> DataFrame:
+    """Catalogue artists with nearly the name of a listed band that resolved to none.
+
+    Hits of every search answer are suggested, not only those of the name's own search, at
+    most ``most_edits`` edits and less than a quarter of the name's characters away.
+    """
+    listed = listings.where(F.col("artist_name").isNotNull()).select("artist_name").distinct()
+    missed = listed.join(artists.select("artist_name"), "artist_name", "left_anti").select(F.col("artist_name").alias("name"))
+    hits = search_hits(accepted).where(F.col("artist_id").isNotNull() & F.col("name").isNotNull())
+    found = hits.select("artist_id", F.lower("name").alias("other")).distinct()
+    near = similar_names(missed, found.select("other").distinct(), most_edits).join(found, "other")
+    return near.select(F.col("name").alias("artist_name"), "artist_id", F.col("other").alias("found_name"), "edits")
+
+
 def album_request_worklist(artists: DataFrame) -> DataFrame:
     return artists.select(
         F.lit("artist_albums").alias("endpoint"),

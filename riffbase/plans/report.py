@@ -161,6 +161,16 @@ def danceability_extremes(gf: DataFrame, k: int = 3) -> DataFrame:
     return side("least", F.col("m").asc()).unionByName(side("most", F.col("m").desc()))
 
 
+def songs_per_genre(cat: Catalog, values: DataFrame) -> DataFrame:
+    """Each song once in each genre that lists its artist's name, with its ``values`` (one row
+    per ``track_id``): the songs of :func:`genre_features` without its repeats."""
+    songs = _complete(cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id"))
+    albums = _complete(cat.albums.select("album_id", "album_name", "release_date", "artist_id"))
+    owners = albums.join(cat.artists.select("artist_id", "artist_name"), "artist_id").select("album_id", "artist_id", "artist_name")
+    listed = cat.listings.where(F.col("genre").isNotNull()).select(display_genre("genre").alias("genre"), "artist_name").distinct()
+    return songs.drop("track_number", "explicit").join(values, "track_id").join(owners, "album_id").join(listed, "artist_name")
+
+
 def genre_extreme_songs(cat: Catalog, measures: Sequence[str] = ("tempo", "energy", "danceability"), k: int = 1) -> DataFrame:
     """The ``k`` songs with the lowest and the ``k`` with the highest value of each measure per
     genre, over the rows of :func:`genre_features`; ties go to the smaller track id.
@@ -173,11 +183,7 @@ def genre_extreme_songs(cat: Catalog, measures: Sequence[str] = ("tempo", "energ
     rows = _complete(cat.features.select("track_id", *FEATURE_COLUMNS))
     values = {m: F.when(~F.isnan(m), F.col(m)) for m in measures}
     ends = [a for m, v in values.items() for a in (F.min(v).alias(f"low_{m}"), F.max(v).alias(f"high_{m}"))]
-    songs = _complete(cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id"))
-    albums = _complete(cat.albums.select("album_id", "album_name", "release_date", "artist_id"))
-    owners = albums.join(cat.artists.select("artist_id", "artist_name"), "artist_id").select("album_id", "artist_name")
-    listed = cat.listings.where(F.col("genre").isNotNull()).select(display_genre("genre").alias("genre"), "artist_name").distinct()
-    chain = songs.join(rows.groupBy("track_id").agg(*ends), "track_id").join(owners, "album_id").join(listed, "artist_name")
+    chain = songs_per_genre(cat, rows.groupBy("track_id").agg(*ends))
 
     sides = [
         F.struct(F.lit(m).alias("measure"), F.lit(side).alias("side"), F.col(f"{side}_{m}").alias("value"), (F.col(f"{side}_{m}") * sign).alias("_order"))

@@ -173,3 +173,20 @@ def band_name_scrape(
     names = materialise(in_page.join(meta, "page_id").select("path_ord", "fetched_at", "page_id", "n_in_page", "genre", "name"))
     rows = number_rows(names, ["path_ord", "fetched_at", "page_id", "n_in_page"], "pos")
     return rows.select("genre", F.lower("name").alias("artist_name"), (F.col("pos") - 1).alias("ord"))
+
+
+def plain_list_names(pages: DataFrame, urls: DataFrame, host: str = HOST, junk: Sequence[str] | None = None) -> DataFrame:
+    """Names from genre list pages that have none of the three layouts, but plain lists.
+
+    A name is the text of a list entry up to its first bracket, whether it is a link or not.
+    Every page gives names here or in :func:`band_name_scrape`, never in both.
+    """
+    targets = urls.select(F.concat(F.lit(host), F.col("path")).alias("url"), "genre")
+    listed = pages.join(targets, "url").select("page_id", "genre", "html")
+    elements = page_elements(listed.select("page_id", "html"), ["entry", "layout"])
+    by_page = Window.partitionBy("page_id")
+    plain = elements.withColumn("layouts", F.count("layout").over(by_page)).where((F.col("layouts") == 0) & (F.col("kind") == "entry"))
+    name = F.regexp_replace(F.regexp_replace("text", r"(?s)[(\[].*", ""), r"(?U)^\s+|\s+$", "")
+    names = plain.select("page_id", "pos", name.alias("name")).where((F.col("name") != "") & not_junk("name", junk))
+    numbered = names.withColumn("pos", F.row_number().over(by_page.orderBy("pos")).cast("int"))
+    return numbered.join(listed.select("page_id", "genre"), "page_id").select("page_id", "pos", "genre", F.lower("name").alias("artist_name"))

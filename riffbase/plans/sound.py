@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riffbase.functions.expressions import display_genre
 from riffbase.operators.clusters import group_points
 from riffbase.operators.nearest import DECIMALS, nearest_neighbours
-from riffbase.plans.report import genre_feature_weights
+from riffbase.plans.report import genre_feature_weights, songs_per_genre
 from riffbase.schemas import FEATURE_MEASURES
 from riffbase.session import materialise
 from riffbase.sources.tables import Catalog
@@ -72,6 +72,12 @@ def related_artists(cat: Catalog, k: int = 10) -> DataFrame:
     return near.join(names, "related_id").select("artist_id", "rank", "related_id", "related_name", "distance")
 
 
+def _distance(a: Column, b: Column) -> Column:
+    """The rounded distance of two lists of numbers."""
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.round(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s)), DECIMALS)
+
+
 def genre_by_sound(cat: Catalog, block: int = GENRE_BLOCK) -> DataFrame:
     """The genre that each artist sounds most like, and whether it is listed there.
 
@@ -86,13 +92,9 @@ def genre_by_sound(cat: Catalog, block: int = GENRE_BLOCK) -> DataFrame:
     part = F.pmod(F.xxhash64("genre"), F.lit(max(blocks, 1))).alias("part")
     packed = genres.groupBy(part).agg(F.collect_list(F.struct("genre", "x")).alias("genres"))
 
-    def distance(genre: Column) -> Column:
-        squares = F.zip_with(genre["x"], F.col("x"), lambda a, b: (a - b) * (a - b))
-        return F.round(F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, s: total + s)), DECIMALS)
-
     artists = profiles.select("artist_id", "artist_name", x, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(blocks, 1) - 1))).alias("part"))
     met = artists.join(F.broadcast(packed) if blocks == 1 else packed, "part")
-    best = F.array_min(F.transform("genres", lambda g: F.struct(distance(g).alias("distance"), g["genre"].alias("genre"))))
+    best = F.array_min(F.transform("genres", lambda g: F.struct(_distance(g["x"], F.col("x")).alias("distance"), g["genre"].alias("genre"))))
     nearest = met.groupBy("artist_id", "artist_name").agg(F.min(best).alias("best")).select("artist_id", "artist_name", "best.genre", "best.distance")
     listed = cat.listings.select("artist_name", display_genre("genre").alias("genre")).distinct().withColumn("_listed", F.lit(True))
     found = nearest.join(listed, ["artist_name", "genre"], "left")
@@ -106,3 +108,61 @@ def sound_groups(features: DataFrame, k: int) -> DataFrame:
     x = F.transform(scaled(deviations(sounds)), lambda v: F.round(v, 9))
     points = materialise(sounds.select(F.col("track_id").alias("id"), x.alias("x")))
     return group_points(points, max(k, 1)).select(F.col("id").alias("track_id"), F.col("grp").alias("group"))
+
+
+def genre_samplers(cat: Catalog, k: int = 10) -> DataFrame:
+    """``k`` songs per genre that show its breadth: first the one nearest to the genre's mean,
+    then always the one farthest from those already picked. Ties go to the smaller track id.
+
+    Each pick is one aggregate over the songs, combined before its shuffle. The picks are a
+    table of one row per genre with at most ``k`` songs, joined to the songs again for the next.
+    """
+    sounds = materialise(track_sounds(cat.features))
+    x = scaled(deviations(sounds)).alias("x")
+    songs = songs_per_genre(cat, sounds.select("track_id", x)).select("genre", "track_id", "track_name", "artist_name", "x")
+    songs = materialise(songs)
+    width = len(songs.first().x) if not songs.isEmpty() else 0
+    means = songs.groupBy("genre").agg(F.array(*[F.avg(F.col("x")[i]) for i in range(width)]).cast("array<double>").alias("mean"))
+    song = F.struct("track_id", "track_name", "artist_name", "x")
+    near = songs.join(means, "genre").withColumn("distance", _distance(F.col("x"), F.col("mean")))
+    first = near.groupBy("genre").agg(F.min(F.struct("distance", song.alias("song"))).alias("p"))
+    picks = materialise(first.select("genre", F.array(F.struct("p.song", "p.distance")).alias("picks")))
+    for _ in range(k - 1):
+        left = songs.join(picks, "genre").where(~F.array_contains("picks.song.track_id", F.col("track_id")))
+        apart = F.array_min(F.transform("picks", lambda p: _distance(p["song"]["x"], F.col("x"))))
+        best = left.groupBy("genre").agg(F.min(F.struct((-apart).alias("away"), song.alias("song"))).alias("p"))
+        added = F.when(F.col("p").isNotNull(), F.array(F.struct("p.song", F.abs("p.away").alias("distance")))).otherwise(F.array().cast(picks.schema["picks"].dataType))
+        picks = materialise(picks.join(best, "genre", "left").select("genre", F.concat("picks", added).alias("picks")))
+    rows = picks.select("genre", F.posexplode("picks").alias("pos", "p"))
+    return rows.select("genre", (F.col("pos") + 1).cast("int").alias("rank"), "p.song.track_id", "p.song.track_name", "p.song.artist_name", "p.distance")
+
+
+def sound_variance_levels(cat: Catalog) -> DataFrame:
+    """How much of each measure's variation lies between genres, between the artists of a
+    genre, between an artist's albums and between an album's songs.
+
+    The sum of squares between the groups of a level is that of their means, each counted for
+    all its songs, less that of the level above. Sums of the finest groups are enough for all.
+    """
+    songs = materialise(songs_per_genre(cat, track_sounds(cat.features)).select("genre", "artist_id", "album_id", *FEATURE_MEASURES))
+    ends = songs.agg(F.count(F.lit(1)).alias("n"), *[f(m).alias(f"{n}_{m}") for m in FEATURE_MEASURES for n, f in (("mean", F.avg), ("lo", F.min), ("hi", F.max))]).first()
+    # Around the overall mean the sums stay small, and so do their rounding errors.
+    around = {m: F.col(m) - F.lit(ends[f"mean_{m}"]) for m in FEATURE_MEASURES}
+    levels = ["genre", "artist_id", "album_id"]
+    sums = songs.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), *[F.sum(v).alias(m) for m, v in around.items()], *[F.sum(v * v).alias(f"all_{m}") for m, v in around.items()])
+    parts = []
+    for depth in (3, 2, 1):
+        if depth < 3:
+            sums = sums.groupBy(*levels[:depth]).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for m in FEATURE_MEASURES for c in (m, f"all_{m}")])
+        sums = materialise(sums)
+        squares = [F.sum(F.col(m) * F.col(m) / F.col("n")).alias(m) for m in FEATURE_MEASURES]
+        parts.append(sums.agg(*squares, *[F.sum(f"all_{m}").alias(f"all_{m}") for m in FEATURE_MEASURES]).first())
+    rows = []
+    for m in FEATURE_MEASURES:
+        albums, artists, genres = (p[m] for p in parts)
+        total, lo, hi = parts[0][f"all_{m}"], ends[f"lo_{m}"], ends[f"hi_{m}"]
+        if total and hi - lo > 1e-12 * max(abs(lo), abs(hi)):
+            rows.append((m, ends["n"], genres / total, (artists - genres) / total, (albums - artists) / total, (total - albums) / total))
+        else:
+            rows.append((m, ends["n"], None, None, None, None))
+    return songs.sparkSession.createDataFrame(rows, "measure string, n long, genre_share double, artist_share double, album_share double, track_share double")

@@ -6,7 +6,9 @@ import random
 import pytest
 
 from riffbase.operators.payloads import accepted_responses
+from riffbase.operators.similar_names import similar_names
 from riffbase.plans import changes, ingest, listings
+from riffbase.sources.tables import Catalog, read_saved
 
 
 @pytest.mark.parametrize("block", [2, 64])
@@ -63,3 +65,82 @@ def test_changes_between_two_catalogues(spark):
     assert {r.artist_name: tuple(r)[1:] for r in changes.catalog_changes(*new, *saved).collect()} == want
     other = {"new": "lost", "lost": "new", "kept": "kept"}
     assert {r.artist_name: tuple(r)[1:] for r in changes.catalog_changes(*saved, *new).collect()} == {n: (other[s], b, a, c) for n, (s, a, b, c) in want.items()}
+
+
+def edits_between(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+@pytest.mark.parametrize("most", [0, 1, 2, 3])
+def test_similar_names_equal_comparing_all_pairs(spark, most):
+    rng = random.Random(most)
+    names = {"".join(rng.choice("abé ") for _ in range(rng.randint(0, 16))) for _ in range(150)} | {"ash fall", "𝔸shfall ", "x" * 300}
+    others = {"".join(rng.choice("abé ") for _ in range(rng.randint(0, 16))) for _ in range(150)} | {"ashfall", "𝔸shfall", "x" * 299 + "y"}
+    for n in rng.sample(sorted(names), 80):  # copies with a few errors
+        letters = list(n)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, len(letters))
+            letters[at : at + rng.randint(0, 1)] = rng.choice(["", "c", "é"])
+        others.add("".join(letters))
+    found = similar_names(spark.createDataFrame([(n,) for n in names], "name string"), spark.createDataFrame([(n,) for n in others], "other string"), most).collect()
+    want = {(a, b, e) for a in names for b in others if abs(len(a) - len(b)) <= most and (e := edits_between(a, b)) <= most and 4 * e < len(a)}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_names_that_resolved_to_none(spark):
+    hits = [("ashfall", "1", "Ashfall"), ("ashfall", "2", "Ashfal"), ("other", "3", "BRIMSTONE"), ("other", "4", None), ("other", None, "brimstone"), ("third", "3", "Brimstone")]
+    bodies = {}
+    for key, i, name in hits:
+        bodies.setdefault(key, []).append({"id": i, "name": name})
+    rows = [("search", key, 1, 200, json.dumps({"artists": {"items": items}})) for key, items in bodies.items()]
+    landed = spark.createDataFrame(rows, "endpoint string, request_key string, attempt int, status int, body string").selectExpr("*", "timestamp'2023-02-01' as received_at")
+    names = ["ashfall", "brimstone ", "brímstone", "brimstone ", "cinder", None, ""]
+    listed = spark.createDataFrame([("g", n, i) for i, n in enumerate(names)], "genre string, artist_name string, ord long")
+    artists = spark.createDataFrame([("1", "ashfall")], "artist_id string, artist_name string")
+    found = ingest.missed_artists(listed, artists, accepted_responses(landed)).collect()
+    assert sorted(map(tuple, found)) == [("brimstone ", "3", "brimstone", 1), ("brímstone", "3", "brimstone", 1)]
+
+
+def test_merge_takes_each_album_from_the_fuller_side(spark, tmp_path):
+    def side(artists, albums, tracks, features):
+        return Catalog(
+            None,
+            spark.createDataFrame([(*r, i) for i, r in enumerate(artists)], "artist_id string, artist_name string, ord long"),
+            spark.createDataFrame([(*r, i) for i, r in enumerate(albums)], "album_id string, album_name string, artist_id string, ord long").selectExpr("album_id", "album_name", "date'2001-01-01' as release_date", "artist_id", "ord"),
+            spark.createDataFrame([(t, t, 1, False, a) for t, a in tracks], "track_id string, track_name string, track_number int, explicit boolean, album_id string"),
+            spark.createDataFrame([(t, 0.5) for t in features], "track_id string, energy double"),
+        )
+
+    saved = side(
+        [("s1", "ash"), ("s2", "ash"), ("s3", "bare"), ("s4", "old")],
+        [("a1", "One", "s1"), ("a2", "Two", "s1"), ("a3", "One", "s2"), ("a4", "Same", "s1"), ("a5", "Lost", "absent"), ("a6", "Old", "s4")],
+        [("t1", "a1"), ("t2", "a3"), ("t3", "a2"), ("t4", "a4")],
+        ["t1", "t1", "t1"],
+    )
+    new = side(
+        [("n1", "ash"), ("n2", "bare"), ("n3", "fresh")],
+        [("b1", "One", "n1"), ("b2", "Two", "n1"), ("b4", "Same", "n1"), ("b5", "one", "n1")],
+        [("u1", "b1"), ("u2", "b1"), ("u3", "b1"), ("u4", "b2"), ("u5", "b2"), ("u6", "b4")],
+        [],
+    )
+    out = str(tmp_path / "merged")
+    found = {(r.source, r.album_id): (r.artist_id, r.artist_name, r.tracks, r.featured) for r in changes.catalog_merge(new, saved, out).collect()}
+    assert found == {
+        ("saved", "a1"): ("s1", "ash", 1, 1),
+        ("saved", "a3"): ("s2", "ash", 1, 0),
+        ("saved", "a6"): ("s4", "old", 0, 0),
+        ("new", "b2"): ("n1", "ash", 2, 0),
+        ("new", "b4"): ("n1", "ash", 1, 0),
+        ("new", "b5"): ("n1", "ash", 0, 0),
+    }
+    read = lambda name, key: [r[key] for r in read_saved(spark, out, name).orderBy("ord").collect()]
+    assert read("artists", "artist_id") == ["n1", "n2", "n3", "s1", "s2", "s4"]
+    assert read("albums", "album_id") == ["b2", "b4", "b5", "a1", "a3", "a6"]
+    assert read("tracks", "track_id") == ["u4", "u5", "u6", "t1", "t2"]
+    assert read_saved(spark, out, "tracks").columns == ["track_id", "track_name", "track_number", "explicit", "album_id", "ord"]
+    assert read_saved(spark, out, "audio_features").count() == 3

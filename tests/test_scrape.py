@@ -110,3 +110,29 @@ def test_footnote_links_inside_list_items_count(spark):
     html = '<ul><li><a href="/wiki/A" title="A">A</a><sup class="reference"><a href="#cite_note-1">[1]</a></sup><li><a href="/wiki/B">B</a></ul>'
     got = [(r["pos"], r["href"]) for r in scrape.list_item_links(pages(spark, [("/p", html)])).orderBy("pos").collect()]
     assert got == [(1, "/wiki/A"), (2, "#cite_note-1"), (3, "/wiki/B")]
+
+
+def test_names_of_plain_lists(spark):
+    html = """<ul id="toc"><li>Contents</ul><div id="footer"><ul><li>Privacy</ul></div>
+    <ul><li><a href="/x" title="T">Ash &amp; Fall</a> (band) more<li>&nbsp;CINDER[1]&nbsp;
+    <li>ISBN<li>(nothing)<li>Parent <ul><li>Child<ol><li>Deep</ol></ul> Band<li><b>Br<i>im</i></b></li></ul>
+    <ol><li>Numbered</ol><h2 id="See_also">See also</h2><ul><li>Later</ul>"""
+    df = pages(
+        spark,
+        [
+            ("/wiki/Lists_of_metal_bands", '<ul><li><a href="/wiki/List_of_doom_metal_bands">d</a><li><a href="/wiki/List_of_labels">l</a><li><a href="/wiki/List_of_x_bands">x</a></ul>'),
+            ("/wiki/List_of_doom_metal_bands", html),
+            ("/wiki/List_of_doom_metal_bands", "<ul><li>Copy</ul>"),
+            ("/wiki/List_of_labels", "<ul><li>Label"),
+            ("/wiki/List_of_x_bands", DIV_COL + "<ul><li>Not plain</ul>"),
+            ("/wiki/Unlinked", "<ul><li>Nobody</ul>"),
+        ],
+    )
+    urls = scrape.genre_list_urls(df)
+    rows = scrape.plain_list_names(df, urls).orderBy("page_id", "pos").collect()
+    assert [(r.genre, r.pos, r.artist_name) for r in rows] == [
+        ("doom_metal", 1, "ash & fall"), ("doom_metal", 2, "cinder"), ("doom_metal", 3, "parent  band"),
+        ("doom_metal", 4, "child"), ("doom_metal", 5, "deep"), ("doom_metal", 6, "brim"),
+        ("doom_metal", 1, "copy"), (None, 1, "label"),
+    ]
+    assert not {r.artist_name for r in rows} & {r.artist_name for r in scrape.band_name_scrape(df, urls).collect()}

@@ -147,3 +147,67 @@ def test_catalogues_without_sounds(spark, tables):
     assert sound.related_artists(none).count() == 0 and sound.genre_by_sound(none).count() == 0
     unlisted = Catalog(cat.listings.limit(0), cat.artists, cat.albums, cat.tracks, cat.features)
     assert sound.genre_by_sound(unlisted).count() == 0
+
+
+@pytest.fixture(scope="module")
+def genre_songs(tables):
+    """Per genre its songs with artist, album and mean sound, from the fact table."""
+    from riffbase.plans.report import genre_features
+
+    cat, rows, *_ = tables
+    found = {}
+    for r in genre_features(cat).select("genre", "track_id", "artist_id", "album_id").distinct().collect():
+        found.setdefault(r.genre, {})[r.track_id] = (r.artist_id, r.album_id, np.mean(rows[r.track_id], axis=0))
+    return found
+
+
+def test_samplers_go_from_the_typical_song_to_the_least_alike(tables, genre_songs):
+    cat, rows, *_ = tables
+    sd = np.std([np.mean(r, axis=0) for r in rows.values()], axis=0)
+    got = {}
+    for r in sorted(sound.genre_samplers(cat, 5).collect(), key=lambda r: r.rank):
+        got.setdefault(r.genre, []).append((r.track_id, r.distance))
+    assert got.keys() == genre_songs.keys()
+    for genre, songs in genre_songs.items():
+        ids = sorted(songs)
+        x = np.array([songs[i][2] for i in ids]) / sd
+        away = np.round(np.sqrt(((x - x.mean(axis=0)) ** 2).sum(axis=1)), 6)
+        best, want, nearest = int(away.argmin()), [], np.full(len(ids), np.inf)
+        distance = away[best]
+        for _ in range(min(5, len(ids))):
+            want.append((ids[best], distance))
+            nearest = np.minimum(nearest, np.round(np.sqrt(((x - x[best]) ** 2).sum(axis=1)), 6))
+            nearest[best] = -1
+            best = int(nearest.argmax())
+            distance = nearest[best]
+        assert [i for i, _ in got[genre]] == [i for i, _ in want]
+        assert [d for _, d in got[genre]] == pytest.approx([d for _, d in want], abs=2e-6)
+
+
+def test_shares_of_variation(tables, genre_songs):
+    entries = [(g, a, b, x) for g, songs in genre_songs.items() for a, b, x in songs.values()]
+    x = np.array([e[3] for e in entries])
+
+    def means(depth):
+        groups = {}
+        for i, e in enumerate(entries):
+            groups.setdefault(e[:depth], []).append(i)
+        out = np.zeros_like(x)
+        for places in groups.values():
+            out[places] = x[places].mean(axis=0)
+        return out
+
+    levels = [means(0), means(1), means(2), means(3), x]
+    total = ((x - levels[0]) ** 2).sum(axis=0)
+    want = np.array([((b - a) ** 2).sum(axis=0) / total for a, b in zip(levels, levels[1:])])
+    got = {r.measure: tuple(r)[1:] for r in sound.sound_variance_levels(tables[0]).collect()}
+    for i, m in enumerate(FEATURE_MEASURES):
+        assert got[m][0] == len(entries)
+        assert got[m][1:] == pytest.approx(want[:, i], abs=1e-9) and sum(got[m][1:]) == pytest.approx(1)
+
+
+def test_samplers_and_shares_without_songs(tables):
+    cat = tables[0]
+    none = Catalog(cat.listings.limit(0), cat.artists, cat.albums, cat.tracks, cat.features)
+    assert sound.genre_samplers(none).count() == 0
+    assert {tuple(r)[1:] for r in sound.sound_variance_levels(none).collect()} == {(0, None, None, None, None)}
