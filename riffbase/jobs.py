@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riffbase.operators import payloads
 from riffbase.plans import catalog, changes, ingest, listings, quality, refresh, report, scrape, sound
-from riffbase.session import current_folder, materialise, output_root, publish, run_folder
+from riffbase.session import current_folder, materialise, output_root, publish
 from riffbase.sources.tables import Catalog, load_catalog, load_table, read_saved, save_table
 from riffbase.streaming import jobs as streams
 
@@ -266,12 +267,15 @@ def suspect_listing_names(spark: SparkSession, folder: str) -> DataFrame:
     return _saved(spark, "suspect_listing_names", listings.suspect_listing_names(_listings(spark, folder)), "suspect_listings")
 
 
+def _stream_root(spark: SparkSession, job: str, folder: str) -> str:
+    """The fixed place of a stream's table and checkpoint, one for each source folder."""
+    return f"{output_root(spark, job)}/{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def stream_genre_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "stream_genre_listing_counts")
-    query = streams.genre_listing_counts_stream(
-        spark, folder, f"{root}/table", f"{root}/checkpoint"
-    )
-    query.awaitTermination()
+    """Take in what has landed since the last call and return the table as it is now."""
+    root = _stream_root(spark, "stream_genre_listing_counts", folder)
+    streams.genre_listing_counts_stream(spark, folder, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return streams.genre_listing_counts(spark, f"{root}/table")
 
 
@@ -423,11 +427,9 @@ def full_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_accepted_responses(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "stream_accepted_responses")
-    query = streams.accepted_responses_stream(
-        spark, folder, f"{root}/table", f"{root}/checkpoint"
-    )
-    query.awaitTermination()
+    """Take in what has landed since the last call and return the table as it is now."""
+    root = _stream_root(spark, "stream_accepted_responses", folder)
+    streams.accepted_responses_stream(spark, folder, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return streams.accepted_table(spark, f"{root}/table")
 
 

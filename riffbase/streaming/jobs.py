@@ -7,9 +7,9 @@
   current while scraped listings arrive, from counts per (genre, name) pair, so a
   name repeated in later batches is counted once.
 
-Each micro-batch is reduced on its own and written (:mod:`riffbase.streaming.updates`);
-reading reduces the written rows once more. No state is kept between batches.
-Rerunning with the same checkpoint resumes after the last committed batch.
+Each micro-batch is reduced on its own and merged into a table by key
+(:mod:`riffbase.streaming.updates`); reading reduces the written rows once more.
+Rerunning with the same table and checkpoint resumes after the last committed batch.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riffbase import schemas
-from riffbase.streaming.updates import read_updates, start_updates
+from riffbase.streaming.updates import MERGE_EVERY, read_updates, start_updates
 
 ACCEPTED_KEYS = ["endpoint", "request_key"]
 ACCEPTED_VALUES = ["attempt", "received_at", "body"]
@@ -50,10 +50,10 @@ def _pair_counts(rows: DataFrame) -> DataFrame:
 
 
 def accepted_responses_stream(
-    spark: SparkSession, folder: str, root: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
+    spark: SparkSession, folder: str, root: str, checkpoint: str, available_now: bool = True, max_files: int | None = None, merge_every: int = MERGE_EVERY
 ) -> StreamingQuery:
     rows = read_stream(spark, folder, "api_responses", max_files)
-    return start_updates(rows.where(F.col("status").between(200, 299)), _best_answers, root, checkpoint, available_now)
+    return start_updates(rows.where(F.col("status").between(200, 299)), _best_answers, ACCEPTED_SCHEMA, root, checkpoint, available_now, merge_every)
 
 
 def accepted_table(spark: SparkSession, root: str) -> DataFrame:
@@ -61,10 +61,10 @@ def accepted_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_listing_counts_stream(
-    spark: SparkSession, folder: str, root: str, checkpoint: str, available_now: bool = True, max_files: int | None = None
+    spark: SparkSession, folder: str, root: str, checkpoint: str, available_now: bool = True, max_files: int | None = None, merge_every: int = MERGE_EVERY
 ) -> StreamingQuery:
     rows = read_stream(spark, folder, "band_listings", max_files)
-    return start_updates(rows.withColumn("n", F.lit(1)), _pair_counts, root, checkpoint, available_now)
+    return start_updates(rows.withColumn("n", F.lit(1)), _pair_counts, PAIR_SCHEMA, root, checkpoint, available_now, merge_every)
 
 
 def genre_listing_counts(spark: SparkSession, root: str) -> DataFrame:
