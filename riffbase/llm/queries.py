@@ -27,7 +27,7 @@ from riffbase.llm import (
     repeats,
     tokens,
 )
-from riffbase.session import run_folder
+from riffbase.session import materialise, run_folder
 from riffbase.sources.tables import table_path
 
 
@@ -133,8 +133,9 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of documents with passages of 50 or more words that are at least 80 % alike."""
-    found = passages.fuzzy_passages(_table(spark, folder, "documents"), min_words=50, similarity=0.8)
+    """Pairs of documents with passages of 50 or more words that are at least 80 % alike, and
+    the class of each; members of a class are alike even where they are no pair."""
+    found = passages.passage_classes(materialise(passages.fuzzy_passages(_table(spark, folder, "documents"), min_words=50, similarity=0.8)))
     return found.withColumnsRenamed({"a": "doc_id", "b": "other_doc_id", "first_a": "first", "last_a": "last", "first_b": "other_first", "last_b": "other_last"})
 
 
