@@ -257,10 +257,15 @@ def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     entries = entries.union(known.where("size > 1").select(F.xxhash64("g"), F.lit(0), "id", "n", "part"))
     entries = materialise(entries)
     open_shingles = entries.groupBy("shingle").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("shingle")
-    left = entries.join(open_shingles, "shingle")
+    # Connected parts are paired first, so members of one part never meet each other.
+    left = materialise(entries.join(open_shingles, "shingle"))
+    parts = left.groupBy("shingle", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    others = parts.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("part", "least", "most")])
+    near = (F.col("part") < F.col("part_")) & (100 * F.col("most") >= percent * F.col("least_")) & (100 * F.col("most_") >= percent * F.col("least"))
+    both = parts.alias("p").join(others.alias("o"), (F.col("p.shingle") == F.col("o.shingle")) & near).select("p.shingle", "part", "part_")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("at", "id", "n", "part")])
-    apart = (F.col("part") < F.col("part_")) & can_link(F.col("n"), F.col("at"), F.col("n_"), F.col("at_"), percent)
-    rest = left.join(right, (left["shingle"] == right["shingle"]) & apart).select(F.col("id").alias("a"), F.col("id_").alias("b"))
+    rest = both.join(left, ["shingle", "part"]).join(right, ["shingle", "part_"])
+    rest = rest.where(can_link(F.col("n"), F.col("at"), F.col("n_"), F.col("at_"), percent)).select(F.col("id").alias("a"), F.col("id_").alias("b"))
     more = materialise(verify(materialise(prefixes_fit(rest, sets, percent)), docs, k, percent))
     # Rows that repeat an id tie the classes of their texts together.
     same_id = filled.join(classes, [*key, "prefix_key"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
