@@ -39,6 +39,9 @@ from riffbase.session import materialise
 
 SHINGLE = 8
 
+# Suffixes that a task compares at a time, about 200 bytes each.
+CHUNK = 200_000
+
 # Suffixes looked at on each side before all stretches around a key are counted.
 NEIGHBOURS = 12
 
@@ -114,8 +117,9 @@ def most_words_back(doc: np.ndarray, key: np.ndarray, back: np.ndarray, n_back:
     return most
 
 
-def _compare(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    """Repeated ranges of sorted suffixes, and the keys that are left open."""
+def _compare(rows: pa.RecordBatch, min_words: int, goes_back: bool, goes_on: bool) -> pa.RecordBatch:
+    """Repeated ranges of sorted suffixes, and the keys that are left open. The first key may
+    have further suffixes before these rows (``goes_back``), and the last one after them."""
     doc, at, key, n_onward, n_back = (rows.column(c).to_numpy() for c in ("doc_id", "at", "key", "n_onward", "n_back"))
     onward, back = _matrix(rows.column("onward")), _matrix(rows.column("back"))
     before, after, _ = other_neighbours(doc)
@@ -141,8 +145,7 @@ def _compare(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     i = np.flatnonzero(able & later)
     left, right = match(i, smallest[i])
     whole = (left == most_back[i]) & (right == most_onward[i])
-    # The first and the last key may go on beyond this partition.
-    left_open = [key[:1], key[-1:], key[i[~whole]]]
+    left_open = [key[: int(goes_back)], key[len(key) - int(goes_on) :], key[i[~whole]]]
     found = [(i[whole], left[whole], right[whole])]
     for step in (before, after):
         i = np.flatnonzero(able & ~later)
@@ -173,14 +176,26 @@ def _compare(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*arrays, pa.concat_arrays([pa.nulls(len(i), pa.int64()), pa.array(keys)])], names=FOUND.names)
 
 
-def compare_suffixes(suffixes: DataFrame, min_words: int) -> DataFrame:
-    """Sort suffixes into ranges of one order and compare them there."""
+def compare_suffixes(suffixes: DataFrame, min_words: int, chunk: int = CHUNK) -> DataFrame:
+    """Sort suffixes into ranges of one order and compare them there, about ``chunk`` at a
+    time. A chunk ends where a key ends, or within a key that fills a whole chunk."""
     row_type = to_arrow_schema(suffixes.schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), row_type)
-        if table.num_rows:
-            yield _compare(table.combine_chunks().to_batches()[0], min_words)
+        held: list[pa.RecordBatch] = []
+        goes_back = True  # the task before may hold the same key
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) < chunk:
+                continue
+            rows = pa.Table.from_batches(held, row_type).combine_chunks().to_batches()[0]
+            key = rows.column("key").to_numpy()
+            cut = int(np.flatnonzero(key != key[-1])[-1]) + 1 if key[0] != key[-1] else 0
+            yield _compare(rows.slice(0, cut or len(key)), min_words, goes_back, not cut)
+            held, goes_back = [rows.slice(cut)] if cut else [], not cut
+        rows = pa.Table.from_batches(held, row_type)
+        if rows.num_rows:
+            yield _compare(rows.combine_chunks().to_batches()[0], min_words, goes_back, True)
 
     order = ["key", "onward", "back", "doc_id", "at"]
     n = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -213,7 +228,7 @@ def repeated_stretches(suffixes: DataFrame, min_words: int) -> DataFrame:
     return stretches.join(shared, "stretch").select("doc_id", "first", (F.col("first") + min_words).alias("last"), (F.col("least") < F.col("doc_id")).alias("later"))
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = 50, chunk: int = CHUNK) -> DataFrame:
     """Word ranges of ``docs`` (``doc_id``, ``text``) that stand in another document too.
 
     Returns ``doc_id``, ``first``, ``last`` (exclusive) and ``later``. A passage is given for
@@ -221,7 +236,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     id too, so removing them loses no passage. The others hold words that are not in those.
     """
     suffixes = sparse_suffixes(docs, min_words)
-    found = compare_suffixes(suffixes, min_words)
+    found = compare_suffixes(suffixes, min_words, chunk)
     left_open = found.where("open is not null").select(F.col("open").alias("key")).distinct()
     rest = repeated_stretches(suffixes.join(left_open, "key", "left_semi"), min_words)
     ranges = materialise(found.where("open is null").drop("open").union(rest).distinct())
