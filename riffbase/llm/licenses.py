@@ -1,8 +1,9 @@
 """License scans: an exact set-similarity join of text blocks with license notices.
 
 A document is cut into overlapping blocks of words, each twice as long as the
-longest notice, so that every notice lies whole in some block. A block matches a
-notice when it holds at least ``threshold`` of the notice's distinct words. All
+notice sought, so that every notice lies whole in some block. Notices of about the same
+length (within a factor of two) share their blocks, those of the longest. A block matches
+a notice when it holds at least ``threshold`` of the notice's distinct words. All
 such pairs are found, without comparing every block with every notice:
 
 * words of the notices are ordered by the number of blocks of the whole corpus that
@@ -18,7 +19,8 @@ other; the same join finds their blocks, and their exact places are then looked
 in these blocks only.
 
 A null or empty text has no words and no matches. Repeated rows are scanned alike.
-Notices are a parameter of at most ``MAX_WORDS`` distinct words.
+Notices are a parameter of at most ``MAX_WORDS`` distinct words; :func:`read_notices` takes
+them from a table.
 """
 
 from __future__ import annotations
@@ -32,24 +34,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riffbase.llm.license_texts import LICENSES, NAMES, NOTICES
 from riffbase.llm.text import Words, find_words, pieces, text_bytes
 
 # Names of licenses, by label.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Opening words of common license notices, by label.
-NOTICES = {
-    "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "apache-notice": "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License",
-    "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "bsd-notice": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "public-domain": "This is free and unencumbered software released into the public domain",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "all-rights-reserved": "All rights reserved",
-}
-
 MAX_WORDS = 100_000
 
 MATCH_SCHEMA = (
@@ -163,37 +153,66 @@ def phrase_places(words: Words, hashes: np.ndarray, b: Blocks, blocks: np.ndarra
     return at
 
 
-def count_block_words(docs: DataFrame, t: Templates) -> dict[int, int]:
-    """In how many blocks of all documents each vocabulary word stands."""
+def count_block_words(docs: DataFrame, templates: list[Templates]) -> list[dict[int, int]]:
+    """For each of ``templates``, in how many blocks of all documents each vocabulary word stands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(t.vocabulary), np.int64)
+        totals = [np.zeros(len(t.vocabulary), np.int64) for t in templates]
         for _, data, offsets in pieces(batches):
             words = find_words(data, offsets)
-            total += np.bincount(find_blocks(words, words.hashes(), t).codes % len(total), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total[t.ranks])], names=["word", "n"])
-
-    counts = docs.select("text").mapInArrow(run, "word int, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"]: r["n"] for r in counts.collect()}  # one row per word of the notices
-
-
-def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
+            hashes = words.hashes()
+            for t, total in zip(templates, totals):
+                total += np.bincount(find_blocks(words, hashes, t).codes % len(total), minlength=len(total))
+        for i, (t, total) in enumerate(zip(templates, totals)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(total), i, np.int32)), pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total[t.ranks])], names=["class", "word", "n"])
+
+    counts = docs.select("text").mapInArrow(run, "class int, word int, n long").groupBy("class", "word").agg(F.sum("n").alias("n"))
+    found: list[dict[int, int]] = [{} for _ in templates]
+    for r in counts.collect():  # one row per word of the notices
+        found[r["class"]][r["word"]] = r["n"]
+    return found
+
+
+def read_notices(table: DataFrame) -> dict[str, str]:
+    """The ``text`` of each ``label``. Every notice has a word, so more rows than ``MAX_WORDS`` cannot be scanned for."""
+    rows = table.where("label is not null and text is not null").select("label", "text").limit(MAX_WORDS + 1).collect()
+    if len(rows) > MAX_WORDS:
+        raise ValueError(f"more than {MAX_WORDS} notices")
+    return {r["label"]: r["text"] for r in sorted(rows)}
+
+
+def template_classes(phrases: Mapping[str, str], notices: Mapping[str, str], threshold: float) -> list[tuple[dict, dict, float]]:
+    """Phrases and notices by length, each class within a factor of two."""
+    classes: dict[int, tuple[dict, dict, float]] = {}
+    for part, texts in enumerate((phrases, notices)):
+        for label, text in texts.items():
+            length = max(len(word_hashes(text)), 1).bit_length()
+            classes.setdefault(length, ({}, {}, threshold))[part][label] = text
+    return [classes[length] for length in sorted(classes)]
+
+
+def scan_licenses(
+    docs: DataFrame, phrases: Mapping[str, str] = {**PHRASES, **NAMES}, notices: Mapping[str, str] = {**NOTICES, **LICENSES}, threshold: float = 0.8
+) -> DataFrame:
     """License names and notices in each document (``doc_id``, ``text``).
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (label and first word of every place)
     and ``notices`` (label, word range of the block and share of the notice's words).
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    t = build_templates(phrases, notices, threshold, count_block_words(texts, build_templates(phrases, notices, threshold)))
+    classes = template_classes(phrases, notices, threshold)
+    templates = [build_templates(*c, count) for c, count in zip(classes, count_block_words(texts, [build_templates(*c) for c in classes]))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in pieces(batches):
             words = find_words(data, offsets)
             hashes = words.hashes()
-            b = find_blocks(words, hashes, t)
             named: list[list] = [[] for _ in range(rows.num_rows)]
             noticed: list[list] = [[] for _ in range(rows.num_rows)]
-            if len(b.codes):
+            for t in templates:
+                b = find_blocks(words, hashes, t)
+                if not len(b.codes):
+                    continue
                 block, which, shared = join_blocks(b, t)
                 for number, phrase in t.phrases.items():
                     for at in phrase_places(words, hashes, b, block[which == number], phrase, 2 * t.stride):

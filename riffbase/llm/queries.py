@@ -72,18 +72,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """License names and notices that each document carries."""
+    """License names, notices and whole licenses that each document carries. The columns of the
+    base count the names of three licenses alone."""
     found = licenses.scan_licenses(_table(spark, folder, "documents"))
-    places = F.col("phrases.first")
-    base, notices = F.array_distinct("phrases.label"), F.array_distinct("notices.label")
+    found = found.withColumn("base", F.filter("phrases", lambda p: p["label"].isin(*licenses.PHRASES)))
+    places = F.col("base.first")
+    base, others = F.array_distinct("base.label"), F.array_union("phrases.label", "notices.label")
     return found.select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
-        F.size("phrases").cast("long").alias("n_base"),
+        F.size("base").cast("long").alias("n_base"),
         F.array_min(places).cast("long").alias("first_word"),
         F.array_max(places).cast("long").alias("last_word"),
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(base, notices)), ",").alias("labels"),
+        F.array_join(F.array_sort(others), ",").alias("labels"),
         F.when(F.size("phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("notices.containment"), F.lit(0.0))).alias("score"),
         "notices",
     )
