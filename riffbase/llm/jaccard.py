@@ -151,6 +151,14 @@ def can_link(n: Column, at: Column, other_n: Column, other_at: Column, percent:
     return sizes & (F.least(n - at, other_n - other_at) >= needed)
 
 
+def could_link(least: str, most: str, ahead: Column | str, percent: int) -> Column:
+    """Whether any sets of two parts can pass :func:`can_link`. A part has sets of ``least`` to ``most``
+    shingles, with at most ``ahead`` from the shared one on; the other's columns end in ``_``."""
+    least, most, ahead = (F.col(c) if isinstance(c, str) else c for c in (least, most, ahead))
+    sizes = (100 * most >= percent * F.col("least_")) & (100 * F.col("most_") >= percent * least)
+    return sizes & (F.least(ahead, F.col("ahead_")) >= F.ceil(percent * (least + F.col("least_")) / (100 + percent) - 1e-9))
+
+
 def prefixes_fit(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose prefixes share enough shingles.
 
@@ -257,15 +265,19 @@ def link_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     entries = entries.union(known.where("size > 1").select(F.xxhash64("g"), F.lit(0), "id", "n", "part"))
     entries = materialise(entries)
     open_shingles = entries.groupBy("shingle").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi").select("shingle")
-    # Connected parts are paired first, so members of one part never meet each other.
+    # Connected parts are paired first, so members of one part never meet each other. A
+    # member goes on to another part only if a set of that part's sizes and places could fit.
     left = materialise(entries.join(open_shingles, "shingle"))
-    parts = left.groupBy("shingle", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    others = parts.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("part", "least", "most")])
-    near = (F.col("part") < F.col("part_")) & (100 * F.col("most") >= percent * F.col("least_")) & (100 * F.col("most_") >= percent * F.col("least"))
-    both = parts.alias("p").join(others.alias("o"), (F.col("p.shingle") == F.col("o.shingle")) & near).select("p.shingle", "part", "part_")
+    parts = left.groupBy("shingle", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("at")).alias("ahead"))
+    others = parts.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("part", "least", "most", "ahead")])
+    both = parts.alias("p").join(others.alias("o"), (F.col("p.shingle") == F.col("o.shingle")) & (F.col("part") < F.col("part_")) & could_link("least", "most", "ahead", percent))
+    both = both.select(F.col("p.shingle").alias("shingle_"), F.col("part").alias("from"), "part_", "least_", "most_", "ahead_")
+    fits = could_link("n", "n", F.col("n") - F.col("at"), percent)
+    some = left.join(both, (F.col("shingle") == F.col("shingle_")) & (F.col("part") == F.col("from")) & fits).select("shingle", "at", "id", "n", "part_")
     right = left.select("shingle", *[F.col(c).alias(f"{c}_") for c in ("at", "id", "n", "part")])
-    rest = both.join(left, ["shingle", "part"]).join(right, ["shingle", "part_"])
-    rest = rest.where(can_link(F.col("n"), F.col("at"), F.col("n_"), F.col("at_"), percent)).select(F.col("id").alias("a"), F.col("id_").alias("b"))
+    pair = can_link(F.col("n"), F.col("at"), F.col("n_"), F.col("at_"), percent)
+    rest = some.alias("s").join(right.alias("r"), (F.col("s.shingle") == F.col("r.shingle")) & (F.col("s.part_") == F.col("r.part_")) & pair)
+    rest = rest.select(F.col("id").alias("a"), F.col("id_").alias("b"))
     more = materialise(verify(materialise(prefixes_fit(rest, sets, percent)), docs, k, percent))
     # Rows that repeat an id tie the classes of their texts together.
     same_id = filled.join(classes, [*key, "prefix_key"]).where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
