@@ -171,3 +171,43 @@ def test_text_scores_against_plain_counts(docs, texts, no_docs):
         assert row.score < 0
     assert perplexity.score_documents(docs, no_docs).where("n_known > 0").count() == 0
     assert perplexity.score_documents(no_docs, docs).count() == 0
+
+
+def test_text_scores_equal_a_plain_softmax(spark, docs, texts):
+    training = docs.where("doc_id % 5 <> 0")
+    tokens = {d: perplexity.document_tokens(np.frombuffer((t or "").encode(), np.uint8), np.array([0, len((t or "").encode())]))[0] for d, t in texts.items()}
+    pick = [*texts, 0]
+    counts = collections.Counter(int(w) for d in pick if d % 5 for w in tokens[d])
+    n, v = np.zeros(perplexity.PLACES), np.zeros(perplexity.PLACES)
+    for w, times in counts.items():
+        n[w % perplexity.PLACES] += times
+        v[w % perplexity.PLACES] += 1
+    prior = perplexity.option_prior(n)
+    weights = perplexity.train(training.select("doc_id", "text"), prior, sum(counts.values()))
+    assert np.abs(weights).max() > 0.1
+
+    def log10_p(codes, word):
+        place, found = word % perplexity.PLACES, 0.0
+        for among, option in ((0, place // perplexity.WIDTH), (1 + place // perplexity.WIDTH, place % perplexity.WIDTH)):
+            rows = perplexity.feature_rows(codes[:, None], np.array([among]))[:, 0]
+            p = [math.exp(prior[among][o] + sum(float(weights[r][o]) for r in rows)) for o in range(perplexity.WIDTH)]
+            found += math.log10(p[option] / sum(p))
+        return found + math.log10((counts[word] + 0.1) / (n[place] + 0.1 * (v[place] + 1)))
+
+    for row in perplexity.score_documents(docs, training, frequent=50).where("doc_id <> 47").collect():
+        mine = tokens[row.doc_id]
+        codes = perplexity.features(mine, np.array([0, len(mine)]))
+        assert row.score == pytest.approx(sum(log10_p(codes[:, i], int(w)) for i, w in enumerate(mine)), rel=1e-3)
+
+
+def test_history_tells_the_next_word(spark):
+    # Every word has one successor, so word counts say little and the word before says all.
+    rng = random.Random(2)
+    ring, texts = [f"w{rng.randrange(10**9)}" for _ in range(300)], []
+    for _ in range(1000):
+        begin = rng.randrange(300)
+        texts.append(" ".join((ring * 2)[begin : begin + 60]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = perplexity.score_documents(table.where("doc_id % 10 = 0"), table.where("doc_id % 10 <> 0"))
+    total = scored.agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert total[0] / total[2] > 0.5 * total[1] / total[2]
