@@ -49,6 +49,8 @@ ROUNDS = 3
 LEARNING_RATE = 0.5
 BATCH = 4096
 TASK_TOKENS = 1_000_000
+MOST_WEIGHT = 20.0  # sums of three weights stay within the range of exp
+ONES = np.ones(WIDTH, np.float32)
 FREQUENT = 1 << 18
 
 END = np.uint64(0x656E64)  # the end mark's fingerprint
@@ -117,11 +119,10 @@ def feature_rows(codes: np.ndarray, among: np.ndarray) -> np.ndarray:
 
 
 def option_sums(rows: np.ndarray, among: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Sums of weights for all options, tokens x ``WIDTH``; the largest is 0."""
+    """Sums of weights for all options, tokens x ``WIDTH``."""
     z = prior.take(among, 0)
     for row in rows:
         z += weights.take(row, 0)
-    z -= z.max(axis=1, keepdims=True)
     return z
 
 
@@ -132,13 +133,17 @@ def update(weights: np.ndarray, seen: np.ndarray, codes: np.ndarray, places: np.
         for among, wanted in choices(places[a : a + BATCH]):
             rows = feature_rows(codes[:, a : a + BATCH], among)
             error = np.exp(option_sums(rows, among, weights, prior))
-            error *= -1 / error.sum(axis=1, keepdims=True)
+            error *= (-1 / (error @ ONES))[:, None]
             error[np.arange(len(wanted)), wanted] += 1
             for row in rows:
                 order = np.argsort(row.astype(np.uint16), kind="stable")  # FEATURES fit; short keys sort faster
-                used, first, n = np.unique(row[order], return_index=True, return_counts=True)
-                step = (LEARNING_RATE / np.sqrt(n + 1)).astype(np.float32)
-                weights[used] += np.add.reduceat(error.take(order, 0), first, axis=0) * step[:, None]
+                ordered = row[order]
+                first = np.flatnonzero(np.diff(ordered, prepend=-1))
+                used, n = ordered[first], np.diff(first, append=len(ordered))
+                moved = np.add.reduceat(error.take(order, 0), first, axis=0)
+                moved *= (LEARNING_RATE / np.sqrt(n + 1)).astype(np.float32)[:, None]
+                moved += weights.take(used, 0)
+                weights[used] = np.clip(moved, -MOST_WEIGHT, MOST_WEIGHT, out=moved)
                 seen[used] += n
 
 
@@ -148,7 +153,7 @@ def log_p(codes: np.ndarray, places: np.ndarray, weights: np.ndarray, prior: np.
     for a in range(0, len(places), BATCH):
         for among, wanted in choices(places[a : a + BATCH]):
             z = option_sums(feature_rows(codes[:, a : a + BATCH], among), among, weights, prior)
-            found[a : a + BATCH] += z[np.arange(len(z)), wanted] - np.log(np.exp(z).sum(axis=1))
+            found[a : a + BATCH] += z[np.arange(len(z)), wanted] - np.log(np.exp(z) @ ONES)
     return found / np.log(10)
 
 
