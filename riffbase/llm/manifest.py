@@ -190,3 +190,20 @@ def merkle_manifest(rows: DataFrame, rise: int = BLOCK_LEVELS) -> DataFrame:
         proof = _hand_down(nodes, proof, rise)
     found = _check(leaves, proof, rise).withColumn("root", F.lit(root["digest"] if root else None).cast("string"))
     return found.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def versions_manifest(rows: DataFrame, fields: Sequence[str], group: str, now: dict[str, str]) -> DataFrame:
+    """A manifest over ``fields`` of ``rows`` with one tree per value of ``group``, against which
+    the rows are checked as they are now: ``now`` names for a field the column that holds
+    its present value. Returns what ``merkle_manifest`` does."""
+    same = F.lit(True)
+    for was, is_now in now.items():
+        same &= F.col(was).eqNullSafe(F.col(is_now))
+    return merkle_manifest(
+        rows.select(
+            F.col("doc_id").cast("long").alias("doc_id"),
+            F.col(group).cast("string").alias("grp"),
+            row_digest([F.col(f) for f in fields]).alias("digest"),
+            F.when(~same, row_digest([F.col(now.get(f, f)) for f in fields])).alias("found"),
+        )
+    )

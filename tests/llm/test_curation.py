@@ -182,3 +182,11 @@ def test_row_digest_tells_nulls_and_borders_apart(spark):
     rows = spark.createDataFrame([("é", None), ("", "é"), (None, "é"), ("-", "")], "a string, b string")
     got = [r[0] for r in rows.select(manifest.row_digest([F.col("a"), F.col("b")])).collect()]
     assert got == [digest("2:é-"), digest("0:2:é"), digest("-2:é"), digest("1:-0:")]
+
+
+def test_rows_that_changed_are_not_verified(spark):
+    rows = [(1, "en", "a", "a"), (2, "en", "b", "B"), (3, None, None, None), (4, None, None, ""), (5, "en", "c", None)]
+    table = spark.createDataFrame(rows, "doc_id int, lang string, text string, later string")
+    found = {r.doc_id: r for r in manifest.versions_manifest(table, ["doc_id", "text"], "lang", {"text": "later"}).collect()}
+    assert {d: r.verified for d, r in found.items()} == {1: True, 2: False, 3: True, 4: False, 5: False}
+    assert found[2].leaf == digest("1:21:b") and found[3].leaf == digest("1:3-")
