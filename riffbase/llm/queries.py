@@ -19,7 +19,6 @@ from riffbase.llm import (
     jaccard,
     language,
     licenses,
-    manifest,
     mixture,
     neighbours,
     passages,
@@ -162,13 +161,3 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     counts = [number(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "blob")
-
-
-def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """A Merkle manifest of all documents, checked after a third of them lost their capital letters."""
-    docs = _table(spark, folder, "documents")
-    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    changed = F.when(fold_of("doc_id", 3) == 0, manifest.row_digest([*fields, lowered]))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("grp"), manifest.row_digest([*fields, F.col("text")]).alias("digest"), changed.alias("found"))
-    return manifest.merkle_manifest(rows)
