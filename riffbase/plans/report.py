@@ -11,8 +11,11 @@ shuffle); windows only run over already-aggregated tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,14 +164,54 @@ def danceability_extremes(gf: DataFrame, k: int = 3) -> DataFrame:
     return side("least", F.col("m").asc()).unionByName(side("most", F.col("m").desc()))
 
 
+def listed_songs(cat: Catalog, values: DataFrame) -> DataFrame:
+    """Each song with the ``genres`` that list its artist's name and its ``values`` (one row per
+    ``track_id``). A song is one row in however many genres it stands."""
+    songs = _complete(cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id"))
+    albums = _complete(cat.albums.select("album_id", "album_name", "release_date", "artist_id"))
+    listed = cat.listings.where(F.col("genre").isNotNull()).groupBy("artist_name").agg(F.collect_set(display_genre("genre")).alias("genres"))
+    owners = albums.join(cat.artists.select("artist_id", "artist_name"), "artist_id").join(listed, "artist_name").select("album_id", "artist_id", "artist_name", "genres")
+    return songs.drop("track_number", "explicit").join(values, "track_id").join(owners, "album_id")
+
+
 def songs_per_genre(cat: Catalog, values: DataFrame) -> DataFrame:
     """Each song once in each genre that lists its artist's name, with its ``values`` (one row
     per ``track_id``): the songs of :func:`genre_features` without its repeats."""
-    songs = _complete(cat.tracks.select("track_id", "track_name", "track_number", "explicit", "album_id"))
-    albums = _complete(cat.albums.select("album_id", "album_name", "release_date", "artist_id"))
-    owners = albums.join(cat.artists.select("artist_id", "artist_name"), "artist_id").select("album_id", "artist_id", "artist_name")
-    listed = cat.listings.where(F.col("genre").isNotNull()).select(display_genre("genre").alias("genre"), "artist_name").distinct()
-    return songs.drop("track_number", "explicit").join(values, "track_id").join(owners, "album_id").join(listed, "artist_name")
+    return listed_songs(cat, values).withColumn("genre", F.explode("genres")).drop("genres")
+
+
+def _leading_songs(songs: DataFrame, ends: Sequence[tuple[str, str]], k: int) -> DataFrame:
+    """The rows of :func:`listed_songs` that are among the first ``k`` of a genre on one of the
+    ``ends`` (measure and side) within their batch: a few of each batch, and all that count."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, genres = batch.column("track_id"), batch.column("genres")
+            place = np.empty(len(ids), np.int64)
+            place[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+            song, names = pc.list_parent_indices(genres).to_numpy(), genres.flatten()
+            genre = names.dictionary_encode().indices.to_numpy()
+            for measure, side in ends:
+                value = batch.column(f"{side}_{measure}").to_numpy(zero_copy_only=False)
+                order = value if side == "low" else -value
+                rows = np.flatnonzero(~np.isnan(value[song]))
+                rows = rows[np.lexsort((place[song[rows]], order[song[rows]], genre[rows]))]
+                # Sorted by genre, a row is among the first k if the one k rows before it is of another.
+                first = np.ones(len(rows), bool)
+                first[k:] = genre[rows[k:]] != genre[rows[:-k]]
+                rows = rows[first]
+                of = pa.array(song[rows])
+                columns = {
+                    "genre": names.take(pa.array(rows)),
+                    "measure": pa.array([measure] * len(rows), pa.string()),
+                    "side": pa.array([side] * len(rows), pa.string()),
+                    "value": pa.array(value[song[rows]]),
+                    "_order": pa.array(order[song[rows]]),
+                    **{c: batch.column(c).take(of) for c in ("track_id", "track_name", "artist_name")},
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return songs.mapInArrow(run, "genre string, measure string, side string, value double, _order double, track_id string, track_name string, artist_name string")
 
 
 def genre_extreme_songs(cat: Catalog, measures: Sequence[str] = ("tempo", "energy", "danceability"), k: int = 1) -> DataFrame:
@@ -176,22 +219,17 @@ def genre_extreme_songs(cat: Catalog, measures: Sequence[str] = ("tempo", "energ
     genre, over the rows of :func:`genre_features`; ties go to the smaller track id.
 
     A song counts once in a genre. Its feature rows are reduced to their smallest and
-    largest values before any join, and repeated listings to one. NaN is no value.
+    largest values before any join, and repeated listings to one. NaN is no value. Only
+    songs that lead their batch are sorted.
     """
     if unknown := set(measures) - set(FEATURE_MEASURES):
         raise ValueError(f"unknown measures {sorted(unknown)}; expected some of {FEATURE_MEASURES}")
     rows = _complete(cat.features.select("track_id", *FEATURE_COLUMNS))
     values = {m: F.when(~F.isnan(m), F.col(m)) for m in measures}
     ends = [a for m, v in values.items() for a in (F.min(v).alias(f"low_{m}"), F.max(v).alias(f"high_{m}"))]
-    chain = songs_per_genre(cat, rows.groupBy("track_id").agg(*ends))
-
-    sides = [
-        F.struct(F.lit(m).alias("measure"), F.lit(side).alias("side"), F.col(f"{side}_{m}").alias("value"), (F.col(f"{side}_{m}") * sign).alias("_order"))
-        for m in measures
-        for side, sign in (("low", 1), ("high", -1))
-    ]
-    each = chain.select("genre", "track_id", "track_name", "artist_name", F.inline(F.array(*sides))).where(F.col("value").isNotNull())
-    best = first_per_group(each, ["genre", "measure", "side"], ["_order", "track_id"], k)
+    songs = listed_songs(cat, rows.groupBy("track_id").agg(*ends)).drop("album_id", "artist_id")
+    leading = _leading_songs(songs, [(m, side) for m in measures for side in ("low", "high")], k)
+    best = first_per_group(leading, ["genre", "measure", "side"], ["_order", "track_id"], k)
     return best.select("genre", "measure", "side", "rank", "track_id", "track_name", "artist_name", "value")
 
 

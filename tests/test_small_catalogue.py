@@ -172,3 +172,14 @@ def test_extreme_songs(spark, cat):
     }
     with pytest.raises(ValueError, match="unknown measures"):
         report.genre_extreme_songs(cat, ["loud"])
+
+
+def test_only_leading_songs_are_sorted_for_the_extremes(spark):
+    songs = [(f"t{i:03}", "song", "band", ["Doom Metal", "Grindcore"], float(i // 2), float(i // 2)) for i in range(400)]
+    table = spark.createDataFrame(songs, "track_id string, track_name string, artist_name string, genres array<string>, low_tempo double, high_tempo double").coalesce(1)
+    rows = report._leading_songs(table, [("tempo", "low"), ("tempo", "high")], 3).collect()
+    found = {}
+    for r in rows:
+        found.setdefault((r.genre, r.side), []).append((r.track_id, r.value))
+    low, high = [("t000", 0.0), ("t001", 0.0), ("t002", 1.0)], [("t398", 199.0), ("t399", 199.0), ("t396", 198.0)]
+    assert found == {(g, side): want for g in ("Doom Metal", "Grindcore") for side, want in (("low", low), ("high", high))}
