@@ -8,13 +8,18 @@ same everywhere says nothing and is left out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffbase.functions.expressions import display_genre
 from riffbase.operators.clusters import group_points
-from riffbase.operators.nearest import DECIMALS, nearest_neighbours
-from riffbase.plans.report import genre_feature_weights, songs_per_genre
+from riffbase.operators.nearest import DECIMALS, matrix, nearest_neighbours
+from riffbase.plans.report import genre_feature_weights, listed_songs, songs_per_genre
 from riffbase.schemas import FEATURE_MEASURES
 from riffbase.session import materialise
 from riffbase.sources.tables import Catalog
@@ -36,14 +41,20 @@ def _means(weight: Column | None = None) -> list[Column]:
     return [(F.sum(weight * F.col(m)) / F.sum(weight)).alias(m) for m in FEATURE_MEASURES]
 
 
+def _distinct_sounds(features: DataFrame) -> DataFrame:
+    """The audible feature rows, equal ones once. Dealt by track, they need no other shuffle
+    to be combined or joined by it."""
+    return _audible(features.repartition("track_id").distinct())
+
+
 def track_sounds(features: DataFrame) -> DataFrame:
     """The mean measures of each track."""
-    return _audible(features.distinct()).groupBy("track_id").agg(*_means())
+    return _distinct_sounds(features).groupBy("track_id").agg(*_means())
 
 
 def artist_profiles(cat: Catalog) -> DataFrame:
     """``artist_id``, ``artist_name`` and the mean measures over the feature rows of all its tracks."""
-    rows = _audible(cat.features.distinct()).select("track_id", *FEATURE_MEASURES)
+    rows = _distinct_sounds(cat.features).select("track_id", *FEATURE_MEASURES)
     owners = cat.albums.select("album_id", "artist_id").join(cat.artists.select("artist_id", "artist_name"), "artist_id")
     return cat.tracks.select("track_id", "album_id").join(rows, "track_id").join(owners, "album_id").groupBy("artist_id", "artist_name").agg(*_means())
 
@@ -110,31 +121,71 @@ def sound_groups(features: DataFrame, k: int) -> DataFrame:
     return group_points(points, max(k, 1)).select(F.col("id").alias("track_id"), F.col("grp").alias("group"))
 
 
+def _next_songs(songs: DataFrame, marks: dict[str, list[list[float]]], taken: set[tuple[str, str]], farthest: bool) -> DataFrame:
+    """Per genre of ``marks`` the song nearest to its one mark, or the one farthest from the nearest
+    of its marks, without those ``taken`` (genre and track id): ``genre`` and ``song``.
+
+    Each batch of songs passes on one song per genre, so that no song is sorted or moved.
+    """
+    names, points = pa.array(list(marks), pa.string()), np.array(list(marks.values()), float)
+    codes = {genre: i for i, genre in enumerate(marks)}
+    gone = {(codes[genre], track) for genre, track in taken if genre in codes}
+    gone_ids = pa.array(sorted({track for _, track in gone}), pa.string())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, x, genres = batch.column("track_id"), matrix(batch.column("x")), batch.column("genres")
+            song, genre = pc.list_parent_indices(genres).to_numpy(), pc.index_in(genres.flatten(), value_set=names).fill_null(-1).to_numpy()
+            left = genre >= 0
+            known = pc.is_in(ids, value_set=gone_ids).to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(left & known[song]):
+                left[i] = (genre[i], ids[song[i]].as_py()) not in gone
+            song, genre = song[left], genre[left]
+            away = np.full(len(song), np.inf)
+            for mark in range(points.shape[1]):
+                squares = np.zeros(len(song))
+                for i in range(x.shape[1]):
+                    squares += (x[song, i] - points[genre, mark, i]) ** 2
+                away = np.minimum(away, np.round(np.sqrt(squares), DECIMALS))
+            order = -away if farthest else away
+            best = np.full(len(names), np.inf)
+            np.minimum.at(best, genre, order)
+            rows = np.flatnonzero(order == best[genre])
+            by_id = pc.sort_indices(ids.take(pa.array(song[rows]))).to_numpy()
+            rows = rows[by_id]
+            rows = rows[np.unique(genre[rows], return_index=True)[1]]
+            of = pa.array(song[rows])
+            yield pa.RecordBatch.from_arrays(
+                [names.take(pa.array(genre[rows])), pa.array(order[rows]), pa.array(away[rows]), ids.take(of), batch.column("x").take(of)], names=["genre", "order", "distance", "track_id", "x"]
+            )
+
+    found = songs.select("track_id", "x", "genres").mapInArrow(run, "genre string, order double, distance double, track_id string, x array<double>")
+    return found.groupBy("genre").agg(F.min(F.struct("order", "track_id", "distance", "x")).alias("song"))
+
+
 def genre_samplers(cat: Catalog, k: int = 10) -> DataFrame:
     """``k`` songs per genre that show its breadth: first the one nearest to the genre's mean,
     then always the one farthest from those already picked. Ties go to the smaller track id.
 
-    Each pick is one aggregate over the songs, combined before its shuffle. The picks are a
-    table of one row per genre with at most ``k`` songs, joined to the songs again for the next.
+    Each pick is one pass over the written songs. The picks, at most ``k`` per genre, are
+    sent to the tasks of the next pass.
     """
     sounds = materialise(track_sounds(cat.features))
     x = scaled(deviations(sounds)).alias("x")
-    songs = songs_per_genre(cat, sounds.select("track_id", x)).select("genre", "track_id", "track_name", "artist_name", "x")
-    songs = materialise(songs)
+    songs = materialise(listed_songs(cat, sounds.select("track_id", x)).select("track_id", "track_name", "artist_name", "x", "genres"))
     width = len(songs.first().x) if not songs.isEmpty() else 0
-    means = songs.groupBy("genre").agg(F.array(*[F.avg(F.col("x")[i]) for i in range(width)]).cast("array<double>").alias("mean"))
-    song = F.struct("track_id", "track_name", "artist_name", "x")
-    near = songs.join(means, "genre").withColumn("distance", _distance(F.col("x"), F.col("mean")))
-    first = near.groupBy("genre").agg(F.min(F.struct("distance", song.alias("song"))).alias("p"))
-    picks = materialise(first.select("genre", F.array(F.struct("p.song", "p.distance")).alias("picks")))
-    for _ in range(k - 1):
-        left = songs.join(picks, "genre").where(~F.array_contains("picks.song.track_id", F.col("track_id")))
-        apart = F.array_min(F.transform("picks", lambda p: _distance(p["song"]["x"], F.col("x"))))
-        best = left.groupBy("genre").agg(F.min(F.struct((-apart).alias("away"), song.alias("song"))).alias("p"))
-        added = F.when(F.col("p").isNotNull(), F.array(F.struct("p.song", F.abs("p.away").alias("distance")))).otherwise(F.array().cast(picks.schema["picks"].dataType))
-        picks = materialise(picks.join(best, "genre", "left").select("genre", F.concat("picks", added).alias("picks")))
-    rows = picks.select("genre", F.posexplode("picks").alias("pos", "p"))
-    return rows.select("genre", (F.col("pos") + 1).cast("int").alias("rank"), "p.song.track_id", "p.song.track_name", "p.song.artist_name", "p.distance")
+    means = songs.select(F.explode("genres").alias("genre"), "x").groupBy("genre").agg(F.array(*[F.avg(F.col("x")[i]) for i in range(width)]).cast("array<double>").alias("mean"))
+    marks = {r.genre: [r["mean"]] for r in means.collect()}
+    picks: list[tuple[str, int, str, float]] = []
+    for rank in range(1, k + 1):
+        # A genre without a song left is complete.
+        found = _next_songs(songs, marks, {(p[0], p[2]) for p in picks}, rank > 1).collect() if marks else []
+        picks += [(r.genre, rank, r.song.track_id, r.song.distance) for r in found]
+        marks = {r.genre: [*(marks[r.genre] if rank > 1 else []), r.song.x] for r in found}
+    picked = songs.sparkSession.createDataFrame(picks, "genre string, rank int, track_id string, distance double")
+    named = songs.select("track_id", "track_name", "artist_name", "genres").join(F.broadcast(picked), "track_id").where(F.array_contains("genres", F.col("genre")))
+    rows = named.groupBy("genre", "rank", "track_id", "distance").agg(F.min(F.struct("track_name", "artist_name")).alias("song"))
+    return rows.select("genre", "rank", "track_id", "song.track_name", "song.artist_name", "distance")
 
 
 def sound_variance_levels(cat: Catalog) -> DataFrame:

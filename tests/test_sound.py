@@ -211,3 +211,14 @@ def test_samplers_and_shares_without_songs(tables):
     none = Catalog(cat.listings.limit(0), cat.artists, cat.albums, cat.tracks, cat.features)
     assert sound.genre_samplers(none).count() == 0
     assert {tuple(r)[1:] for r in sound.sound_variance_levels(none).collect()} == {(0, None, None, None, None)}
+
+
+def test_picking_the_next_song_moves_and_sorts_no_other(spark):
+    songs = [(f"t{i:03}", [float(i // 2), 0.0], ["Doom Metal", "Grindcore"]) for i in range(400)]
+    table = spark.createDataFrame(songs, "track_id string, x array<double>, genres array<string>").coalesce(1)
+    marks = {"Doom Metal": [[0.0, 0.0]], "Grindcore": [[199.0, 0.0]]}
+    found = sound._next_songs(table, marks, {("Doom Metal", "t398")}, True)
+    assert {r.genre: (r.song.track_id, r.song.distance) for r in found.collect()} == {"Doom Metal": ("t399", 199.0), "Grindcore": ("t000", 199.0)}
+    # The sort of the aggregate stands behind the step that leaves one song per genre and batch.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("MapInArrow") :]
