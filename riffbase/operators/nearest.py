@@ -7,8 +7,9 @@
    have more of them and cells stay alike in size.
 3. The ``k`` nearest spots of a spot's own cell bound how far its neighbours can be. With this
    bound the triangle inequality and the border between two cells rule out most others.
-4. Each spot is compared with the cells that are left, in blocks of bounded size, and the
-   best ``k`` of all blocks are its neighbours.
+4. Spots are dealt to a few large parts. Each spot is sent once to a part, with the list of the
+   cells that are left, and compared with the part's spots of these cells. The best ``k`` of all
+   parts are its neighbours. So what is moved does not grow with the number of cells asked.
 
 Distances are Euclidean and rounded to ``DECIMALS`` before they are compared; equal ones go to
 the smaller id. The bounds leave room for the rounding, so ties are never lost.
@@ -20,7 +21,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffbase.operators.relational import first_per_group
@@ -29,7 +31,7 @@ from riffbase.session import materialise
 DECIMALS = 6
 SLACK = 2 * 10**-DECIMALS
 MOST_PIVOTS = 4096
-# Spots of a cell that are compared at once; larger cells are cut.
+# Spots of a cell that are bounded at once; larger cells are cut. Parts hold up to 32 times as many.
 BLOCK = 4096
 # Distances held at a time.
 CHUNK = 2_000_000
@@ -81,11 +83,12 @@ def _cells(spots: DataFrame, pivots: np.ndarray, k: int) -> DataFrame:
 
 
 def _reach(members: DataFrame, pivots: np.ndarray, inner: np.ndarray, outer: np.ndarray, k: int) -> DataFrame:
-    """The cells that can hold neighbours of each spot. ``inner`` and ``outer`` are the least and
-    largest distance from each pivot to the spots of its cell."""
+    """The cells that can hold neighbours of each spot, and how far these can be (``within``).
+    ``inner`` and ``outer`` are the least and largest distance from each pivot to the spots of
+    its cell."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        x, bound, own, found = matrix(table["x"]), table["bound"].to_numpy(), key[0].as_py(), []
+        x, bound, own, found, limits = matrix(table["x"]), table["bound"].to_numpy(), key[0].as_py(), [], []
         apart = distances(pivots[own : own + 1], pivots)[0]
         for part in chunks(len(x), max(len(x), len(pivots))):
             limit = np.minimum(bound[part], _kth(distances(x[part], x), k)) + SLACK
@@ -94,30 +97,43 @@ def _reach(members: DataFrame, pivots: np.ndarray, inner: np.ndarray, outer: np.
                 border = np.where(apart > 0, (away**2 - away[:, own, None] ** 2) / (2 * apart), 0)
             least = np.maximum(np.maximum(away - outer, inner - away), border)
             found += [np.flatnonzero(row).astype(np.int32) for row in least <= limit[:, None]]
-        return pa.table({"spot": table["spot"], "x": table["x"], "cells": pa.array(found, pa.list_(pa.int32()))})
+            limits += limit.tolist()
+        return pa.table({"spot": table["spot"], "x": table["x"], "within": pa.array(limits, pa.float64()), "cells": pa.array(found, pa.list_(pa.int32()))})
 
-    return members.groupBy("cell", "block").applyInArrow(run, "spot string, x array<double>, cells array<int>")
+    return members.groupBy("cell", "block").applyInArrow(run, "spot string, x array<double>, within double, cells array<int>")
 
 
 def _compare(asked: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The ``k + 1`` nearest ids of each asking spot within each block that it asks."""
+    """The ``k + 1`` nearest ids of each asking spot in each part of the members, among the cells
+    that it asks and ``within`` its bound."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = sorted((i, place) for place, ids in enumerate(right["ids"].to_pylist()) for i in ids)
-        names, owner = np.array([i for i, _ in rows], object), np.array([place for _, place in rows], int)
-        spots, x, y, found = left["spot"].to_pylist(), matrix(left["x"]), matrix(right["x"]), []
-        for part in chunks(len(x), len(owner)) if len(owner) else ():
-            near = np.round(distances(x[part], y), DECIMALS)[:, owner]
-            limit = _kth(near, k)
-            for spot, row, most in zip(spots[part], near, limit):
-                some = np.flatnonzero(row <= most)
-                # Ids are in order, so a stable sort leaves ties in order.
-                best = some[np.argsort(row[some], kind="stable")[: k + 1]]
-                found += zip([spot] * len(best), row[best].tolist(), names[best])
-        columns = zip(*found) if found else ((), (), ())
-        return pa.table(dict(zip(("spot", "distance", "id"), (pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.string()))))))
-
-    keys = ["cell", "block", "slice"]
+        rows = sorted((c, i, place) for place, (c, ids) in enumerate(zip(right["cell"].to_pylist(), right["ids"].to_pylist())) for i in ids)
+        names, owner = np.array([i for _, i, _ in rows], object), np.array([place for _, _, place in rows], int)
+        ends = np.flatnonzero(np.diff([c for c, _, _ in rows], prepend=-1, append=-1))
+        x, within, y = matrix(left["x"]), left["within"].to_numpy(), matrix(right["x"])
+        cells = left["cells"].combine_chunks()
+        order = pc.sort_indices(cells.flatten()).to_numpy()
+        wanted, askers = cells.flatten().to_numpy()[order], pc.list_parent_indices(cells).to_numpy()[order]
+        found = [(np.zeros(0, int), np.zeros(0), np.zeros(0, int))]
+        for first, last in zip(ends, ends[1:]):
+            who = askers[slice(*np.searchsorted(wanted, [rows[first][0], rows[first][0] + 1]))]
+            for part in chunks(len(who), last - first):
+                near = np.round(distances(x[who[part]], y[owner[first:last]]), DECIMALS)
+                i, j = np.nonzero(near <= np.minimum(_kth(near, k), within[who[part]])[:, None])
+                found.append((who[part][i], near[i, j], first + j))
+        spot, distance, other = (np.concatenate(c) for c in zip(*found))
+        # Ids of equal distance are put in order by their place among all of this part.
+        place = np.empty(len(names), int)
+        place[np.argsort(names, kind="stable")] = np.arange(len(names))
+        best = np.lexsort((place[other], distance, spot))
+        spot = spot[best]
+        keep = np.ones(len(spot), bool)
+        keep[k + 1 :] = spot[k + 1 :] != spot[: -k - 1]
+        best = best[keep]
+        return pa.table({"spot": left["spot"].take(pa.array(spot[keep])), "distance": pa.array(distance[best]), "id": pa.array(names[other[best]], pa.string())})
+
+    keys = ["part", "slice"]
     return asked.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(run, "spot string, distance double, id string")
 
 
@@ -140,14 +156,20 @@ def nearest_neighbours(points: DataFrame, k: int, block: int = BLOCK) -> DataFra
         inner[r.cell], outer[r.cell] = r.inner, r.outer
     members = placed.join(F.broadcast(sizes.select("cell", "blocks")), "cell").withColumn("block", F.pmod(F.xxhash64("spot"), "blocks").cast("int"))
 
-    asked = materialise(_reach(members, pivots, inner, outer, k)).select("spot", "x", F.explode("cells").alias("cell"))
-    slices = asked.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / (8 * block)).cast("int").alias("slices"))
-    plan = materialise(sizes.select("cell", "blocks").join(slices, "cell"))
-    asked = asked.join(F.broadcast(plan), "cell").select(
-        "spot", "x", "cell", F.pmod(F.xxhash64("spot", F.lit(1)), "slices").cast("int").alias("slice"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    )
-    members = members.join(F.broadcast(plan.select("cell", "slices")), "cell").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    found = first_per_group(_compare(asked, members.select("ids", "x", "cell", "block", "slice"), k), ["spot"], ["distance", "id"], k + 1)
+    asked = materialise(_reach(members, pivots, inner, outer, k))
+    total = asked.count()
+    parts = max(1, math.ceil(total / (32 * block)))
+    slices = max(1, math.ceil(total / min(max(block, total // 64), 8 * block)))
+
+    def each(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def one_of(n: int) -> Column:
+        return F.pmod(F.xxhash64("spot"), F.lit(n)).cast("int")
+
+    asked = asked.withColumn("slice", one_of(slices)).withColumn("part", each(parts))
+    members = placed.select("ids", "x", "cell", one_of(parts).alias("part"), each(slices).alias("slice"))
+    found = first_per_group(_compare(asked, members, k), ["spot"], ["distance", "id"], k + 1)
     near = found.groupBy("spot").agg(F.array_sort(F.collect_list(F.struct("distance", "id"))).alias("near"))
 
     at = points.select("id", "x").join(spots.select("x", "spot"), "x").select("id", "spot")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from riffbase import schemas
-from riffbase.operators.nearest import nearest_neighbours
+from riffbase.operators.nearest import _compare, nearest_neighbours
 from riffbase.plans import sound
 from riffbase.schemas import FEATURE_COLUMNS, FEATURE_MEASURES
 from riffbase.sources.tables import Catalog, load_catalog
@@ -53,6 +53,14 @@ def test_neighbours_equal_comparing_all_pairs(spark, kind):
     assert found == {i: near for i, near in neighbours_of_all(points, 4).items() if near}
 
 
+def test_a_spot_is_sent_once_to_all_cells_of_a_part(spark):
+    asked = spark.createDataFrame([("a", [0.0], 2.5, [0, 2], 0, 0)], "spot string, x array<double>, within double, cells array<int>, part int, slice int")
+    members = [(["a"], [0.0], 0), (["near"], [0.5], 1), (["b", "c"], [2.0], 2), (["d"], [3.0], 2)]
+    table = spark.createDataFrame([(*m, 0, 0) for m in members], "ids array<string>, x array<double>, cell int, part int, slice int")
+    # Cell 1 is not asked, and d is beyond the bound.
+    assert sorted(map(tuple, _compare(asked, table, 5).collect())) == [("a", 0.0, "a"), ("a", 2.0, "b"), ("a", 2.0, "c")]
+
+
 @pytest.fixture(scope="module")
 def tables(spark, sf001):
     cat = load_catalog(spark, sf001)
