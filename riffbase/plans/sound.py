@@ -41,20 +41,15 @@ def _means(weight: Column | None = None) -> list[Column]:
     return [(F.sum(weight * F.col(m)) / F.sum(weight)).alias(m) for m in FEATURE_MEASURES]
 
 
-def _distinct_sounds(features: DataFrame) -> DataFrame:
-    """The audible feature rows, equal ones once. Dealt by track, they need no other shuffle
-    to be combined or joined by it."""
-    return _audible(features.repartition("track_id").distinct())
-
-
 def track_sounds(features: DataFrame) -> DataFrame:
     """The mean measures of each track."""
-    return _distinct_sounds(features).groupBy("track_id").agg(*_means())
+    return _audible(features.distinct()).groupBy("track_id").agg(*_means())
 
 
 def artist_profiles(cat: Catalog) -> DataFrame:
     """``artist_id``, ``artist_name`` and the mean measures over the feature rows of all its tracks."""
-    rows = _distinct_sounds(cat.features).select("track_id", *FEATURE_MEASURES)
+    # Dealt by track, equal rows meet without a shuffle of their own.
+    rows = _audible(cat.features.repartition("track_id").distinct()).select("track_id", *FEATURE_MEASURES)
     owners = cat.albums.select("album_id", "artist_id").join(cat.artists.select("artist_id", "artist_name"), "artist_id")
     return cat.tracks.select("track_id", "album_id").join(rows, "track_id").join(owners, "album_id").groupBy("artist_id", "artist_name").agg(*_means())
 
@@ -170,7 +165,8 @@ def genre_samplers(cat: Catalog, k: int = 10) -> DataFrame:
     Each pick is one pass over the written songs. The picks, at most ``k`` per genre, are
     sent to the tasks of the next pass.
     """
-    sounds = materialise(track_sounds(cat.features))
+    # Dealt by track, equal rows meet without a shuffle of their own.
+    sounds = materialise(track_sounds(cat.features.repartition("track_id")))
     x = scaled(deviations(sounds)).alias("x")
     songs = materialise(listed_songs(cat, sounds.select("track_id", x)).select("track_id", "track_name", "artist_name", "x", "genres"))
     width = len(songs.first().x) if not songs.isEmpty() else 0
