@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,6 +207,30 @@ def test_similar_passages_with_many_changed_words(spark):
         assert r.similarity >= 0.8 and max(len(x), len(y)) >= 50
 
 
+def test_only_chains_without_a_passage_are_left_out_early():
+    rng = random.Random(12)
+    rows, found = [], []
+    for case in range(600):
+        a = [rng.randrange(400) for _ in range(rng.randrange(54, 105))]
+        at = rng.randrange(len(a) - 4)
+        # Three of four copies change some words, drop some and repeat some.
+        changes = rng.random() * 0.4
+        b = [(at <= i < at + 4 or rng.random() > changes, i, w) for i, w in enumerate(a)]
+        b = [(i, w if same else rng.randrange(400)) for same, i, w in b for _ in range(1 if same else rng.randrange(3))]
+        if case % 4 == 0:
+            b = [(i, w if at <= i < at + 4 else rng.randrange(400)) for i, w in b]
+        at_b = [i for i, _ in b].index(at)
+        begin_a, begin_b = max(at - 50, 0), max(at_b - 50, 0)
+        x, y = np.array(a[begin_a : at + 54], np.uint16), np.array([w for _, w in b][begin_b : at_b + 54], np.uint16)
+        part = (at - begin_a, at - begin_a + 4, at_b - begin_b, at_b - begin_b + 4)
+        found.append(bool(passages.similar_parts(x, y, [part], 50, 0.8)))
+        rows.append({"first_a": at, "last_a": at + 4, "first_b": at_b, "last_b": at_b + 4, "begin_a": begin_a, "begin_b": begin_b, "words_a": x.tobytes(), "words_b": y.tobytes(), "parts": [[at, at + 4, at_b, at_b + 4]]})
+    kept = passages.may_be_similar(pa.RecordBatch.from_pylist(rows), 50, 0.8)
+    assert 100 < sum(found) < 500
+    assert all(kept[i] for i, hit in enumerate(found) if hit)
+    assert not kept[::4].any()
+
+
 def test_a_line_repeated_in_long_texts_is_no_passage(spark):
     rng = random.Random(9)
     fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
