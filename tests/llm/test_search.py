@@ -241,6 +241,21 @@ def test_a_line_repeated_in_long_texts_is_no_passage(spark):
     assert set(shared) <= set(texts[0].split()[found[0].first_a : found[0].last_a])
 
 
+@pytest.mark.parametrize("common", [1000, 5])
+def test_similar_passages_whose_phrases_stand_in_other_documents(spark, monkeypatch, common):
+    monkeypatch.setattr(passages, "COMMON", common)
+    rng = random.Random(13)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = fresh(60)
+    copy = [fresh(1)[0] if i % 12 == 5 else w for i, w in enumerate(passage)]
+    # Every phrase of the passage stands in documents between the two that hold all of it.
+    phrases = [fresh(20) + passage[i : i + 15] + fresh(20) for i in range(0, 46, 9) for _ in range(5)]
+    texts = [fresh(50) + passage + fresh(50), *phrases, fresh(50) + copy + fresh(50)]
+    found = passages.fuzzy_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [(r.a, r.b) for r in found] == [(0, len(texts) - 1)]
+    assert found[0].first_a <= 52 and found[0].last_a >= 108 and found[0].similarity >= 0.8
+
+
 def test_families_of_similar_passages_are_classes(spark):
     rng = random.Random(11)
     fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
