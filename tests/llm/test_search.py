@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -184,6 +185,19 @@ def test_similar_passages_find_copies_with_changes(docs, no_docs):
     assert passages.fuzzy_passages(no_docs).count() == 0
 
 
+def test_steps_of_similar_passages_leave_no_shuffle_files(spark, docs):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in blocks.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+    before = files()
+    found = passages.fuzzy_passages(docs)
+    # Spark deletes them in the background.
+    end = time.time() + 10
+    while files() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not files() - before
+    assert found.count() == 3
+
+
 def test_similar_passages_with_many_changed_words(spark):
     rng = random.Random(6)
     fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
